@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from hedonic.operators.design import FOLD, FULL, LABEL, DesignStats, design_stats
 from hedonic.operators.moments import Layout, fold_moments, training_moments
-from hedonic.operators.ols import Fit, constant_fit, fit_from_moments, level_position, predict_by_fold
+from hedonic.functions import sqltext as Q
+from hedonic.operators.ols import (Fit, constant_fit, fit_from_moments, level_position_sql,
+                                   predict_by_fold)
 from hedonic.specs import ModelSpec
 
 
@@ -36,6 +38,7 @@ class LadderFits:
     fits: dict[str, dict[int, Fit]]
     frame: DataFrame
     key: str
+    moments: dict = None
 
     @property
     def folds(self) -> list[int]:
@@ -83,16 +86,19 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
                 gram = training_moments(moments, g, stats.folds, FULL)
                 per[g] = fit_from_moments(s, g, gram, layout, ts)
         fits[s.name] = per
-    return LadderFits(specs, stats, layout, fits, frame, key)
+    return LadderFits(specs, stats, layout, fits, frame, key, moments)
+
+
+def _fold_pos_sql(folds: Sequence[int]) -> str:
+    return f"CAST(array_position({Q.int_array(folds)}, {Q.ident(FOLD)}) AS INT)"
 
 
 def _fold_pos(folds: Sequence[int]) -> Column:
-    return F.array_position(F.array(*[F.lit(int(g)) for g in folds]), F.col(FOLD)).cast("int")
+    return F.expr(_fold_pos_sql(folds))
 
 
 def _by_fold(values: Sequence[float | None], pos: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(None if v is None else float(v)).cast("double")
-                                  for v in values]), pos)
+    return F.element_at(F.expr(Q.double_array(values)), pos)
 
 
 def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
@@ -105,7 +111,8 @@ def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
     """
     folds = lf.folds
     pos = _fold_pos(folds)
-    level_pos = {c: level_position(c, lf.stats.all_levels[c]) for c in lf.stats.categorical}
+    pos_sql = _fold_pos_sql(folds)
+    level_pos = {c: level_position_sql(c, lf.stats.all_levels[c]) for c in lf.stats.categorical}
     rows = lf.frame.where(F.col(FOLD).isNotNull())
     cols = [F.col(lf.key), F.col(FOLD), F.col(LABEL)]
     names = []
@@ -118,7 +125,8 @@ def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
             names.append((s, p, q))
         else:
             fits = {g: lf.fits[s.name][g] for g in folds}
-            cols.append(predict_by_fold(fits, folds, pos, level_pos, lf.stats.all_levels).alias(p))
+            cols.append(predict_by_fold(fits, folds, pos_sql, level_pos,
+                                        lf.stats.all_levels).alias(p))
             names.append((s, p, p))
     return rows.select(*cols, *[F.col(c) for c in extra]), names
 
@@ -139,14 +147,15 @@ def fold_metrics(lf: LadderFits) -> DataFrame:
     per_fold = scored.groupBy(FOLD).agg(*aggs)
     rows = []
     for i, (s, p, q) in enumerate(names):
-        n_train = F.element_at(F.array(*[F.lit(lf.stats.train[g].n_rows if g in lf.stats.train else 0)
-                                         for g in lf.folds]), _fold_pos(lf.folds))
+        n_train = F.element_at(F.expr(Q.int_array(
+            [lf.stats.train[g].n_rows if g in lf.stats.train else 0 for g in lf.folds])),
+            _fold_pos(lf.folds))
         if s.is_constant:
             p_col = F.lit(0)
             r2 = F.lit(None).cast("double")
             adj = F.lit(0.0)
         else:
-            p_col = F.element_at(F.array(*[F.lit(lf.fits[s.name][g].p) for g in lf.folds]),
+            p_col = F.element_at(F.expr(Q.int_array([lf.fits[s.name][g].p for g in lf.folds])),
                                  _fold_pos(lf.folds))
             r2 = F.when(F.col("var_y") > 0, 1 - F.col(f"msep{i}") / F.col("var_y")).otherwise(0.0)
             dof = F.col("n_valid") - p_col - 1
@@ -206,7 +215,7 @@ def baseline_by_fold(lf: LadderFits) -> DataFrame:
     n_train = [lf.stats.train[g].n_rows if g in lf.stats.train else 0 for g in folds]
     rows = lf.frame.where(F.col(FOLD).isNotNull()).select(
         F.col(FOLD), F.col(LABEL), _by_fold(meds, pos).alias("m"), _by_fold(means, pos).alias("mu"),
-        F.element_at(F.array(*[F.lit(int(n)) for n in n_train]), pos).alias("n_train"))
+        F.element_at(F.expr(Q.int_array(n_train)), pos).alias("n_train"))
     return rows.groupBy(FOLD).agg(
         F.first("n_train").cast("long").alias("n_train"),
         F.count(F.lit(1)).cast("long").alias("n_valid"),

@@ -37,11 +37,13 @@ MAX_LEVELS = 2000
 
 def model_frame(sales: DataFrame, specs: Sequence[ModelSpec], key: str, label: str,
                 raw_numeric: Sequence[str] | None = None,
-                plan: DataFrame | None = None, fold_col: str = FOLD) -> DataFrame:
+                plan: DataFrame | None = None, fold_col: str = FOLD,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Labelled rows with fold, label and all terms of ``specs``.
 
     ``plan`` (key, fold) attaches folds by a join on the key; without it every
-    row has a NULL fold and only the full-data training set exists.
+    row has a NULL fold and only the full-data training set exists. ``carry``
+    names raw columns copied unchanged as ``raw_<name>``.
     """
     numeric, categorical, derived = union_terms(list(specs))
     raw = list(raw_numeric) if raw_numeric is not None else []
@@ -59,7 +61,8 @@ def model_frame(sales: DataFrame, specs: Sequence[ModelSpec], key: str, label: s
     cols = ([F.col(key), F.col(FOLD), F.col(label).cast("double").alias(LABEL)]
             + [as_double(c).alias(c) for c in raw]
             + [derived_term(t).alias(t.name) for t in derived.values()]
-            + [level_or_missing(c).alias(c) for c in categorical])
+            + [level_or_missing(c).alias(c) for c in categorical]
+            + [F.col(c).alias(f"raw_{c}") for c in carry])
     return rows.select(*cols)
 
 
@@ -135,35 +138,44 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
     numeric, categorical, derived = union_terms(list(specs))
     counts = _value_counts(frame, numeric, categorical).persist()
     try:
+        # Action 1: validation fold sizes (they also name the folds).
         fold_rows = counts.where(F.col("idx") == len(numeric)) \
             .groupBy(FOLD).agg(F.sum("cnt").alias("n")).collect()
         folds = sorted(int(r[FOLD]) for r in fold_rows if r[FOLD] is not None)
         valid_rows = {int(r[FOLD]): int(r["n"]) for r in fold_rows if r[FOLD] is not None}
 
+        # Action 2: per training set term statistics and per fold level counts.
         nums = counts.where(F.col("idx") <= len(numeric)) \
             .select(F.explode(training_sets_of(folds)).alias("train"), "idx", "x", "cnt", FOLD)
         present = F.col("x").isNotNull()
-        aggs = [F.sum(F.when(present, F.col("cnt")).otherwise(0)).alias("n_present"),
-                F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("n_missing"),
-                F.sum(F.when(present, F.col("x") * F.col("cnt"))).alias("sum_x")]
-        if not approx:
-            aggs.append(F.percentile(F.when(present, F.col("x")), F.lit(0.5),
-                                     F.col("cnt")).alias("median"))
-        term_rows = nums.groupBy("train", "idx").agg(*aggs).collect()
+        median = (F.lit(None).cast("double") if approx else
+                  F.percentile(F.when(present, F.col("x")), F.lit(0.5), F.col("cnt")))
+        term_stats = nums.groupBy("train", "idx").agg(
+            F.sum(F.when(present, F.col("cnt")).otherwise(0)).alias("n_present"),
+            F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("n_missing"),
+            F.sum(F.when(present, F.col("x") * F.col("cnt"))).alias("sum_x"),
+            median.alias("median")).select(
+            F.lit("term").alias("kind"), F.col("train").alias("set"), "idx",
+            F.lit(None).cast("string").alias("level"), "n_present", "n_missing", "sum_x", "median")
+        level_stats = counts.where(F.col("idx") > len(numeric)).groupBy(FOLD, "idx", "level") \
+            .agg(F.sum("cnt").alias("cnt")).select(
+            F.lit("level").alias("kind"), F.col(FOLD).alias("set"), "idx", "level",
+            F.col("cnt").alias("n_present"), F.lit(0).cast("long").alias("n_missing"),
+            F.lit(None).cast("double").alias("sum_x"), F.lit(None).cast("double").alias("median"))
+        collected = term_stats.unionByName(level_stats).collect()
+        term_rows = [r for r in collected if r["kind"] == "term"]
+        cat_rows = [r for r in collected if r["kind"] == "level"]
 
         medians: dict[tuple[int, int], float | None] = {}
         if approx:
             medians = _sketch_medians(frame, numeric, folds, sketch_k)
-
-        cat_rows = counts.where(F.col("idx") > len(numeric)) \
-            .groupBy(FOLD, "idx", "level").agg(F.sum("cnt").alias("cnt")).collect()
     finally:
         counts.unpersist()
 
     names = [*numeric, LABEL]
     train: dict[int, TrainingStats] = {}
     for r in term_rows:
-        t = int(r["train"])
+        t = int(r["set"])
         ts = train.setdefault(t, TrainingStats(0))
         name = names[int(r["idx"])]
         n_present = int(r["n_present"] or 0)
@@ -179,7 +191,7 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
     base = len(numeric) + 1
     for r in cat_rows:
         col = categorical[int(r["idx"]) - base]
-        level, cnt, f = r["level"], int(r["cnt"]), r[FOLD]
+        level, cnt, f = r["level"], int(r["n_present"]), r["set"]
         all_levels[col].add(level)
         members = [FULL] if f is None else [g for g in folds if g != f] + [FULL]
         for t in members:

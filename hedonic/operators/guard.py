@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hedonic.specs import ModelSpec
+
 
 def _used_columns() -> Column:
     """Numeric and categorical names, each derived term replaced by its inputs."""
@@ -41,3 +43,12 @@ def leakage_guard(specs: DataFrame, table_columns: Sequence[str]) -> DataFrame:
     return out.select("spec_name", "position",
                       ((F.size("forbidden_used") == 0) & (F.size("unknown_used") == 0)).alias("is_valid"),
                       "forbidden_used", "unknown_used")
+
+
+def spec_violations(spec: ModelSpec, table_columns: set[str]) -> tuple[list[str], list[str]]:
+    """(forbidden used, unknown used) of one spec, sorted by code point."""
+    used = spec.used_columns()
+    derived = {t.name for t in spec.derived}
+    forbidden = sorted({c for c in used if c in spec.forbidden})
+    unknown = sorted({c for c in used if c not in table_columns and c not in derived})
+    return forbidden, unknown

@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hedonic.functions import sqltext as Q
 from hedonic.operators.design import TrainingStats
 from hedonic.operators.moments import Layout
 from hedonic.specs import ModelSpec
@@ -154,49 +155,57 @@ def fit_from_moments(spec: ModelSpec, train: int, gram: np.ndarray, layout: Layo
 
 
 # ---------------------------------------------------------------------------
-# Scoring columns
+# Scoring columns (built as SQL text: one JVM call however many coefficients)
 
 
-def level_position(column: str, levels: Sequence[str]) -> Column:
+def level_position_sql(column: str, levels: Sequence[str]) -> str:
     """1-based position of the row's level in ``levels``; 0 when not listed."""
     if not levels:
-        return F.lit(0)
-    return F.array_position(F.array(*[F.lit(lv) for lv in levels]), F.col(column)).cast("int")
+        return "0"
+    return f"CAST(array_position({Q.string_array(levels)}, {Q.ident(column)}) AS INT)"
 
 
-def predict_column(fit: Fit) -> Column:
-    """Prediction of one fit for rows carrying its raw terms (categoricals with
-    'Missing' for NULL). Unlisted levels score as the dropped level."""
-    expr = F.lit(fit.intercept)
+def level_position(column: str, levels: Sequence[str]) -> Column:
+    return F.expr(level_position_sql(column, levels))
+
+
+def predict_sql(fit: Fit) -> str:
+    """SQL of one fit's prediction for rows carrying its raw terms (categoricals
+    with 'Missing' for NULL). Unlisted levels score as the dropped level."""
+    parts = [Q.dbl(fit.intercept)]
     k = 0
     for term in fit.numeric:
-        x = F.coalesce(F.col(term), F.lit(fit.fills[term]))
-        expr = expr + F.lit(fit.coef[k]) * x
+        parts.append(f"{Q.dbl(fit.coef[k])} * coalesce({Q.ident(term)}, {Q.dbl(fit.fills[term])})")
         k += 1
     for c in fit.categorical:
         lv = fit.levels[c]
-        table = [0.0, 0.0] + fit.coef[k:k + max(len(lv) - 1, 0)]
-        k += max(len(lv) - 1, 0)
-        if len(lv) > 1:
-            idx = level_position(c, lv) + 1
-            expr = expr + F.element_at(F.array(*[F.lit(float(b)) for b in table]), idx)
-    return expr
+        n = max(len(lv) - 1, 0)
+        if n:
+            table = [0.0, 0.0] + fit.coef[k:k + n]
+            parts.append(f"element_at({Q.double_array(table)}, "
+                         f"{level_position_sql(c, lv)} + 1)")
+        k += n
+    return " + ".join(parts)
+
+
+def predict_column(fit: Fit) -> Column:
+    return F.expr(predict_sql(fit))
 
 
-def predict_by_fold(fits: dict[int, Fit], folds: Sequence[int], fold_pos: Column,
-                    level_pos: dict[str, Column], all_levels: dict[str, list[str]]) -> Column:
+def predict_by_fold(fits: dict[int, Fit], folds: Sequence[int], fold_pos: str,
+                    level_pos: dict[str, str], all_levels: dict[str, list[str]]) -> Column:
     """Prediction of the fit trained without each row's fold.
 
-    ``fold_pos`` is the 1-based position of the row's fold in ``folds`` and
-    ``level_pos`` the 1-based position of its level in ``all_levels`` (0 when
-    unseen). Coefficients sit in literal arrays indexed by those positions,
-    so the expression is the same size whatever the number of rows.
+    ``fold_pos`` is SQL for the 1-based position of the row's fold in
+    ``folds`` and ``level_pos`` SQL for the 1-based position of its level in
+    ``all_levels`` (0 when unseen). Coefficients sit in literal arrays indexed
+    by those positions, so the expression does not grow with the data.
     """
-    def by_fold(values: list[float]) -> Column:
-        return F.element_at(F.array(*[F.lit(float(v)) for v in values]), fold_pos)
+    def by_fold(values: list[float]) -> str:
+        return f"element_at({Q.double_array(values)}, {fold_pos})"
 
     ordered = [fits[g] for g in folds]
-    expr = by_fold([f.intercept for f in ordered])
+    parts = [by_fold([f.intercept for f in ordered])]
     terms: list[str] = []
     for f in ordered:
         for t in f.numeric:
@@ -205,13 +214,14 @@ def predict_by_fold(fits: dict[int, Fit], folds: Sequence[int], fold_pos: Column
     for t in terms:
         coefs = [f.coef[f.numeric.index(t)] if t in f.numeric else 0.0 for f in ordered]
         fills = [f.fills.get(t, 0.0) for f in ordered]
-        expr = expr + by_fold(coefs) * F.coalesce(F.col(t), by_fold(fills))
+        parts.append(f"{by_fold(coefs)} * coalesce({Q.ident(t)}, {by_fold(fills)})")
     cats = ordered[0].categorical if ordered else []
     for c in cats:
         universe = all_levels[c]
         tables = []
         for f in ordered:
             lc = f.level_coefficients(c)
-            tables.append(F.array(*[F.lit(0.0)] + [F.lit(float(lc.get(lv, 0.0))) for lv in universe]))
-        expr = expr + F.element_at(F.element_at(F.array(*tables), fold_pos), level_pos[c] + 1)
-    return expr
+            tables.append(Q.double_array([0.0] + [lc.get(lv, 0.0) for lv in universe]))
+        parts.append(f"element_at(element_at(array({', '.join(tables)}), {fold_pos}), "
+                     f"{level_pos[c]} + 1)")
+    return F.expr(" + ".join(parts))

@@ -53,14 +53,19 @@ class SalesData:
         return guard.leakage_guard(self.tables.model_specs, self.tables.house_sales.columns)
 
     def check_main_specs(self) -> None:
-        """Raise before fitting when a main-ladder spec fails the leakage guard."""
-        main = [s.name for s in self.main]
-        bad = (self.guard_table().where(~F.col("is_valid") & F.col("spec_name").isin(main))
-               .orderBy("position").collect())
+        """Raise before fitting when a main-ladder spec fails the leakage guard.
+
+        Uses the spec rows already read and the table schema, so the check
+        costs no Spark job; ``guard_table`` reports the same rule as a table.
+        """
+        columns = set(self.tables.house_sales.columns)
+        bad = []
+        for s in self.main:
+            forbidden, unknown = guard.spec_violations(s, columns)
+            if forbidden or unknown:
+                bad.append(f"{s.name} (forbidden {forbidden}, unknown {unknown})")
         if bad:
-            detail = "; ".join(f"{r['spec_name']} (forbidden {list(r['forbidden_used'])}, "
-                               f"unknown {list(r['unknown_used'])})" for r in bad)
-            raise SpecError(f"specs fail the leakage guard: {detail}")
+            raise SpecError("specs fail the leakage guard: " + "; ".join(bad))
 
     def labelled(self) -> DataFrame:
         return self.tables.house_sales.where(F.col(S.LABEL).isNotNull())
@@ -73,18 +78,40 @@ class SalesData:
         raise ValueError(f"unknown fold source {folds!r}")
 
     def frame(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
-              keep: bool = True) -> DataFrame:
+              keep: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
         """Model frame of ``specs`` (default: the main ladder)."""
         specs = self.main if specs is None else specs
         plan = self.plan(folds) if folds else None
         f = design.model_frame(self.tables.house_sales, specs, S.KEY, S.LABEL,
-                               S.MODEL_NUMERICS, plan)
+                               S.MODEL_NUMERICS, plan, carry=carry)
         return materialize(f) if keep else f
 
     def fits(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
-             approx: bool = False) -> crossval.LadderFits:
+             approx: bool = False, carry: tuple[str, ...] = ()) -> crossval.LadderFits:
         """Fit ``specs`` on every training set (cross-validation folds and full data)."""
         self.check_main_specs()
         specs = self.main if specs is None else specs
-        frame = self.frame(specs, folds)
+        frame = self.frame(specs, folds, carry=carry)
         return crossval.fit_ladder(frame, specs, S.KEY, approx=approx, with_folds=folds is not None)
+
+    def selection(self, carry: tuple[str, ...] = ()) -> "Selection":
+        """Cross-validate the ladder, apply the 1% rule, keep the full-data fits."""
+        from hedonic.operators import selection as sel
+        lf = self.fits(carry=carry)
+        lb = crossval.leaderboard(crossval.fold_metrics(lf))
+        row = (sel.parsimony_select(lb, self.benchmark.position)
+               .where("is_selected").select("spec_name", "cv_mae").first())
+        return Selection(lf, row["spec_name"], row["cv_mae"])
+
+
+class Selection:
+    """The selected spec, its CV MAE and the ladder fits it came from."""
+
+    def __init__(self, fits: crossval.LadderFits, spec: str, cv_mae: float):
+        self.fits = fits
+        self.spec = spec
+        self.cv_mae = cv_mae
+
+    @property
+    def fit(self):
+        return self.fits.full_fit(self.spec)
