@@ -107,3 +107,37 @@ def fold_sizes(sales: DataFrame, plan: DataFrame, key: str, label: str,
         valid.cast("long").alias("valid_rows"),
         (F.coalesce(F.col("total_valid"), F.lit(0)) - valid).cast("long").alias("train_rows"),
         F.coalesce(F.col("unplanned"), F.lit(0)).cast("long").alias("unplanned_rows"))
+
+
+def upsert_latest(table: DataFrame, updates: DataFrame, key: str, version: str,
+                  update_order: Sequence[str], update_columns: Sequence[str],
+                  flag: str = "from_feed") -> DataFrame:
+    """Merge ``updates`` into ``table`` (one row per key) keeping the newest version.
+
+    The winner per key has the largest ``version``; on a tie an update beats
+    the table row, and among updates the largest ``update_order`` wins. An
+    update winner takes ``update_columns`` (nulls included) and keeps the
+    table's other columns for a known key (NULL for a new key); a table
+    winner is copied unchanged. Updates are reduced to one row per key before
+    the join, so both join sides hold one row per key and a key that receives
+    many updates does not skew the join.
+    """
+    ordering = F.struct(F.col(version), *[F.col(c) for c in update_order])
+    upd_cols = [c for c in update_columns if c not in (key, version)]
+    best = (updates.groupBy(key)
+            .agg(F.max_by(F.struct(F.col(version).alias("v"), *[F.col(c) for c in upd_cols]),
+                          ordering).alias("u")))
+    t_cols = [c for c in table.columns if c != key]
+    joined = table.select(key, F.struct(*t_cols).alias("t")).join(best, key, "full_outer")
+    feed_wins = F.col("u").isNotNull() & (F.col("t").isNull() |
+                                          (F.col("u.v") >= F.col(f"t.{version}")))
+    out = [F.col(key)]
+    for c in t_cols:
+        if c == version:
+            out.append(F.when(feed_wins, F.col("u.v")).otherwise(F.col(f"t.{c}")).alias(c))
+        elif c in upd_cols:
+            out.append(F.when(feed_wins, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+        else:
+            out.append(F.col(f"t.{c}").alias(c))
+    out.append(feed_wins.alias(flag))
+    return joined.select(*out)
