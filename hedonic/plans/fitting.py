@@ -89,6 +89,11 @@ def refit_selected(spark: SparkSession, data_dir: str, output_dir: str | None =
     sel, fit = _selected(data)
     folder = output_dir or run_folder(spark, "refit_selected")
     save_model(spark, fit, sel.cv_mae, f"{folder}/model")
+    return refit_summary(sel, fit)
+
+
+def refit_summary(sel, fit: Fit) -> DataFrame:
+    """n_rows, size, intercept, in-sample MAE and R² of the full-data fit."""
     scored = in_sample(sel.fits, fit)
     y, p = F.col(S.LABEL), F.col("prediction")
     constant = not fit.numeric and not fit.categorical
@@ -103,6 +108,10 @@ def refit_selected(spark: SparkSession, data_dir: str, output_dir: str | None =
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every design column of the selected model with its raw-unit coefficient."""
     _, fit = _selected(SalesData(spark, data_dir))
+    return coefficient_frame(spark, fit)
+
+
+def coefficient_frame(spark: SparkSession, fit: Fit) -> DataFrame:
     return spark.createDataFrame(coefficient_rows(fit), COEFFICIENT_SCHEMA)
 
 

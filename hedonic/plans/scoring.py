@@ -59,19 +59,27 @@ def model_for_scoring(spark: SparkSession, data_dir: str, model_dir: str) -> tup
     return fit, sel.cv_mae
 
 
-def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                   model_dir: str | None = None) -> DataFrame:
     """The batch scoring job: load the saved model (fitting it once if absent),
     price all requests with ranges and write the scored table."""
     folder = output_dir or run_folder(spark, "score_requests")
-    fit, cv_mae = model_for_scoring(spark, data_dir, f"{folder}/model")
+    fit, cv_mae = model_for_scoring(spark, data_dir, model_dir or f"{folder}/model")
     data = SalesData(spark, data_dir)
-    scored = score_frame(data, data.tables.scoring_requests, fit, cv_mae,
-                         [REQUEST_KEY, "requested_at", "channel"]).select(*SCORED_COLUMNS)
+    scored = scored_requests(data, fit, cv_mae)
     path = f"{folder}/scored_requests"
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def scored_requests(data: SalesData, fit: Fit, cv_mae: float | None,
+                    requests: DataFrame | None = None) -> DataFrame:
+    """Requests (batch or streaming) priced by a fixed model, in output layout."""
+    reqs = data.tables.scoring_requests if requests is None else requests
+    return score_frame(data, reqs, fit, cv_mae,
+                       [REQUEST_KEY, "requested_at", "channel"]).select(*SCORED_COLUMNS)
+
+
 def unseen_scoring_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request category values never seen in training, which score as the
     column's dropped reference level."""
@@ -101,7 +109,10 @@ def _residuals(sel, fit: Fit) -> DataFrame:
 def predicted_vs_actual(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Joint counts of actual and predicted price on shared bounds."""
     sel, fit = _selected(SalesData(spark, data_dir))
-    res = _residuals(sel, fit)
+    return predicted_vs_actual_from(_residuals(sel, fit), bins)
+
+
+def predicted_vs_actual_from(res: DataFrame, bins: int = 50) -> DataFrame:
     r = res.agg(F.least(F.min(S.LABEL), F.min("prediction")).alias("lo"),
                 F.greatest(F.max(S.LABEL), F.max("prediction")).alias("hi")).first()
     lo, hi = binning.span(F.lit(r["lo"]), F.lit(r["hi"]))
@@ -116,7 +127,11 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str, bins: int = 50) -> D
 def residual_spread(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Residual mean, spread and mean absolute size per bin of the prediction."""
     sel, fit = _selected(SalesData(spark, data_dir))
-    res = _residuals(sel, fit)
+    return residual_spread_from(_residuals(sel, fit), bins)
+
+
+def residual_spread_from(res: DataFrame, bins: int = 20) -> DataFrame:
+    spark = res.sparkSession
     r = res.agg(F.min("prediction").alias("lo"), F.max("prediction").alias("hi")).first()
     lo, hi = binning.span(F.lit(r["lo"]), F.lit(r["hi"]))
     e = F.col("residual")
