@@ -161,3 +161,51 @@ def fold_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, labelled rows and training rows per supplied fold."""
     t = SalesData(spark, data_dir).tables
     return records.fold_sizes(t.house_sales, t.fold_plan, S.KEY, S.LABEL)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+_NUMERICS_SQL = ", ".join(f"{c}::DOUBLE AS {c}" for c in S.MODEL_NUMERICS)
+_DERIVED_SQL = """
+  gr_liv_area::DOUBLE * gr_liv_area AS gr_liv_area_sq,
+  year_built::DOUBLE * year_built AS year_built_sq,
+  lot_area::DOUBLE * lot_area AS lot_area_sq,
+  overall_qual::DOUBLE * gr_liv_area AS qual_x_area,
+  gr_liv_area::DOUBLE * (CASE WHEN neighborhood IS NOT DISTINCT FROM 'KestrlHt' THEN 1 ELSE 0 END) AS kestrel_x_area,
+  year_built::DOUBLE * overall_cond AS built_x_cond"""
+_CATEGORIES_SQL = ", ".join(f"coalesce({c}, 'Missing') AS {c}" for c in S.MODEL_CATEGORIES)
+
+DERIVED_FEATURES_SQL = f"""
+SELECT sale_id, sale_price::DOUBLE AS sale_price, {_NUMERICS_SQL}, {_DERIVED_SQL},
+       {_CATEGORIES_SQL}
+FROM house_sales WHERE sale_price IS NOT NULL
+"""
+
+_M5_TERMS = ["overall_qual", "gr_liv_area", "total_bsmt_sf", "garage_cars", "year_built",
+             "lot_area", "full_bath", "tot_rms_abv_grd", "gr_liv_area_sq", "year_built_sq",
+             "lot_area_sq", "qual_x_area", "kestrel_x_area", "built_x_cond"]
+
+IMPUTE_MEDIANS_SQL = (f"WITH d AS ({DERIVED_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT {i}::INT AS position, '{t}' AS term, count(*) FILTER (WHERE {t} IS NULL)::BIGINT "
+    f"AS missing_count, quantile_cont({t}, 0.5) AS median_value FROM d"
+    for i, t in enumerate(_M5_TERMS)))
+
+DESIGN_LEVELS_SQL = "WITH l AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, coalesce({c}, 'Missing') AS level FROM house_sales "
+    f"WHERE sale_price IS NOT NULL" for c in S.MODEL_CATEGORIES) + """),
+c AS (SELECT column_name, level, count(*)::BIGINT AS row_count FROM l GROUP BY ALL),
+r AS (SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY level COLLATE "C") - 1)::INT AS position FROM c)
+SELECT column_name, level, position, row_count, position = 0 AS is_dropped,
+       CASE WHEN position > 0 THEN column_name || '_' || level END AS feature FROM r
+"""
+
+FOLD_SIZES_SQL = """
+WITH m AS (SELECT p.fold, h.sale_price FROM house_sales h LEFT JOIN fold_plan p USING (sale_id)),
+v AS (SELECT fold, count(sale_price) AS valid FROM m WHERE fold IS NOT NULL GROUP BY fold),
+d AS (SELECT fold, count(*) AS n FROM fold_plan GROUP BY fold)
+SELECT d.fold::INT AS fold, d.n::BIGINT AS distinct_sales, coalesce(v.valid, 0)::BIGINT AS valid_rows,
+       ((SELECT sum(valid) FROM v) - coalesce(v.valid, 0))::BIGINT AS train_rows,
+       (SELECT count(*) FROM m WHERE fold IS NULL)::BIGINT AS unplanned_rows
+FROM d LEFT JOIN v USING (fold)
+"""

@@ -285,3 +285,37 @@ SELECT neighborhood, n_pairs, slope, intercept, r2,
        row_number() OVER (ORDER BY slope DESC NULLS LAST, neighborhood COLLATE "C")::INT AS rank
 FROM f
 """
+
+
+# Columns of the sale records with their kinds, in table order.
+SALE_COLUMNS = [
+    ("sale_id", "long"), ("recorded_at", "timestamp"), ("ms_sub_class", "long"),
+    ("ms_zoning", "string"), ("lot_frontage", "double"), ("lot_area", "long"),
+    ("street", "string"), ("alley", "string"), ("neighborhood", "string"),
+    ("bldg_type", "string"), ("house_style", "string"), ("overall_qual", "long"),
+    ("overall_cond", "long"), ("year_built", "long"), ("year_remod_add", "long"),
+    ("exter_qual", "string"), ("foundation", "string"), ("total_bsmt_sf", "long"),
+    ("central_air", "string"), ("gr_liv_area", "long"), ("full_bath", "long"),
+    ("half_bath", "long"), ("bedroom_abv_gr", "long"), ("kitchen_qual", "string"),
+    ("tot_rms_abv_grd", "long"), ("fireplaces", "long"), ("garage_type", "string"),
+    ("garage_yr_blt", "double"), ("garage_cars", "long"), ("garage_area", "long"),
+    ("pool_area", "long"), ("mo_sold", "long"), ("yr_sold", "long"), ("sale_type", "string"),
+    ("sale_condition", "string"), ("sale_price", "long"), ("remarks", "string")]
+
+
+def _missing_sql() -> str:
+    parts = []
+    for i, (c, kind) in enumerate(SALE_COLUMNS):
+        nan = f"count(*) FILTER (WHERE isnan({c}))" if kind == "double" else "0"
+        empty = (f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s*$'))"
+                 if kind == "string" else "0")
+        parts.append(
+            f"SELECT '{c}' AS column_name, {i}::INT AS position, count(*)::BIGINT AS row_count, "
+            f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, ({nan})::BIGINT AS nan_count, "
+            f"({empty})::BIGINT AS empty_count, "
+            f"(count(*) FILTER (WHERE {c} IS NULL) + {nan})::DOUBLE / count(*) AS missing_share "
+            f"FROM house_sales")
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUE_REPORT_SQL = _missing_sql()

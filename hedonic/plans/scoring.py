@@ -158,3 +158,36 @@ def largest_residuals(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
                       "prediction", "residual",
                       F.col(f"raw_{S.LIVING_AREA}").alias(S.LIVING_AREA),
                       F.col(f"raw_{S.NEIGHBORHOOD}").alias(S.NEIGHBORHOOD))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+ALIGN_SCORING_ROWS_SQL = """
+SELECT request_id, overall_qual::DOUBLE AS overall_qual, overall_cond::DOUBLE AS overall_cond,
+  gr_liv_area::DOUBLE AS gr_liv_area, total_bsmt_sf::DOUBLE AS total_bsmt_sf,
+  garage_cars::DOUBLE AS garage_cars, year_built::DOUBLE AS year_built,
+  lot_area::DOUBLE AS lot_area, full_bath::DOUBLE AS full_bath,
+  tot_rms_abv_grd::DOUBLE AS tot_rms_abv_grd,
+  gr_liv_area::DOUBLE * gr_liv_area AS gr_liv_area_sq,
+  year_built::DOUBLE * year_built AS year_built_sq,
+  lot_area::DOUBLE * lot_area AS lot_area_sq,
+  overall_qual::DOUBLE * gr_liv_area AS qual_x_area,
+  gr_liv_area::DOUBLE * (CASE WHEN neighborhood IS NOT DISTINCT FROM 'KestrlHt' THEN 1 ELSE 0 END) AS kestrel_x_area,
+  year_built::DOUBLE * overall_cond AS built_x_cond,
+  coalesce(neighborhood, 'Missing') AS neighborhood, coalesce(ms_zoning, 'Missing') AS ms_zoning,
+  coalesce(kitchen_qual, 'Missing') AS kitchen_qual, coalesce(exter_qual, 'Missing') AS exter_qual
+FROM scoring_requests
+"""
+
+UNSEEN_SCORING_LEVELS_SQL = "WITH t AS (" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{c}' AS column_name, coalesce({c}, 'Missing') AS value FROM house_sales "
+    f"WHERE sale_price IS NOT NULL" for c in S.MODEL_CATEGORIES) + "),\nq AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, coalesce({c}, 'Missing') AS value FROM scoring_requests"
+    for c in S.MODEL_CATEGORIES) + """),
+d AS (SELECT column_name, min(value COLLATE "C") AS scored_as FROM t GROUP BY column_name)
+SELECT q.column_name, q.value, count(*)::BIGINT AS request_count, any_value(d.scored_as) AS scored_as
+FROM q LEFT JOIN d USING (column_name)
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.column_name = q.column_name AND t.value = q.value)
+GROUP BY q.column_name, q.value
+"""

@@ -156,3 +156,20 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
            .withColumn("_k", F.lit(1)).join(gate.withColumn("_k", F.lit(1)), "_k")
            .select(*COMPARE_COLUMNS))
     return _saved(out, folder, "selection")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results, over views named like the tables.
+
+CV_BASELINE_SQL = """
+WITH r AS (SELECT h.sale_price::DOUBLE AS y, p.fold FROM house_sales h JOIN fold_plan p USING (sale_id)
+           WHERE h.sale_price IS NOT NULL),
+f AS (SELECT DISTINCT fold FROM r),
+t AS (SELECT f.fold, count(*) AS n_train, quantile_cont(r.y, 0.5) AS m, avg(r.y) AS mu
+      FROM f JOIN r ON r.fold <> f.fold GROUP BY f.fold)
+SELECT r.fold::INT AS fold, any_value(t.n_train)::BIGINT AS n_train, count(*)::BIGINT AS n_valid,
+       any_value(t.m) AS train_median, any_value(t.mu) AS train_mean,
+       avg(abs(r.y - t.m)) AS mae, sqrt(avg((r.y - t.mu) * (r.y - t.mu))) AS rmse,
+       0.0::DOUBLE AS adjusted_r2
+FROM r JOIN t USING (fold) GROUP BY r.fold
+"""
