@@ -2,9 +2,9 @@
 
 ``SalesData`` reads the spec table once, validates the main ladder against
 the leakage guard before anything is fitted, and builds the model frame the
-cross-validation passes share. That frame is written once to the shared
-checkpoint folder so the statistics, moments and scoring passes re-read a
-narrow table instead of re-running the scan and the fold join.
+cross-validation passes share. That frame is cached once, so the statistics,
+moments and scoring passes re-read a narrow table instead of re-running the
+scan and the fold join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hedonic.operators import crossval, design, guard, records
 from hedonic.plans import sales as S
-from hedonic.session import materialize
+from hedonic.session import cache_for_passes
 from hedonic.sources.tables import Tables
 from hedonic.specs import Ladder, ModelSpec, read_specs
 
@@ -84,7 +84,7 @@ class SalesData:
         plan = self.plan(folds) if folds else None
         f = design.model_frame(self.tables.house_sales, specs, S.KEY, S.LABEL,
                                S.MODEL_NUMERICS, plan, carry=carry)
-        return materialize(f) if keep else f
+        return cache_for_passes(f) if keep else f
 
     def fits(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
              approx: bool = False, carry: tuple[str, ...] = ()) -> crossval.LadderFits:

@@ -68,10 +68,38 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Uses a reliable checkpoint in the shared checkpoint folder, so a lost
     executor costs a re-read of the written files rather than a recompute of
-    the whole upstream plan.
+    the whole upstream plan. Adaptive execution may have coalesced a small
+    result into fewer partitions than there are cores; such a result is
+    spread over all cores (it is small by construction, so the shuffle is
+    cheap) and cached for the passes that follow.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    written = df.checkpoint(eager=True)
+    cores = spark.sparkContext.defaultParallelism
+    if written.rdd.getNumPartitions() < cores:
+        return written.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return written
+
+
+def cache_for_passes(df: DataFrame) -> DataFrame:
+    """Cache an intermediate with a short lineage that several passes re-read.
+
+    A lost cached partition is rebuilt from its lineage (here one scan and
+    one join), so no reliable checkpoint is needed. When adaptive execution
+    has coalesced the result into fewer partitions than there are cores, it
+    is small; it is then spread over all cores so the per-row passes that
+    follow use every core.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if cached.rdd.getNumPartitions() < cores:
+        spread = cached.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        spread.count()
+        cached.unpersist()
+        return spread
+    return cached
 
 
 def keep(df: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ class Ladder:
 def read_specs(specs_df: DataFrame) -> Ladder:
     """Read a spec table (spec_name, ladder, position, numeric, categorical,
     derived, forbidden) into spec objects. The table is small configuration."""
-    rows = specs_df.orderBy("position", "spec_name").collect()
+    rows = sorted(specs_df.collect(), key=lambda r: (r["position"], r["spec_name"]))
     specs = []
     for r in rows:
         derived = tuple(
