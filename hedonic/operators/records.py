@@ -127,7 +127,9 @@ def upsert_latest(table: DataFrame, updates: DataFrame, key: str, version: str,
     best = (updates.groupBy(key)
             .agg(F.max_by(F.struct(F.col(version).alias("v"), *[F.col(c) for c in upd_cols]),
                           ordering).alias("u")))
-    t_cols = [c for c in table.columns if c != key]
+    # The flag describes this merge; a table written by an earlier merge
+    # carries its own, which is recomputed here.
+    t_cols = [c for c in table.columns if c not in (key, flag)]
     joined = table.select(key, F.struct(*t_cols).alias("t")).join(best, key, "full_outer")
     feed_wins = F.col("u").isNotNull() & (F.col("t").isNull() |
                                           (F.col("u.v") >= F.col(f"t.{version}")))
