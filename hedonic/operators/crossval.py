@@ -24,7 +24,7 @@ from hedonic.operators.design import FOLD, FULL, LABEL, DesignStats, design_stat
 from hedonic.operators.moments import Layout, fold_moments, training_moments
 from hedonic.functions import sqltext as Q
 from hedonic.operators.ols import (Fit, constant_fit, fit_from_moments, level_position_sql,
-                                   predict_by_fold)
+                                   predict_by_fold_sql)
 from hedonic.specs import ModelSpec
 
 
@@ -57,10 +57,13 @@ class LadderFits:
 
 
 def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
-               approx: bool = False, with_folds: bool = True) -> LadderFits:
+               approx: bool = False, with_folds: bool = True,
+               fold_sizes: dict | None = None, planned_missing: dict | None = None,
+               all_medians: bool = True) -> LadderFits:
     """Learn statistics and moments once, then fit every spec on every training set."""
     specs = list(specs)
-    stats = design_stats(frame, specs, approx=approx)
+    stats = design_stats(frame, specs, approx=approx, fold_sizes=fold_sizes,
+                         planned_missing=planned_missing, all_medians=all_medians)
     full = stats.train.get(FULL)
     shifts = tuple(float((full.terms[t].mean if full and t in full.terms and
                           full.terms[t].mean is not None else 0.0)) for t in stats.terms)
@@ -107,28 +110,30 @@ def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
 
     Returns the frame and, per spec, the names of its point-prediction column
     and of the column its squared error is measured against (the training mean
-    for the constant benchmark, the prediction itself otherwise).
+    for the constant benchmark, the prediction itself otherwise). All
+    prediction columns are parsed from SQL text in one call.
     """
     folds = lf.folds
-    pos = _fold_pos(folds)
     pos_sql = _fold_pos_sql(folds)
     level_pos = {c: level_position_sql(c, lf.stats.all_levels[c]) for c in lf.stats.categorical}
     rows = lf.frame.where(F.col(FOLD).isNotNull())
-    cols = [F.col(lf.key), F.col(FOLD), F.col(LABEL)]
+    exprs = [Q.ident(lf.key), Q.ident(FOLD), Q.ident(LABEL)]
     names = []
     for i, s in enumerate(lf.specs):
         p, q = f"_p{i}", f"_q{i}"
         if s.is_constant:
-            meds = [lf.baseline(g)[0] for g in folds]
-            means = [lf.baseline(g)[1] for g in folds]
-            cols += [_by_fold(meds, pos).alias(p), _by_fold(means, pos).alias(q)]
+            meds = Q.double_array([lf.baseline(g)[0] for g in folds])
+            means = Q.double_array([lf.baseline(g)[1] for g in folds])
+            exprs += [f"element_at({meds}, {pos_sql}) AS {p}",
+                      f"element_at({means}, {pos_sql}) AS {q}"]
             names.append((s, p, q))
         else:
             fits = {g: lf.fits[s.name][g] for g in folds}
-            cols.append(predict_by_fold(fits, folds, pos_sql, level_pos,
-                                        lf.stats.all_levels).alias(p))
+            exprs.append(f"({predict_by_fold_sql(fits, folds, pos_sql, level_pos, lf.stats.all_levels)})"
+                         f" AS {p}")
             names.append((s, p, p))
-    return rows.select(*cols, *[F.col(c) for c in extra]), names
+    exprs += [Q.ident(c) for c in extra]
+    return rows.selectExpr(*exprs), names
 
 
 def fold_metrics(lf: LadderFits) -> DataFrame:

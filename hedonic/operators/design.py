@@ -127,50 +127,87 @@ def training_sets_of(folds: Sequence[int], include_folds: bool = True):
     return F.when(F.col(FOLD).isNull(), full).otherwise(F.concat(others, full))
 
 
-def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = False,
-                 sketch_k: int = 8192) -> DesignStats:
-    """Learn fills and levels for every training set in two small actions.
+def frame_profile(frame: DataFrame, terms: Sequence[str]) -> tuple[dict, dict[str, int]]:
+    """Rows per fold and missing values per term among planned rows, in one action.
+
+    Run on a freshly cached frame, this is also the action that fills the cache.
+    """
+    rows = frame.groupBy(FOLD).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(t).isNull()).alias(f"_m{i}") for i, t in enumerate(terms)]).collect()
+    sizes = {r[FOLD]: int(r["_n"]) for r in rows}
+    missing = {t: sum(int(r[f"_m{i}"]) for r in rows if r[FOLD] is not None)
+               for i, t in enumerate(terms)}
+    return sizes, missing
 
-    Exact medians use ``percentile`` over the value-frequency table; with
-    ``approx`` each fold's values go into a KLL sketch instead, and a training
-    set's median comes from merging the sketches of its folds.
+
+def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = False,
+                 sketch_k: int = 8192, fold_sizes: dict | None = None,
+                 planned_missing: dict[str, int] | None = None,
+                 all_medians: bool = True) -> DesignStats:
+    """Learn fills and levels for every training set in one small action.
+
+    Rows are first counted per (fold, term, value). Each training set's
+    statistics are then aggregates over that table with the counts of its
+    held-out fold masked to zero: exact medians are ``percentile(value, 0.5,
+    masked count)``, so no row and no count is copied per training set. With
+    ``approx`` each fold's values go into a KLL sketch instead, and a
+    training set's median comes from merging the sketches of its folds.
+    ``fold_sizes`` ({fold: rows}, NULL for unplanned rows) skips the action
+    that would otherwise count them.
+
+    A fold's fill median only changes out-of-fold predictions when the term
+    has missing values among the planned rows; with ``all_medians`` off and
+    ``planned_missing`` given, per-fold medians of complete terms are left
+    out (their fill is never applied) while full-data medians, which score
+    new requests, are always computed.
     """
     numeric, categorical, derived = union_terms(list(specs))
-    counts = _value_counts(frame, numeric, categorical).persist()
-    try:
-        # Action 1: validation fold sizes (they also name the folds).
-        fold_rows = counts.where(F.col("idx") == len(numeric)) \
-            .groupBy(FOLD).agg(F.sum("cnt").alias("n")).collect()
-        folds = sorted(int(r[FOLD]) for r in fold_rows if r[FOLD] is not None)
-        valid_rows = {int(r[FOLD]): int(r["n"]) for r in fold_rows if r[FOLD] is not None}
-
-        # Action 2: per training set term statistics and per fold level counts.
-        nums = counts.where(F.col("idx") <= len(numeric)) \
-            .select(F.explode(training_sets_of(folds)).alias("train"), "idx", "x", "cnt", FOLD)
-        present = F.col("x").isNotNull()
-        median = (F.lit(None).cast("double") if approx else
-                  F.percentile(F.when(present, F.col("x")), F.lit(0.5), F.col("cnt")))
-        term_stats = nums.groupBy("train", "idx").agg(
-            F.sum(F.when(present, F.col("cnt")).otherwise(0)).alias("n_present"),
-            F.sum(F.when(~present, F.col("cnt")).otherwise(0)).alias("n_missing"),
-            F.sum(F.when(present, F.col("x") * F.col("cnt"))).alias("sum_x"),
-            median.alias("median")).select(
-            F.lit("term").alias("kind"), F.col("train").alias("set"), "idx",
-            F.lit(None).cast("string").alias("level"), "n_present", "n_missing", "sum_x", "median")
-        level_stats = counts.where(F.col("idx") > len(numeric)).groupBy(FOLD, "idx", "level") \
-            .agg(F.sum("cnt").alias("cnt")).select(
-            F.lit("level").alias("kind"), F.col(FOLD).alias("set"), "idx", "level",
-            F.col("cnt").alias("n_present"), F.lit(0).cast("long").alias("n_missing"),
-            F.lit(None).cast("double").alias("sum_x"), F.lit(None).cast("double").alias("median"))
-        collected = term_stats.unionByName(level_stats).collect()
-        term_rows = [r for r in collected if r["kind"] == "term"]
-        cat_rows = [r for r in collected if r["kind"] == "level"]
-
-        medians: dict[tuple[int, int], float | None] = {}
-        if approx:
-            medians = _sketch_medians(frame, numeric, folds, sketch_k)
-    finally:
-        counts.unpersist()
+    if fold_sizes is None:
+        fold_sizes = {r[FOLD]: int(r["n"]) for r in
+                      frame.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
+    folds = sorted(int(f) for f in fold_sizes if f is not None)
+    valid_rows = {int(f): int(n) for f, n in fold_sizes.items() if f is not None}
+    sets = [*folds, FULL]
+
+    counts = _value_counts(frame, numeric, categorical)
+    present = F.col("x").isNotNull()
+    if all_medians or planned_missing is None:
+        fold_median_idx = list(range(len(numeric) + 1))
+    else:
+        fold_median_idx = [i for i, t in enumerate(numeric) if planned_missing.get(t, 1) > 0]
+        fold_median_idx.append(len(numeric))   # the label: the benchmark's fold medians
+    needs_fold_median = F.col("idx").isin(*fold_median_idx)
+    aggs = []
+    for t in sets:
+        w = (F.col("cnt") if t == FULL else
+             F.when(F.col(FOLD).isNotNull() & (F.col(FOLD) != t), F.col("cnt")).otherwise(0))
+        aggs += [F.sum(F.when(present, w).otherwise(0)).alias(f"p{t}"),
+                 F.sum(F.when(~present, w).otherwise(0)).alias(f"m{t}"),
+                 F.sum(F.when(present, F.col("x") * w)).alias(f"s{t}")]
+        if not approx:
+            value = F.when(present if t == FULL else present & needs_fold_median, F.col("x"))
+            aggs.append(F.percentile(value, F.lit(0.5), w).alias(f"q{t}"))
+    wide = counts.where(F.col("idx") <= len(numeric)).groupBy("idx").agg(*aggs)
+    term_stats = wide.select("idx", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("set"), F.col(f"p{t}").alias("n_present"),
+                 F.col(f"m{t}").alias("n_missing"), F.col(f"s{t}").alias("sum_x"),
+                 (F.lit(None).cast("double") if approx else F.col(f"q{t}")).alias("median"))
+        for t in sets])).alias("r")).select(
+        F.lit("term").alias("kind"), "r.set", "idx", F.lit(None).cast("string").alias("level"),
+        "r.n_present", "r.n_missing", "r.sum_x", "r.median")
+    level_stats = counts.where(F.col("idx") > len(numeric)).groupBy(FOLD, "idx", "level") \
+        .agg(F.sum("cnt").alias("cnt")).select(
+        F.lit("level").alias("kind"), F.col(FOLD).alias("set"), "idx", "level",
+        F.col("cnt").alias("n_present"), F.lit(0).cast("long").alias("n_missing"),
+        F.lit(None).cast("double").alias("sum_x"), F.lit(None).cast("double").alias("median"))
+    collected = term_stats.unionByName(level_stats).collect()
+    term_rows = [r for r in collected if r["kind"] == "term"]
+    cat_rows = [r for r in collected if r["kind"] == "level"]
+
+    medians: dict[tuple[int, int], float | None] = {}
+    if approx:
+        medians = _sketch_medians(frame, numeric, folds, sketch_k)
 
     names = [*numeric, LABEL]
     train: dict[int, TrainingStats] = {}

@@ -113,15 +113,18 @@ def fit_from_moments(spec: ModelSpec, train: int, gram: np.ndarray, layout: Layo
     numeric, fills = [], {}
     for term in spec.numeric:
         ts = stats.terms.get(term)
-        if ts is None or ts.n_present == 0 or ts.median is None:
+        if ts is None or ts.n_present == 0:
             continue
+        # A median left uncomputed belongs to a term with no missing value
+        # among the rows this fit touches; its fill is never applied.
+        fill = ts.median if ts.median is not None else layout.shifts[t_index[term]]
         t = t_index[term]
         a = np.zeros(layout.width)
         a[layout.value(t)] = 1.0
-        a[layout.flag(t)] = ts.median - layout.shifts[t]
+        a[layout.flag(t)] = fill - layout.shifts[t]
         cols.append(a)
         numeric.append(term)
-        fills[term] = float(ts.median)
+        fills[term] = float(fill)
     levels = {}
     for c in spec.categorical:
         present = stats.level_list(c)
@@ -194,6 +197,11 @@ def predict_column(fit: Fit) -> Column:
 
 def predict_by_fold(fits: dict[int, Fit], folds: Sequence[int], fold_pos: str,
                     level_pos: dict[str, str], all_levels: dict[str, list[str]]) -> Column:
+    return F.expr(predict_by_fold_sql(fits, folds, fold_pos, level_pos, all_levels))
+
+
+def predict_by_fold_sql(fits: dict[int, Fit], folds: Sequence[int], fold_pos: str,
+                        level_pos: dict[str, str], all_levels: dict[str, list[str]]) -> str:
     """Prediction of the fit trained without each row's fold.
 
     ``fold_pos`` is SQL for the 1-based position of the row's fold in
@@ -224,4 +232,4 @@ def predict_by_fold(fits: dict[int, Fit], folds: Sequence[int], fold_pos: str,
             tables.append(Q.double_array([0.0] + [lc.get(lv, 0.0) for lv in universe]))
         parts.append(f"element_at(element_at(array({', '.join(tables)}), {fold_pos}), "
                      f"{level_pos[c]} + 1)")
-    return F.expr(" + ".join(parts))
+    return " + ".join(parts)

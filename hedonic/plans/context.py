@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from hedonic.operators import crossval, design, guard, records
 from hedonic.plans import sales as S
-from hedonic.session import cache_for_passes
+from hedonic.session import cache_for_passes, is_small
 from hedonic.sources.tables import Tables
-from hedonic.specs import Ladder, ModelSpec, read_specs
+from hedonic.specs import Ladder, ModelSpec, read_specs, union_terms
 
 HASH_FOLDS = 5
 HASH_SEED = 42
@@ -79,20 +79,38 @@ class SalesData:
 
     def frame(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
               keep: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
-        """Model frame of ``specs`` (default: the main ladder)."""
+        """Model frame of ``specs`` (default: the main ladder), cached when ``keep``."""
+        return self._frame(specs, folds, keep, carry)[0]
+
+    def _frame(self, specs, folds, keep, carry):
         specs = self.main if specs is None else specs
         plan = self.plan(folds) if folds else None
-        f = design.model_frame(self.tables.house_sales, specs, S.KEY, S.LABEL,
-                               S.MODEL_NUMERICS, plan, carry=carry)
-        return cache_for_passes(f) if keep else f
+        sales = self.tables.house_sales
+        f = design.model_frame(sales, specs, S.KEY, S.LABEL, S.MODEL_NUMERICS, plan, carry=carry)
+        if not keep:
+            return f, None
+        if is_small(sales):
+            # A small table would otherwise reach the per-row passes in one or
+            # two partitions; spread it so they use every core.
+            f = f.repartition(self.spark.sparkContext.defaultParallelism)
+        f = cache_for_passes(f)
+        numeric, _, _ = union_terms(specs)
+        return f, design.frame_profile(f, numeric)
 
     def fits(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
-             approx: bool = False, carry: tuple[str, ...] = ()) -> crossval.LadderFits:
-        """Fit ``specs`` on every training set (cross-validation folds and full data)."""
+             approx: bool = False, carry: tuple[str, ...] = (),
+             all_medians: bool = False) -> crossval.LadderFits:
+        """Fit ``specs`` on every training set (cross-validation folds and full data).
+
+        ``all_medians`` also computes per-fold fill medians of terms that have
+        no missing value (they never change a prediction, only reports).
+        """
         self.check_main_specs()
         specs = self.main if specs is None else specs
-        frame = self.frame(specs, folds, carry=carry)
-        return crossval.fit_ladder(frame, specs, S.KEY, approx=approx, with_folds=folds is not None)
+        frame, (sizes, missing) = self._frame(specs, folds, True, carry)
+        return crossval.fit_ladder(frame, specs, S.KEY, approx=approx,
+                                   with_folds=folds is not None, fold_sizes=sizes,
+                                   planned_missing=missing, all_medians=all_medians)
 
     def selection(self, carry: tuple[str, ...] = ()) -> "Selection":
         """Cross-validate the ladder, apply the 1% rule, keep the full-data fits."""

@@ -75,7 +75,7 @@ def cv_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_fold_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept, coefficients and fills of every per-fold fit."""
     data = SalesData(spark, data_dir)
-    lf = data.fits([s for s in data.main if not s.is_constant])
+    lf = data.fits([s for s in data.main if not s.is_constant], all_medians=True)
     return spark.createDataFrame(
         crossval.fold_coefficients(lf),
         "spec_name string, fold int, index int, feature string, coefficient double, "

@@ -85,21 +85,27 @@ def materialize(df: DataFrame) -> DataFrame:
 def cache_for_passes(df: DataFrame) -> DataFrame:
     """Cache an intermediate with a short lineage that several passes re-read.
 
-    A lost cached partition is rebuilt from its lineage (here one scan and
-    one join), so no reliable checkpoint is needed. When adaptive execution
-    has coalesced the result into fewer partitions than there are cores, it
-    is small; it is then spread over all cores so the per-row passes that
-    follow use every core.
+    A lost cached partition is rebuilt from its lineage (a scan and a join),
+    so no reliable checkpoint is needed. The first action fills the cache.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if cached.rdd.getNumPartitions() < cores:
-        spread = cached.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-        spread.count()
-        cached.unpersist()
-        return spread
-    return cached
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether a scan has fewer splits than there are cores (known before running)."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input read into fewer partitions than cores.
+
+    A scan of large data already has at least one split per core and is
+    returned unchanged; only a small input pays the (small) round-robin
+    shuffle, which lets per-row work such as text parsing run in parallel.
+    """
+    if is_small(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
 
 
 def keep(df: DataFrame) -> DataFrame:

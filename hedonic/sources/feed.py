@@ -84,8 +84,14 @@ def parse_lines(lines: DataFrame, fields: Sequence[FeedField], key: str,
                        lambda v: F.when(~v.isin(*MISSING_TOKENS), v))
     data = data.select(file_col, line_no_col, text_col, *keep, "_pos", "_width",
                        F.size(raw).alias("_count"), vals.alias("_vals"))
-    wanted = F.transform("_pos", lambda p: F.when(p > 0, F.try_element_at(
-        F.col("_vals"), F.greatest(p, F.lit(1)))))
+    # One element_at per wanted field (rather than a lambda over the
+    # positions) keeps the split fields a column of their own: the optimizer
+    # does not inline an expression referenced many times, so each line is
+    # split and unquoted once.
+    wanted = F.array(*[
+        F.when(F.col("_pos")[i] > 0,
+               F.try_element_at(F.col("_vals"), F.greatest(F.col("_pos")[i], F.lit(1))))
+        for i in range(len(fields))])
     data = data.select(file_col, line_no_col, text_col, *keep, "_width", "_count",
                        wanted.alias("_tv"))
 
@@ -122,7 +128,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[FeedField], key: str,
               .when(F.col("_bad"), F.lit(BAD_NUMBER))
               .when(F.col("_neg"), F.lit(NEGATIVE_VALUE))
               .when(F.col("_tv")[key_pos].isNull(), F.lit(MISSING_ID)))
-    return data.select(file_col, line_no_col, text_col, *keep, reason.alias("reason"), *typed)
+    out = data.select(file_col, line_no_col, text_col, *keep, reason.alias("reason"), *typed)
+    # Emitting the parsed row through a one-element inline keeps later
+    # filters on the outcome (accepted or refused) above the parse: the
+    # optimizer does not push a filter on generated columns below the
+    # generator, so each line is parsed once instead of once per filter term.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def accepted(parsed: DataFrame, fields: Sequence[FeedField], file_col: str = "feed_file",
