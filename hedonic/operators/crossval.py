@@ -88,6 +88,8 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
             else:
                 gram = training_moments(moments, g, stats.folds, FULL)
                 per[g] = fit_from_moments(s, g, gram, layout, ts)
+            if g == FULL:
+                per[g].known_levels = {c: ts.level_list(c) for c in stats.categorical}
         fits[s.name] = per
     return LadderFits(specs, stats, layout, fits, frame, key, moments)
 

@@ -48,6 +48,9 @@ class Fit:
     rank: int = 0
     sse: float = 0.0
     sst: float = 0.0
+    # Training levels of every categorical input of the ladder (not only this
+    # spec's), against which scored requests are checked for unseen values.
+    known_levels: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def features(self) -> list[str]:

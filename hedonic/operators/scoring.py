@@ -37,10 +37,15 @@ def align_rows(df: DataFrame, keep: Sequence[str], raw_numeric: Sequence[str],
 
 
 def unseen_count(fit: Fit) -> Column:
-    """How many of the row's category values are not training levels of ``fit``."""
+    """How many of the row's category values are not training levels.
+
+    Uses the training levels of every categorical input the model was
+    compared with (``known_levels``), falling back to the fit's own columns.
+    """
+    levels = fit.known_levels or fit.levels
     total = F.lit(0)
-    for c in fit.categorical:
-        total = total + (level_position(c, fit.levels[c]) == 0).cast("int")
+    for c, lv in levels.items():
+        total = total + (level_position(c, lv) == 0).cast("int")
     return total.cast("int")
 
 

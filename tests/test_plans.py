@@ -83,3 +83,17 @@ def test_per_level_statistics_shuffle_value_counts_not_rows(spark):
     # Rows are reduced to (level, price) counts by a partial aggregate before
     # the first exchange, so a hot level costs its distinct prices, not its rows.
     assert "partial_count" in plan
+
+
+def test_unseen_count_checks_all_four_categories(spark):
+    from compare import duck
+    path = os.path.join(data_root(), "sf0.01")
+    got = {r["request_id"]: r["unseen_count"]
+           for r in scoring.predict_with_range(spark, path).select("request_id", "unseen_count").collect()}
+    cats = ["neighborhood", "ms_zoning", "kitchen_qual", "exter_qual"]
+    sql = "SELECT request_id, (" + " + ".join(
+        f"CASE WHEN coalesce(r.{c}, 'Missing') IN (SELECT DISTINCT coalesce({c}, 'Missing') "
+        f"FROM house_sales WHERE sale_price IS NOT NULL) THEN 0 ELSE 1 END" for c in cats
+    ) + ") AS n FROM scoring_requests r"
+    want = dict(duck(path, sql).itertuples(index=False))
+    assert got == want
