@@ -116,9 +116,14 @@ def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
     prediction columns are parsed from SQL text in one call.
     """
     folds = lf.folds
-    pos_sql = _fold_pos_sql(folds)
-    level_pos = {c: level_position_sql(c, lf.stats.all_levels[c]) for c in lf.stats.categorical}
-    rows = lf.frame.where(F.col(FOLD).isNotNull())
+    # Positions of the row's fold and levels are computed once per row here;
+    # every coefficient lookup below reads them.
+    cats = list(lf.stats.categorical)
+    rows = lf.frame.where(F.col(FOLD).isNotNull()).selectExpr(
+        "*", f"{_fold_pos_sql(folds)} AS _fp",
+        *[f"{level_position_sql(c, lf.stats.all_levels[c])} AS _lp{i}" for i, c in enumerate(cats)])
+    pos_sql = "_fp"
+    level_pos = {c: f"_lp{i}" for i, c in enumerate(cats)}
     exprs = [Q.ident(lf.key), Q.ident(FOLD), Q.ident(LABEL)]
     names = []
     for i, s in enumerate(lf.specs):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +20,8 @@ from hedonic.plans.features import design_array
 from hedonic.session import keep, run_folder
 
 COEFFICIENT_SCHEMA = "index int, feature string, coefficient double"
+# Rows per task in the passes of the iterative solver.
+ROWS_PER_PASS_TASK = 1_000_000
 
 
 def coefficient_rows(fit: Fit) -> list[tuple]:
@@ -50,8 +54,13 @@ def ols_fit_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     lf = data.fits([data.spec(S.WIDEST_SPEC)], folds=None)
     fit = lf.full_fit(S.WIDEST_SPEC)
+    # Each L-BFGS iteration is one pass; with little data per task the pass
+    # costs more in scheduling than in arithmetic, so partitions are sized
+    # to about a million rows each (merged without a shuffle).
+    parts = max(1, min(lf.frame.rdd.getNumPartitions(), math.ceil(fit.n_rows / ROWS_PER_PASS_TASK)))
     design = keep(lf.frame.select(F.col(LABEL).alias("label"),
-                                  array_to_vector(design_array(fit)).alias("features")))
+                                  array_to_vector(design_array(fit)).alias("features"))
+                  .coalesce(parts))
     # A relative tolerance of 1e-10 puts the training MSE within about 1e-11
     # of the exact optimum and every prediction within a few millionths of
     # the mean price of the direct solution.
