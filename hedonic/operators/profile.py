@@ -232,18 +232,24 @@ def group_median_rank(df: DataFrame, categories: Sequence[str], label: str) -> D
 
 
 def box_stats(df: DataFrame, categories: Sequence[str], label: str) -> DataFrame:
-    """Quartiles, whisker ends (clamped to the box) and outlier counts per level."""
+    """Quartiles, whisker ends (clamped to the box) and outlier counts per level.
+
+    The quartiles are a window aggregate over each level's (price, count)
+    rows, so they reach those rows without a join and the whiskers come from
+    the same partitioning: one exchange of value counts, however many rows a
+    level holds.
+    """
     counts = level_value_counts(df, categories, label)
-    quart = counts.groupBy("column_name", "level").agg(
-        F.sum("weight").alias("row_count"),
-        F.percentile("y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("weight")).alias("q"))
-    quart = quart.select("column_name", "level", "row_count",
-                         F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"))
+    per_level = Window.partitionBy("column_name", "level")
+    q = F.percentile("y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("weight")).over(per_level)
+    rows = counts.select("column_name", "level", "y", "weight", q.alias("q"))
+    rows = rows.select("column_name", "level", "y", "weight", F.col("q")[0].alias("q1"),
+                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    joined = counts.join(quart, ["column_name", "level"])
-    return joined.groupBy("column_name", "level", "row_count", "q1", "median", "q3").agg(
+    return rows.groupBy("column_name", "level").agg(
+        F.sum("weight").alias("row_count"),
+        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.least(F.min(F.when(F.col("y") >= low_fence, F.col("y"))), F.first("q1")).alias("whisker_low"),
         F.greatest(F.max(F.when(F.col("y") <= high_fence, F.col("y"))), F.first("q3")).alias("whisker_high"),
         F.sum(F.when((F.col("y") < low_fence) | (F.col("y") > high_fence), F.col("weight"))

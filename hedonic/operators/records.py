@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -94,19 +94,23 @@ def fold_sizes(sales: DataFrame, plan: DataFrame, key: str, label: str,
     by_fold = matched.groupBy(fold).agg(F.sum("n_valid").alias("valid_rows"),
                                         F.sum("n_all").alias("all_rows"))
     planned = plan.groupBy(fold).agg(F.count(F.lit(1)).alias("distinct_sales"))
-    totals = by_fold.agg(
-        F.sum(F.when(F.col(fold).isNotNull(), F.col("valid_rows"))).alias("total_valid"),
-        F.sum(F.when(F.col(fold).isNull(), F.col("all_rows"))).alias("unplanned"))
+    # by_fold has one row per fold plus one for unplanned rows: totals over it
+    # are window sums on a table of a handful of rows.
+    everything = Window.partitionBy()
+    by_fold = by_fold.select(
+        fold, "valid_rows",
+        F.sum(F.when(F.col(fold).isNotNull(), F.col("valid_rows"))).over(everything).alias("total_valid"),
+        F.sum(F.when(F.col(fold).isNull(), F.col("all_rows"))).over(everything).alias("unplanned"))
+    totals = by_fold.select(F.max("total_valid").alias("total_valid"),
+                            F.max("unplanned").alias("unplanned")).first()
     joined = planned.join(by_fold.where(F.col(fold).isNotNull()), fold, "left")
-    # totals is a single-row aggregate: attach it through a constant key.
-    joined = joined.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k")
     valid = F.coalesce(F.col("valid_rows"), F.lit(0))
     return joined.select(
         F.col(fold).cast("int").alias(fold),
         F.col("distinct_sales").cast("long"),
         valid.cast("long").alias("valid_rows"),
-        (F.coalesce(F.col("total_valid"), F.lit(0)) - valid).cast("long").alias("train_rows"),
-        F.coalesce(F.col("unplanned"), F.lit(0)).cast("long").alias("unplanned_rows"))
+        (F.lit(totals["total_valid"] or 0) - valid).cast("long").alias("train_rows"),
+        F.lit(totals["unplanned"] or 0).cast("long").alias("unplanned_rows"))
 
 
 def upsert_latest(table: DataFrame, updates: DataFrame, key: str, version: str,

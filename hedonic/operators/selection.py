@@ -35,16 +35,31 @@ def best_model(lb: DataFrame) -> DataFrame:
 
 def benchmark_gate(lb: DataFrame, benchmark: str) -> DataFrame:
     """Gain of the best model over the benchmark's CV MAE; passes only if strictly better."""
-    best = best_model(lb).select(F.col("spec_name").alias("best_spec"),
-                                 F.col("cv_mae").alias("best_mae"), F.lit(1).alias("_k"))
-    base = lb.where(F.col("spec_name") == benchmark) \
-        .select(F.col("cv_mae").alias("baseline_mae"), F.lit(1).alias("_k"))
-    gain = (F.when(F.col("best_spec") == benchmark, F.lit(0.0))
-            .otherwise(F.try_divide(100 * (F.col("baseline_mae") - F.col("best_mae")),
+    w = _everything()
+    base = F.max(F.when(F.col("spec_name") == benchmark, F.col("cv_mae"))).over(w)
+    rows = with_best(lb).withColumn("baseline_mae", base) \
+        .where(F.col("position") == F.col("best_position"))
+    gain = (F.when(F.col("spec_name") == benchmark, F.lit(0.0))
+            .otherwise(F.try_divide(100 * (F.col("baseline_mae") - F.col("cv_mae")),
                                     F.when(F.col("baseline_mae") != 0, F.col("baseline_mae")))))
-    return base.join(best, "_k").select(
-        "baseline_mae", "best_spec", "best_mae", gain.alias("gain_pct"),
-        (F.col("best_mae") < F.col("baseline_mae")).alias("passed"))
+    return rows.select("baseline_mae", F.col("spec_name").alias("best_spec"),
+                       F.col("cv_mae").alias("best_mae"), gain.alias("gain_pct"),
+                       (F.col("cv_mae") < F.col("baseline_mae")).alias("passed"))
+
+
+def compare(lb: DataFrame, benchmark: str, benchmark_position: int = 0) -> DataFrame:
+    """The 1% selection of every row, with RMSE, adjusted R² and the gate's gain."""
+    w = _everything()
+    chosen = parsimony_select(lb, benchmark_position)
+    base = F.max(F.when(F.col("spec_name") == benchmark, F.col("cv_mae"))).over(w)
+    best_mae = F.min("cv_mae").over(w)
+    best_is_benchmark = F.max(F.when(F.col("is_best"), F.col("spec_name") == benchmark)).over(w)
+    gain = (F.when(best_is_benchmark, F.lit(0.0))
+            .otherwise(F.try_divide(100 * (base - best_mae), F.when(base != 0, base))))
+    return (chosen.join(lb.select("spec_name", "cv_rmse", "cv_adj_r2"), "spec_name")
+            .select("position", "spec_name", "cv_mae", "cv_rmse", "cv_adj_r2",
+                    "within_tolerance", "is_best", "is_selected",
+                    gain.alias("gain_pct"), (best_mae < base).alias("passed")))
 
 
 def parsimony_select(lb: DataFrame, benchmark_position: int = 0) -> DataFrame:

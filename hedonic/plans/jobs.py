@@ -49,13 +49,12 @@ def frame_problem(spark: SparkSession, data_dir: str, output_dir: str | None = N
     t = Tables(spark, data_dir)
     _write(prof.scatter_density(spark, data_dir), folder, "scatter_density")
     columns = t.house_sales.columns
-    bench = P.baseline_in_sample(t.house_sales, S.LABEL).select(
-        F.col("mae").alias("benchmark_mae"), F.col("rmse").alias("benchmark_rmse"),
-        F.lit(1).alias("_k"))
+    bench = P.baseline_in_sample(t.house_sales, S.LABEL).first()
     forbidden = t.model_specs.select(F.explode("forbidden").alias("column_name")).distinct()
-    return (forbidden.withColumn("_k", F.lit(1)).join(bench, "_k")
-            .select("column_name", F.col("column_name").isin(*columns).alias("present"),
-                    "benchmark_mae", "benchmark_rmse"))
+    return forbidden.select(
+        "column_name", F.col("column_name").isin(*columns).alias("present"),
+        F.lit(bench["mae"] if bench else None).cast("double").alias("benchmark_mae"),
+        F.lit(bench["rmse"] if bench else None).cast("double").alias("benchmark_rmse"))
 
 
 def variable_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +134,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     lf, metrics = _selection_outputs(spark, data)
     metrics = _write(metrics, folder, "cv_fold_metrics")
     lb = _write(crossval.leaderboard(metrics).select(*V.LEADERBOARD_COLUMNS), folder, "cv_leaderboard")
-    chosen = sel_ops.parsimony_select(lb, data.benchmark.position)
-    gate = sel_ops.benchmark_gate(lb, data.benchmark.name).select("gain_pct", "passed")
-    comparison = (chosen.join(lb.select("spec_name", "cv_rmse", "cv_adj_r2"), "spec_name")
-                  .withColumn("_k", F.lit(1)).join(gate.withColumn("_k", F.lit(1)), "_k")
-                  .select(*V.COMPARE_COLUMNS))
-    comparison = _write(comparison, folder, "selection")
+    comparison = sel_ops.compare(lb, data.benchmark.name, data.benchmark.position)
+    comparison = _write(comparison.select(*V.COMPARE_COLUMNS), folder, "selection")
 
     row = comparison.where("is_selected").select("spec_name", "cv_mae").first()
     fit = lf.full_fit(row["spec_name"])

@@ -150,12 +150,8 @@ def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None =
                      "cv_fold_metrics")
     lb = _saved(crossval.leaderboard(metrics).select(*LEADERBOARD_COLUMNS), folder,
                 "cv_leaderboard")
-    chosen = selection.parsimony_select(lb, data.benchmark.position)
-    gate = selection.benchmark_gate(lb, data.benchmark.name).select("gain_pct", "passed")
-    out = (chosen.join(lb.select("spec_name", "cv_rmse", "cv_adj_r2"), "spec_name")
-           .withColumn("_k", F.lit(1)).join(gate.withColumn("_k", F.lit(1)), "_k")
-           .select(*COMPARE_COLUMNS))
-    return _saved(out, folder, "selection")
+    out = selection.compare(lb, data.benchmark.name, data.benchmark.position)
+    return _saved(out.select(*COMPARE_COLUMNS), folder, "selection")
 
 
 # ---------------------------------------------------------------------------
