@@ -169,3 +169,23 @@ SELECT r.fold::INT AS fold, any_value(t.n_train)::BIGINT AS n_train, count(*)::B
        0.0::DOUBLE AS adjusted_r2
 FROM r JOIN t USING (fold) GROUP BY r.fold
 """
+
+
+def cv_coefficient_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stable each coefficient is across folds: its mean, sample deviation,
+    range and relative spread over the per-fold fits of every spec.
+
+    A coefficient that changes sign or scale between folds marks a term the
+    data cannot pin down (collinear terms, rare levels).
+    """
+    coefs = cv_fold_coefficients(spark, data_dir)
+    c = F.col("coefficient")
+    # A level's design index can shift between folds whose level sets differ,
+    # so coefficients are matched by feature name.
+    return coefs.groupBy("spec_name", "feature").agg(
+        F.min("index").alias("index"),
+        F.count(F.lit(1)).cast("int").alias("n_folds"), F.avg(c).alias("mean"),
+        F.when(F.count(c) >= 2, F.stddev_samp(c)).alias("std"), F.min(c).alias("min"),
+        F.max(c).alias("max"),
+        ((F.min(c) < 0) & (F.max(c) > 0)).alias("sign_changes")) \
+        .withColumn("relative_spread", F.try_divide(F.col("std"), F.abs(F.col("mean"))))

@@ -82,13 +82,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return written
 
 
+# Cached intermediates kept per session; older ones are released so a
+# long-lived session does not accumulate caches. A DataFrame built on a
+# released intermediate still evaluates correctly, from its lineage.
+MAX_CACHED = 4
+_cached: list[DataFrame] = []
+
+
 def cache_for_passes(df: DataFrame) -> DataFrame:
     """Cache an intermediate with a short lineage that several passes re-read.
 
     A lost cached partition is rebuilt from its lineage (a scan and a join),
     so no reliable checkpoint is needed. The first action fills the cache.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _cached.append(cached)
+    while len(_cached) > MAX_CACHED:
+        _cached.pop(0).unpersist()
+    return cached
 
 
 def is_small(df: DataFrame) -> bool:

@@ -97,3 +97,28 @@ def test_unseen_count_checks_all_four_categories(spark):
     ) + ") AS n FROM scoring_requests r"
     want = dict(duck(path, sql).itertuples(index=False))
     assert got == want
+
+
+def test_coefficient_spread_summarises_the_fold_fits(spark):
+    from hedonic.plans import validation
+    path = os.path.join(data_root(), "sf0.001")
+    per_fold = validation.cv_fold_coefficients(spark, path).toPandas()
+    spread = validation.cv_coefficient_spread(spark, path).toPandas().set_index(["spec_name", "feature"])
+    want = per_fold.groupby(["spec_name", "feature"]).coefficient.agg(["count", "mean", "min", "max"])
+    assert len(spread) == len(want)
+    for key, row in want.iterrows():
+        got = spread.loc[key]
+        assert got.n_folds == row["count"]
+        assert got["mean"] == pytest.approx(row["mean"], rel=1e-12, abs=1e-9)
+        assert got.sign_changes == bool(row["min"] < 0 < row["max"])
+
+
+def test_feed_quality_counts_every_data_line(spark):
+    from hedonic.plans import records as R
+    path = os.path.join(data_root(), "odd")
+    q = R.feed_quality_by_office(spark, path).toPandas()
+    parsed = R.parse_feed(spark.read.parquet(f"{path}/sale_feed_lines.parquet"))
+    assert q.data_lines.sum() == parsed.count()
+    assert q.accepted.sum() == R.accepted_records(parsed).count()
+    reasons = ["field_count", "bad_number", "negative_value", "missing_id"]
+    assert (q[reasons].sum(axis=1) + q.accepted == q.data_lines).all()
