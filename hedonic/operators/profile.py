@@ -258,7 +258,6 @@ def box_stats(df: DataFrame, categories: Sequence[str], label: str) -> DataFrame
 
 def typical_profile(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """Medians of numeric columns and the modal level (with its share) of categories."""
-    spark = df.sparkSession
     med = df.agg(*[exact_median(c).alias(f"m{i}") for i, c in enumerate(numeric)])
     num_rows = med.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit("numeric").alias("kind"),
@@ -278,7 +277,6 @@ def typical_profile(df: DataFrame, numeric: Sequence[str], categorical: Sequence
                      F.lit(None).cast("double").alias("median_value"),
                      F.col("level").alias("mode_level"),
                      (F.col("cnt") / F.col("total")).alias("mode_share")))
-    del spark
     return num_rows.unionByName(modes)
 
 
