@@ -12,9 +12,9 @@ kept or left out, and a training set's moments are the sum of its folds'.
 So one scan serves every spec, every fold and the full-data refit; the driver
 only solves small p x p systems.
 
-Each task builds ``W`` for its Arrow batches with NumPy and emits the upper
-triangle of its per-fold sums as (fold, i, j, value) rows; a Spark aggregate
-adds them up across tasks. Shifting every column by its mean before summing
+Each task builds ``W`` for its Arrow batches with NumPy and emits the packed
+upper triangle of its per-fold sums; a second Arrow pass after a round-robin
+exchange adds them up, so the reduction is a two-level tree. Shifting every column by its mean before summing
 keeps the moments well conditioned (years and their squares are nearly
 collinear in raw units).
 """
@@ -29,7 +29,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hedonic.operators.design import FOLD, LABEL
 
@@ -97,6 +96,9 @@ def _design_block(batch: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np
 
 
 def _gram_partition(layout: Layout):
+    """Per task: the packed upper triangle of ``WᵀW`` for each fold it saw."""
+    iu, ju = np.triu_indices(layout.width)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -107,29 +109,57 @@ def _gram_partition(layout: Layout):
                 part = w[fold == f]
                 g = acc.get(int(f))
                 acc[int(f)] = part.T @ part if g is None else g + part.T @ part
-        iu, ju = np.triu_indices(layout.width)
-        for f, g in acc.items():
-            vals = g[iu, ju]
-            keep = vals != 0.0
+        if acc:
+            folds = sorted(acc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(int(keep.sum()), f, dtype=np.int32)),
-                 pa.array(iu[keep].astype(np.int32)), pa.array(ju[keep].astype(np.int32)),
-                 pa.array(vals[keep])],
-                names=["fold", "i", "j", "value"])
+                [pa.array(np.array(folds, dtype=np.int32)),
+                 pa.array([acc[f][iu, ju].tobytes() for f in folds], type=pa.binary())],
+                names=["fold", "gram"])
     return run
 
 
+def _sum_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up packed triangles per fold within one partition."""
+    acc: dict[int, np.ndarray] = {}
+    for batch in batches:
+        folds = batch.column("fold").to_pylist()
+        grams = batch.column("gram").to_pylist()
+        for f, g in zip(folds, grams):
+            v = np.frombuffer(g, dtype=np.float64)
+            acc[f] = v.copy() if f not in acc else acc[f] + v
+    if acc:
+        folds = sorted(acc)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.array(folds, dtype=np.int32)),
+             pa.array([acc[f].tobytes() for f in folds], type=pa.binary())],
+            names=["fold", "gram"])
+
+
+# Partial sums the driver receives per fold at most; the second level of the
+# reduction has this many partitions.
+REDUCE_WIDTH = 32
+
+
 def fold_moments(frame: DataFrame, layout: Layout) -> dict[int, np.ndarray]:
-    """``WᵀW`` per fold (``UNPLANNED`` for rows without one), summed across tasks."""
+    """``WᵀW`` per fold (``UNPLANNED`` for rows without one), summed across tasks.
+
+    A two-level tree reduction: every task emits one packed triangle per fold,
+    a round-robin exchange spreads them over ``REDUCE_WIDTH`` partitions,
+    each partition adds its share, and the driver adds the few partial sums.
+    The exchange carries one row per (task, fold), not one per matrix entry.
+    """
     cols = [FOLD, LABEL, *layout.terms, *layout.categorical]
-    parts = frame.select(*cols).mapInArrow(
-        _gram_partition(layout), "fold int, i int, j int, value double")
-    summed = parts.groupBy("fold", "i", "j").agg(F.sum("value").alias("value")).collect()
+    schema = "fold int, gram binary"
+    per_task = frame.select(*cols).mapInArrow(_gram_partition(layout), schema)
+    partial = per_task.repartition(REDUCE_WIDTH).mapInArrow(_sum_packed, schema).collect()
+    iu, ju = np.triu_indices(layout.width)
     out: dict[int, np.ndarray] = {}
-    for r in summed:
+    for r in partial:
+        v = np.frombuffer(r["gram"], dtype=np.float64)
         g = out.setdefault(int(r["fold"]), np.zeros((layout.width, layout.width)))
-        g[r["i"], r["j"]] = r["value"]
-        g[r["j"], r["i"]] = r["value"]
+        g[iu, ju] += v
+    for g in out.values():
+        g[ju, iu] = g[iu, ju]
     return out
 
 
