@@ -23,7 +23,7 @@ def parse_one(text: str) -> list[str]:
     return next(csv.reader([text]))
 
 
-def reference(lines: pd.DataFrame) -> tuple[dict, dict]:
+def expected_parse(lines: pd.DataFrame) -> tuple[dict, dict]:
     """(accepted {(file, line_no): values}, rejected {(file, line_no): reason})."""
     accepted, rejected = {}, {}
     for name, group in lines.groupby("feed_file"):
@@ -66,7 +66,7 @@ def reference(lines: pd.DataFrame) -> tuple[dict, dict]:
 def test_feed_matches_line_by_line_parse(spark, folder):
     path = os.path.join(data_root(), folder)
     lines = pd.read_parquet(f"{path}/sale_feed_lines.parquet")
-    want_ok, want_bad = reference(lines)
+    want_ok, want_bad = expected_parse(lines)
     parsed = R.parse_feed(spark.read.parquet(f"{path}/sale_feed_lines.parquet"))
     got_bad = {(r.feed_file, r.line_no): r.reason for r in R.rejected_lines(parsed).collect()}
     assert got_bad == want_bad
