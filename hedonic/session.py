@@ -86,7 +86,7 @@ def materialize(df: DataFrame) -> DataFrame:
 # long-lived session does not accumulate caches. A DataFrame built on a
 # released intermediate still evaluates correctly, from its lineage.
 MAX_CACHED = 4
-_cached: list[DataFrame] = []
+_cached: dict[int, list[DataFrame]] = {}
 
 
 def cache_for_passes(df: DataFrame) -> DataFrame:
@@ -96,9 +96,10 @@ def cache_for_passes(df: DataFrame) -> DataFrame:
     so no reliable checkpoint is needed. The first action fills the cache.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _cached.append(cached)
-    while len(_cached) > MAX_CACHED:
-        _cached.pop(0).unpersist()
+    held = _cached.setdefault(id(df.sparkSession), [])
+    held.append(cached)
+    while len(held) > MAX_CACHED:
+        held.pop(0).unpersist()
     return cached
 
 
