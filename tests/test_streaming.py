@@ -99,3 +99,38 @@ def test_streamed_scores_equal_batch_scores(spark):
     want = scoring.score_requests(spark, path, out + "/batch").toPandas().sort_values("request_id")
     assert got.request_id.is_unique and len(got) == len(want)
     pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True))
+
+
+def test_profile_stream_restart_neither_loses_nor_double_counts(spark):
+    from hedonic.plans import profile, sales
+    path = os.path.join(data_root(), "sf0.01")
+    folder = tempfile.mkdtemp(prefix="run-sales-")
+    sales_df = spark.read.parquet(f"{path}/house_sales.parquet")
+    (sales_df.withColumn("year", F.year("recorded_at")).repartition(3, "year")
+     .write.partitionBy("year").parquet(f"{folder}/sales"))
+    out = tempfile.mkdtemp(prefix="run-summary-")
+    schema = spark.read.parquet(f"{folder}/sales").schema
+
+    def start(write):
+        source = streams.stream_source(spark, f"{folder}/sales", schema, max_files_per_trigger=2)
+        summary = streams.running_summary(source, sales.SUMMARY_VARIABLES)
+        return (summary.writeStream.outputMode("complete").foreachBatch(write)
+                .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+
+    def replace(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/summary")
+
+    def failing(batch, batch_id):
+        replace(batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("injected failure after the batch wrote its output")
+
+    with pytest.raises(Exception):
+        streams.run_available(start(failing))
+    streams.run_available(start(replace))
+    got = spark.read.parquet(f"{out}/summary").toPandas().sort_values("position")
+    want = profile.summary_table(spark, path).toPandas().sort_values("position")
+    assert (got.n.values == want.n.values).all()
+    for col in ["mean", "std", "min", "max"]:
+        pd.testing.assert_series_equal(got[col].reset_index(drop=True),
+                                       want[col].reset_index(drop=True), rtol=1e-9)
