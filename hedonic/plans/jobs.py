@@ -20,7 +20,7 @@ from hedonic.plans import profile as prof
 from hedonic.plans import sales as S
 from hedonic.plans import validation as V
 from hedonic.plans.context import SalesData, Selection
-from hedonic.session import run_folder
+from hedonic.session import concurrently, run_folder
 from hedonic.sources.tables import Tables
 
 
@@ -88,33 +88,46 @@ def _selection_outputs(spark: SparkSession, data: SalesData):
 
 
 def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save each analysis output as its own table and return a manifest."""
+    """Save each analysis output as its own table and return a manifest.
+
+    The profile tables and the cross-validation branch are independent and
+    run concurrently; so do the tables derived from the selected model.
+    """
     folder = output_dir or run_folder(spark, "write_results")
     data = SalesData(spark, data_dir)
-    lf, metrics = _selection_outputs(spark, data)
-    metrics = _write(metrics, folder, "cv_fold_metrics")
-    lb = _write(crossval.leaderboard(metrics).select(*V.LEADERBOARD_COLUMNS), folder, "cv_leaderboard")
-    chosen = _write(sel_ops.parsimony_select(lb, data.benchmark.position), folder, "parsimony_select")
-    row = chosen.where("is_selected").select("spec_name").first()
-    fit = lf.full_fit(row["spec_name"])
-    coefs = _write(fitting.coefficient_frame(spark, fit), folder, "coefficient_table")
-    res = scoring._residuals(Selection(lf, row["spec_name"], None), fit)
-    results = {
-        "price_histogram": prof.price_histogram(spark, data_dir),
-        "summary_table": prof.summary_table(spark, data_dir),
-        "scatter_density": prof.scatter_density(spark, data_dir),
-        "top_coefficients": fitting.top_by_size(coefs.where(F.col("index") >= 0), 25),
-        "residuals": res.select(S.KEY, S.LABEL, "prediction", "residual"),
-        "predicted_vs_actual": scoring.predicted_vs_actual_from(res),
-        "variable_panels": variable_panels(spark, data_dir),
-    }
-    written = {"cv_leaderboard": lb, "parsimony_select": chosen, "coefficient_table": coefs}
-    for name, df in results.items():
-        written[name] = _write(df, folder, name)
+
+    def model_tables() -> dict[str, DataFrame]:
+        lf, metrics = _selection_outputs(spark, data)
+        metrics = _write(metrics, folder, "cv_fold_metrics")
+        lb = _write(crossval.leaderboard(metrics).select(*V.LEADERBOARD_COLUMNS), folder,
+                    "cv_leaderboard")
+        chosen = _write(sel_ops.parsimony_select(lb, data.benchmark.position), folder,
+                        "parsimony_select")
+        row = chosen.where("is_selected").select("spec_name").first()
+        fit = lf.full_fit(row["spec_name"])
+        coefs = _write(fitting.coefficient_frame(spark, fit), folder, "coefficient_table")
+        res = scoring._residuals(Selection(lf, row["spec_name"], None), fit)
+        top, resid, pva = concurrently([
+            lambda: _write(fitting.top_by_size(coefs.where(F.col("index") >= 0), 25), folder,
+                           "top_coefficients"),
+            lambda: _write(res.select(S.KEY, S.LABEL, "prediction", "residual"), folder,
+                           "residuals"),
+            lambda: _write(scoring.predicted_vs_actual_from(res), folder, "predicted_vs_actual")])
+        return {"cv_leaderboard": lb, "parsimony_select": chosen, "coefficient_table": coefs,
+                "top_coefficients": top, "residuals": resid, "predicted_vs_actual": pva}
+
+    profile_jobs = {"price_histogram": prof.price_histogram, "summary_table": prof.summary_table,
+                    "scatter_density": prof.scatter_density, "variable_panels": variable_panels}
+    tasks = [model_tables] + [
+        (lambda name=name, job=job: {name: _write(job(spark, data_dir), folder, name)})
+        for name, job in profile_jobs.items()]
+    written: dict[str, DataFrame] = {}
+    for part in concurrently(tasks):
+        written.update(part)
     order = ["price_histogram", "summary_table", "scatter_density", "cv_leaderboard",
              "parsimony_select", "coefficient_table", "top_coefficients", "residuals",
              "predicted_vs_actual", "variable_panels"]
-    counts = [(name, written[name].count()) for name in order]
+    counts = concurrently([(lambda name=name: (name, written[name].count())) for name in order])
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
 
 
@@ -123,30 +136,49 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
     refit, explain and score requests, writing every result table.
 
     Stops before writing a selection when a main-ladder spec fails the
-    leakage guard. Returns the model comparison rows.
+    leakage guard. Returns the model comparison rows. The profile, the
+    framing and the model branch are independent and run concurrently.
     """
     folder = output_dir or run_folder(spark, "full_analysis_run")
     data = SalesData(spark, data_dir)
     data.check_main_specs()
-    profile_sales(spark, data_dir, f"{folder}/profile")
-    frame_problem(spark, data_dir, f"{folder}/framing")
-
-    lf, metrics = _selection_outputs(spark, data)
-    metrics = _write(metrics, folder, "cv_fold_metrics")
-    lb = _write(crossval.leaderboard(metrics).select(*V.LEADERBOARD_COLUMNS), folder, "cv_leaderboard")
-    comparison = sel_ops.compare(lb, data.benchmark.name, data.benchmark.position)
-    comparison = _write(comparison.select(*V.COMPARE_COLUMNS), folder, "selection")
-
-    row = comparison.where("is_selected").select("spec_name", "cv_mae").first()
-    fit = lf.full_fit(row["spec_name"])
-    save_model(spark, fit, row["cv_mae"], f"{folder}/model")
-    sel = Selection(lf, row["spec_name"], row["cv_mae"])
-    _write(fitting.refit_summary(sel, fit), folder, "refit_selected")
-    coefs = _write(fitting.coefficient_frame(spark, fit), folder, "coefficient_table")
-    _write(fitting.top_by_size(coefs.where(F.col("index") >= 0), 25), folder, "top_coefficients")
-    res = scoring._residuals(sel, fit)
-    _write(res.select(S.KEY, S.LABEL, "prediction", "residual"), folder, "residuals")
-    _write(scoring.residual_spread_from(res), folder, "residual_spread")
-    _write(scoring.predicted_vs_actual_from(res), folder, "predicted_vs_actual")
-    scoring.score_requests(spark, data_dir, f"{folder}/scoring", model_dir=f"{folder}/model")
+
+    def profile() -> None:
+        _write(profile_sales(spark, data_dir, f"{folder}/profile"), f"{folder}/profile",
+               "target_summary")
+
+    def framing() -> None:
+        _write(frame_problem(spark, data_dir, f"{folder}/framing"), f"{folder}/framing",
+               "leaky_columns")
+
+    def model() -> DataFrame:
+        lf, metrics = _selection_outputs(spark, data)
+        metrics = _write(metrics, folder, "cv_fold_metrics")
+        lb = _write(crossval.leaderboard(metrics).select(*V.LEADERBOARD_COLUMNS), folder,
+                    "cv_leaderboard")
+        comparison = sel_ops.compare(lb, data.benchmark.name, data.benchmark.position)
+        comparison = _write(comparison.select(*V.COMPARE_COLUMNS), folder, "selection")
+        row = comparison.where("is_selected").select("spec_name", "cv_mae").first()
+        fit = lf.full_fit(row["spec_name"])
+        save_model(spark, fit, row["cv_mae"], f"{folder}/model")
+        sel = Selection(lf, row["spec_name"], row["cv_mae"])
+        res = scoring._residuals(sel, fit)
+
+        def coefficients() -> None:
+            coefs = _write(fitting.coefficient_frame(spark, fit), folder, "coefficient_table")
+            _write(fitting.top_by_size(coefs.where(F.col("index") >= 0), 25), folder,
+                   "top_coefficients")
+
+        concurrently([
+            lambda: _write(fitting.refit_summary(sel, fit), folder, "refit_selected"),
+            coefficients,
+            lambda: _write(res.select(S.KEY, S.LABEL, "prediction", "residual"), folder,
+                           "residuals"),
+            lambda: _write(scoring.residual_spread_from(res), folder, "residual_spread"),
+            lambda: _write(scoring.predicted_vs_actual_from(res), folder, "predicted_vs_actual"),
+            lambda: scoring.score_requests(spark, data_dir, f"{folder}/scoring",
+                                           model_dir=f"{folder}/model")])
+        return comparison
+
+    _, _, comparison = concurrently([profile, framing, model])
     return comparison

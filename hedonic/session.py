@@ -9,6 +9,9 @@ an output folder the caller passes in.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -123,3 +126,18 @@ def spread(df: DataFrame) -> DataFrame:
 def keep(df: DataFrame) -> DataFrame:
     """Cache a small, cheap-to-recompute intermediate for reuse in one job."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+T = TypeVar("T")
+
+
+def concurrently(tasks: Sequence[Callable[[], T]], workers: int = 4) -> list[T]:
+    """Run independent pieces of work from driver threads; results in task order.
+
+    Each piece submits its own Spark jobs, so small jobs that would leave
+    cores idle one after another share the cluster instead. An exception in
+    any piece is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
