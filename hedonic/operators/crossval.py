@@ -20,12 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.operators.design import FOLD, FULL, LABEL, DesignStats, design_stats
+from hedonic.operators.design import FOLD, FULL, LABEL, DesignStats, FrameProfile, design_stats
 from hedonic.operators.moments import Layout, fold_moments, training_moments
 from hedonic.functions import sqltext as Q
 from hedonic.operators.ols import (Fit, constant_fit, fit_from_moments, level_position_sql,
                                    predict_by_fold_sql)
-from hedonic.specs import ModelSpec
+from hedonic.session import concurrently
+from hedonic.specs import ModelSpec, union_terms
 
 
 @dataclass
@@ -56,25 +57,43 @@ class LadderFits:
         return self.fits[spec][FULL]
 
 
+def _layout_of(terms, categorical, levels, means) -> Layout:
+    shifts = tuple(float(means.get(t) or 0.0) for t in terms)
+    return Layout(tuple(terms), tuple(categorical), tuple(tuple(levels[c]) for c in categorical),
+                  shifts, float(means.get(LABEL) or 0.0))
+
+
 def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
                approx: bool = False, with_folds: bool = True,
-               fold_sizes: dict | None = None, planned_missing: dict | None = None,
-               all_medians: bool = True) -> LadderFits:
-    """Learn statistics and moments once, then fit every spec on every training set."""
+               profile: FrameProfile | None = None, all_medians: bool = True) -> LadderFits:
+    """Learn statistics and moments once, then fit every spec on every training set.
+
+    With a ``profile`` of the frame (fold sizes, means, level sets) the
+    moments pass does not wait for the statistics pass: both run at once.
+    """
     specs = list(specs)
-    stats = design_stats(frame, specs, approx=approx, fold_sizes=fold_sizes,
-                         planned_missing=planned_missing, all_medians=all_medians)
-    full = stats.train.get(FULL)
-    shifts = tuple(float((full.terms[t].mean if full and t in full.terms and
-                          full.terms[t].mean is not None else 0.0)) for t in stats.terms)
-    label_shift = float(full.terms[LABEL].mean) if full and full.terms.get(LABEL) and \
-        full.terms[LABEL].mean is not None else 0.0
-    layout = Layout(tuple(stats.terms), tuple(stats.categorical),
-                    tuple(tuple(stats.all_levels[c]) for c in stats.categorical),
-                    shifts, label_shift)
-    fits: dict[str, dict[int, Fit]] = {}
     needs_moments = any(not s.is_constant for s in specs)
-    moments = fold_moments(frame, layout) if needs_moments else {}
+    numeric, categorical, _ = union_terms(specs)
+
+    def statistics() -> DesignStats:
+        return design_stats(frame, specs, approx=approx,
+                            fold_sizes=profile.fold_sizes if profile else None,
+                            planned_missing=profile.planned_missing if profile else None,
+                            all_medians=all_medians)
+
+    if profile is not None:
+        layout = _layout_of(numeric, categorical, profile.levels, profile.means)
+        if needs_moments:
+            stats, moments = concurrently([statistics, lambda: fold_moments(frame, layout)])
+        else:
+            stats, moments = statistics(), {}
+    else:
+        stats = statistics()
+        full = stats.train.get(FULL)
+        means = {t: ts.mean for t, ts in full.terms.items()} if full else {}
+        layout = _layout_of(stats.terms, stats.categorical, stats.all_levels, means)
+        moments = fold_moments(frame, layout) if needs_moments else {}
+    fits: dict[str, dict[int, Fit]] = {}
     train_sets = ([*stats.folds] if with_folds else []) + [FULL]
     for s in specs:
         per: dict[int, Fit] = {}

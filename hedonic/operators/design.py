@@ -127,18 +127,46 @@ def training_sets_of(folds: Sequence[int], include_folds: bool = True):
     return F.when(F.col(FOLD).isNull(), full).otherwise(F.concat(others, full))
 
 
-def frame_profile(frame: DataFrame, terms: Sequence[str]) -> tuple[dict, dict[str, int]]:
-    """Rows per fold and missing values per term among planned rows, in one action.
+@dataclass
+class FrameProfile:
+    """What one pass over a model frame tells before any fit."""
+
+    fold_sizes: dict            # {fold or None: rows}
+    planned_missing: dict       # {term: missing values among rows with a fold}
+    means: dict                 # {term or LABEL: mean over all rows}
+    levels: dict                # {categorical: sorted levels over all rows}
+
 
-    Run on a freshly cached frame, this is also the action that fills the cache.
+def frame_profile(frame: DataFrame, terms: Sequence[str],
+                  categorical: Sequence[str] = ()) -> FrameProfile:
+    """Rows and missing values per fold, term means and level sets, in one action.
+
+    Run on a freshly cached frame, this is also the action that fills the
+    cache. Level sets are gathered per fold (bounded by the columns'
+    cardinality, checked against ``MAX_LEVELS``).
     """
+    valued = [*terms, LABEL]
     rows = frame.groupBy(FOLD).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(t).isNull()).alias(f"_m{i}") for i, t in enumerate(terms)]).collect()
+        *[F.count_if(F.col(t).isNull()).alias(f"_m{i}") for i, t in enumerate(terms)],
+        *[F.sum(F.col(t)).alias(f"_s{i}") for i, t in enumerate(valued)],
+        *[F.count(F.col(t)).alias(f"_c{i}") for i, t in enumerate(valued)],
+        *[F.collect_set(F.col(c)).alias(f"_l{j}") for j, c in enumerate(categorical)]).collect()
     sizes = {r[FOLD]: int(r["_n"]) for r in rows}
     missing = {t: sum(int(r[f"_m{i}"]) for r in rows if r[FOLD] is not None)
                for i, t in enumerate(terms)}
-    return sizes, missing
+    means = {}
+    for i, t in enumerate(valued):
+        n = sum(int(r[f"_c{i}"]) for r in rows)
+        means[t] = sum(float(r[f"_s{i}"] or 0.0) for r in rows) / n if n else None
+    levels = {}
+    for j, c in enumerate(categorical):
+        lv = sorted({v for r in rows for v in (r[f"_l{j}"] or [])})
+        if len(lv) > MAX_LEVELS:
+            raise ValueError(f"categorical column {c!r} has {len(lv)} levels; "
+                             f"at most {MAX_LEVELS} can be one-hot encoded")
+        levels[c] = lv
+    return FrameProfile(sizes, missing, means, levels)
 
 
 def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = False,

@@ -94,8 +94,8 @@ class SalesData:
             # two partitions; spread it so they use every core.
             f = f.repartition(self.spark.sparkContext.defaultParallelism)
         f = cache_for_passes(f)
-        numeric, _, _ = union_terms(specs)
-        return f, design.frame_profile(f, numeric)
+        numeric, categorical, _ = union_terms(specs)
+        return f, design.frame_profile(f, numeric, categorical)
 
     def fits(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
              approx: bool = False, carry: tuple[str, ...] = (),
@@ -107,10 +107,10 @@ class SalesData:
         """
         self.check_main_specs()
         specs = self.main if specs is None else specs
-        frame, (sizes, missing) = self._frame(specs, folds, True, carry)
+        frame, profile = self._frame(specs, folds, True, carry)
         return crossval.fit_ladder(frame, specs, S.KEY, approx=approx,
-                                   with_folds=folds is not None, fold_sizes=sizes,
-                                   planned_missing=missing, all_medians=all_medians)
+                                   with_folds=folds is not None, profile=profile,
+                                   all_medians=all_medians)
 
     def selection(self, carry: tuple[str, ...] = ()) -> "Selection":
         """Cross-validate the ladder, apply the 1% rule, keep the full-data fits."""
