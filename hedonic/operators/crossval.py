@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from hedonic.operators.design import FOLD, FULL, LABEL, DesignStats, FrameProfile, design_stats
 from hedonic.operators.moments import Layout, fold_moments, training_moments
 from hedonic.functions import sqltext as Q
-from hedonic.operators.ols import (Fit, constant_fit, fit_from_moments, level_position_sql,
-                                   predict_by_fold_sql)
+from hedonic.operators.ols import (Fit, constant_fit, design_only_fit, fit_from_moments,
+                                   level_position_sql, predict_by_fold_sql)
 from hedonic.session import concurrently
 from hedonic.specs import ModelSpec, union_terms
 
@@ -65,14 +65,16 @@ def _layout_of(terms, categorical, levels, means) -> Layout:
 
 def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
                approx: bool = False, with_folds: bool = True,
-               profile: FrameProfile | None = None, all_medians: bool = True) -> LadderFits:
+               profile: FrameProfile | None = None, all_medians: bool = True,
+               design_only: bool = False) -> LadderFits:
     """Learn statistics and moments once, then fit every spec on every training set.
 
     With a ``profile`` of the frame (fold sizes, means, level sets) the
     moments pass does not wait for the statistics pass: both run at once.
+    ``design_only`` learns fills and levels but no coefficients (no moments).
     """
     specs = list(specs)
-    needs_moments = any(not s.is_constant for s in specs)
+    needs_moments = any(not s.is_constant for s in specs) and not design_only
     numeric, categorical, _ = union_terms(specs)
 
     def statistics() -> DesignStats:
@@ -104,6 +106,8 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
             if s.is_constant:
                 med = ts.terms[LABEL].median if LABEL in ts.terms else None
                 per[g] = constant_fit(s.name, g, ts.n_rows, med)
+            elif design_only:
+                per[g] = design_only_fit(s, g, ts)
             else:
                 gram = training_moments(moments, g, stats.folds, FULL)
                 per[g] = fit_from_moments(s, g, gram, layout, ts)

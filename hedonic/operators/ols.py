@@ -87,6 +87,21 @@ def constant_fit(spec: str, train: int, n_rows: int, value: float) -> Fit:
     return Fit(spec=spec, train=train, n_rows=n_rows, intercept=value, rank=0)
 
 
+def design_only_fit(spec: ModelSpec, train: int, stats: TrainingStats) -> Fit:
+    """The preprocessing a fit of ``spec`` on this training set would learn
+    (kept terms, fills, levels), without coefficients."""
+    numeric, fills = [], {}
+    for term in spec.numeric:
+        ts = stats.terms.get(term)
+        if ts is None or ts.n_present == 0:
+            continue
+        numeric.append(term)
+        fills[term] = float(ts.median if ts.median is not None else ts.mean)
+    levels = {c: stats.level_list(c) for c in spec.categorical}
+    return Fit(spec=spec.name, train=train, n_rows=stats.n_rows, intercept=0.0, numeric=numeric,
+               fills=fills, categorical=list(spec.categorical), levels=levels)
+
+
 def solve_min_norm(sxx: np.ndarray, sxy: np.ndarray) -> tuple[np.ndarray, int]:
     """Minimum-norm solution of ``sxx @ b = sxy`` (a centred normal system)."""
     p = sxx.shape[0]

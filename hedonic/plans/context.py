@@ -99,7 +99,7 @@ class SalesData:
 
     def fits(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
              approx: bool = False, carry: tuple[str, ...] = (),
-             all_medians: bool = False) -> crossval.LadderFits:
+             all_medians: bool = False, design_only: bool = False) -> crossval.LadderFits:
         """Fit ``specs`` on every training set (cross-validation folds and full data).
 
         ``all_medians`` also computes per-fold fill medians of terms that have
@@ -110,7 +110,7 @@ class SalesData:
         frame, profile = self._frame(specs, folds, True, carry)
         return crossval.fit_ladder(frame, specs, S.KEY, approx=approx,
                                    with_folds=folds is not None, profile=profile,
-                                   all_medians=all_medians)
+                                   all_medians=all_medians, design_only=design_only)
 
     def selection(self, carry: tuple[str, ...] = ()) -> "Selection":
         """Cross-validate the ladder, apply the 1% rule, keep the full-data fits."""

@@ -130,7 +130,7 @@ def spec_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled, one-hot design of the widest model for every labelled row."""
     data = SalesData(spark, data_dir)
-    lf = data.fits([data.spec(S.WIDEST_SPEC)], folds=None)
+    lf = data.fits([data.spec(S.WIDEST_SPEC)], folds=None, design_only=True)
     fit = lf.fits[S.WIDEST_SPEC][FULL]
     return lf.frame.select(S.KEY, F.col(LABEL).alias("label"),
                            design_array(fit).alias("features"))

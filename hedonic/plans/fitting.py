@@ -52,7 +52,7 @@ def ols_fit_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     width is not bounded by a driver-side solve.
     """
     data = SalesData(spark, data_dir)
-    lf = data.fits([data.spec(S.WIDEST_SPEC)], folds=None)
+    lf = data.fits([data.spec(S.WIDEST_SPEC)], folds=None, design_only=True)
     fit = lf.full_fit(S.WIDEST_SPEC)
     # Each L-BFGS iteration is one pass; with little data per task the pass
     # costs more in scheduling than in arithmetic, so partitions are sized

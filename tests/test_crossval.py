@@ -103,3 +103,21 @@ def test_iterative_fit_reaches_the_optimum(spark, folder):
     got = fitting.ols_fit_iterative(spark, folder).toPandas()
     assert got.train_mse.iloc[0] == pytest.approx(exact_mse, rel=1e-6)
     assert (got.feature.iloc[1:].tolist() == fit.features)
+
+
+def test_design_matrix_matches_bruteforce_design(spark):
+    from hedonic.plans import features
+    path = os.path.join(data_root(), "sf0.01")
+    got = features.design_matrix(spark, path).toPandas()
+    d = BF.labelled_frame(path, with_plan=False)
+    spec = next(s for s in BF.specs(path) if s["name"] == "m5")
+    fills = {t: float(d[t].median()) for t in spec["numeric"] if d[t].notna().any()}
+    levels = {c: sorted(d[c].unique()) for c in spec["categorical"]}
+    cols = [d[t].fillna(m).to_numpy() for t, m in fills.items()]
+    for c, lv in levels.items():
+        cols += [(d[c] == x).astype(float).to_numpy() for x in lv[1:]]
+    want = np.column_stack(cols)
+    # Repeated sales may share key and price but differ elsewhere: sort whole rows.
+    g = sorted(zip(got.sale_id, got.label, map(tuple, np.vstack(got.features.to_numpy()))))
+    w = sorted(zip(d.sale_id, d.sale_price, map(tuple, want)))
+    assert g == w
