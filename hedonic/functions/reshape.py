@@ -28,8 +28,3 @@ def stack(items: Sequence[tuple[str, Column]], name_col: str = "name",
         fields.append(value.alias(value_col))
         structs.append(F.struct(*fields))
     return F.explode(F.array(*structs))
-
-
-def rows_from_struct_array(structs: list[Column]) -> Column:
-    """Explode an array of same-typed structs built from aggregate results."""
-    return F.explode(F.array(*structs))

@@ -36,11 +36,3 @@ def derived_term(term: DerivedTerm) -> Column:
 def level_or_missing(name: str) -> Column:
     """Category text exactly as stored, with NULL turned into its own level."""
     return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_LEVEL))
-
-
-def term_columns(raw_numeric: list[str], derived: list[DerivedTerm],
-                 categorical: list[str]) -> list[Column]:
-    """Numerics as double, derived terms, then categoricals with 'Missing'."""
-    return ([as_double(c).alias(c) for c in raw_numeric]
-            + [derived_term(t).alias(t.name) for t in derived]
-            + [level_or_missing(c).alias(c) for c in categorical])

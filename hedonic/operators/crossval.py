@@ -261,9 +261,3 @@ def baseline_by_fold(lf: LadderFits) -> DataFrame:
         F.lit(0.0).alias("adjusted_r2")).select(
         F.col(FOLD).cast("int").alias("fold"), "n_train", "n_valid", "train_median",
         "train_mean", "mae", "rmse", "adjusted_r2")
-
-
-def full_fit_metrics(fit: Fit) -> dict[str, float]:
-    r2 = 1 - fit.sse / fit.sst if fit.sst > 0 else 0.0
-    return {"r2": r2, "mse": fit.sse / fit.n_rows if fit.n_rows else float("nan")}
-

@@ -213,10 +213,6 @@ def predict_column(fit: Fit) -> Column:
     return F.expr(predict_sql(fit))
 
 
-def predict_by_fold(fits: dict[int, Fit], folds: Sequence[int], fold_pos: str,
-                    level_pos: dict[str, str], all_levels: dict[str, list[str]]) -> Column:
-    return F.expr(predict_by_fold_sql(fits, folds, fold_pos, level_pos, all_levels))
-
 
 def predict_by_fold_sql(fits: dict[int, Fit], folds: Sequence[int], fold_pos: str,
                         level_pos: dict[str, str], all_levels: dict[str, list[str]]) -> str:

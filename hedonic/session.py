@@ -53,37 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``spark.checkpoint.dir`` the SparkContext checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/hedonic/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage of an intermediate that several passes re-read.
-
-    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
-    executor costs a re-read of the written files rather than a recompute of
-    the whole upstream plan. Adaptive execution may have coalesced a small
-    result into fewer partitions than there are cores; such a result is
-    spread over all cores (it is small by construction, so the shuffle is
-    cheap) and cached for the passes that follow.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    written = df.checkpoint(eager=True)
-    cores = spark.sparkContext.defaultParallelism
-    if written.rdd.getNumPartitions() < cores:
-        return written.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    return written
-
 
 # Cached intermediates kept per session; older ones are released so a
 # long-lived session does not accumulate caches. A DataFrame built on a
