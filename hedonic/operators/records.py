@@ -131,10 +131,12 @@ def upsert_latest(table: DataFrame, updates: DataFrame, key: str, version: str,
     best = (updates.groupBy(key)
             .agg(F.max_by(F.struct(F.col(version).alias("v"), *[F.col(c) for c in upd_cols]),
                           ordering).alias("u")))
-    # The flag describes this merge; a table written by an earlier merge
-    # carries its own, which is recomputed here.
+    # A table written by an earlier merge carries the flag: its own winners
+    # keep it, and winners of this merge set it.
+    had_flag = flag in table.columns
     t_cols = [c for c in table.columns if c not in (key, flag)]
-    joined = table.select(key, F.struct(*t_cols).alias("t")).join(best, key, "full_outer")
+    t_fields = [*t_cols, flag] if had_flag else t_cols
+    joined = table.select(key, F.struct(*t_fields).alias("t")).join(best, key, "full_outer")
     feed_wins = F.col("u").isNotNull() & (F.col("t").isNull() |
                                           (F.col("u.v") >= F.col(f"t.{version}")))
     out = [F.col(key)]
@@ -145,5 +147,6 @@ def upsert_latest(table: DataFrame, updates: DataFrame, key: str, version: str,
             out.append(F.when(feed_wins, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
             out.append(F.col(f"t.{c}").alias(c))
-    out.append(feed_wins.alias(flag))
+    kept = F.coalesce(F.col(f"t.{flag}"), F.lit(False)) if had_flag else F.lit(False)
+    out.append(F.when(feed_wins, F.lit(True)).otherwise(kept).alias(flag))
     return joined.select(*out)

@@ -8,13 +8,14 @@ be drained and returns the sink read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hedonic.plans import records as R
 from hedonic.plans import sales as S
 from hedonic.plans.context import SalesData
 from hedonic.plans.fitting import _selected
 from hedonic.plans.scoring import SCORED_COLUMNS, scored_requests
-from hedonic.session import run_folder
+from hedonic.session import ensure_checkpoint_dir, run_folder
 from hedonic.sources.tables import Tables
 from hedonic.streaming import streams
 
@@ -62,23 +63,87 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_batches(spark, folder, "quarantine", REJECTED_SCHEMA)
 
 
+# Hash buckets of the streamed sales table; a micro-batch rewrites only the
+# buckets its sales fall in. Size so that a bucket holds a few hundred MB.
+SALES_BUCKETS = 64
+
+
+def _bucket(key: str = S.KEY):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(SALES_BUCKETS)).cast("int")
+
+
+def init_sales_table(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Create the bucketed sales table from the current sales once (kept on restart)."""
+    path = f"{folder}/sales"
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path):
+        base = R.current_table(Tables(spark, data_dir).house_sales)
+        (base.withColumn("from_feed", F.lit(False)).withColumn("bucket", _bucket())
+         .write.partitionBy("bucket").parquet(path))
+    return path
+
+
+def merge_batch_into(spark: SparkSession, path: str, accepted: DataFrame) -> None:
+    """Merge one batch's accepted records into the bucketed sales table.
+
+    Only the buckets the batch touches are read (partition pruning) and
+    rewritten (dynamic partition overwrite). The merged buckets are cut from
+    their lineage with a reliable checkpoint in the shared checkpoint folder
+    first, so the write does not read the partitions it replaces. Merging the
+    same batch again changes nothing, so a replayed batch is harmless.
+    """
+    ensure_checkpoint_dir(spark)
+    updates = accepted.withColumn("bucket", _bucket())
+    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    merged = R.upsert(current.drop("bucket"), updates.drop("bucket")).withColumn("bucket", _bucket())
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def upsert_writer(spark: SparkSession, data_dir: str, folder: str):
+    """The per-batch function of the streamed upsert: stage and quarantine the
+    batch, then merge its accepted records into the sales table."""
+    path = init_sales_table(spark, data_dir, folder)
+    stage = streams.batch_folder_writer(
+        {"staging": R.accepted_records, "quarantine": R.rejected_lines}, folder,
+        prepare=R.parse_feed)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stage(batch, batch_id)
+        merge_batch_into(spark, path, staged_batch(spark, folder, batch_id))
+    return write
+
+
+def staged_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{folder}/staging/batch_id={batch_id}")
+
+
 def stream_upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge arriving feed records into the current sales table.
+    """Merge arriving feed records into the current sales table, batch by batch.
 
-    The table is kept merge-on-read: the base is the current sales snapshot
-    and each micro-batch adds its accepted records to the staging change set;
-    reading the table merges the change set in by newest version, so each
-    batch costs work in proportion to its own size, files may arrive in any
-    order, and a replayed batch replaces its own change set.
+    The sales table starts as the current version of every sale and is kept
+    bucketed by a hash of the sale; each micro-batch stages its records,
+    quarantines refused lines and merges into the buckets it touches. Files
+    may arrive in any order (the newest version wins), and a restart resumes
+    from the checkpoint.
     """
     folder = output_dir or run_folder(spark, "stream_upsert_sales")
-    streams.run_available(feed_ingest(spark, _feed_stream(spark, data_dir), folder))
-    return merged_sales(spark, data_dir, folder).select(*R.UPSERT_COLUMNS)
+    writer = upsert_writer(spark, data_dir, folder)
+    q = (_feed_stream(spark, data_dir).writeStream.foreachBatch(writer)
+         .option("checkpointLocation", f"{folder}/checkpoint/feed")
+         .trigger(availableNow=True).start())
+    streams.run_available(q)
+    return sales_table(spark, folder).select(*R.UPSERT_COLUMNS)
 
 
-def merged_sales(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The sales table as of the change sets written under ``folder``."""
-    return R.upsert(Tables(spark, data_dir).house_sales, staged(spark, folder))
+def sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed sales table as it stands."""
+    return spark.read.parquet(f"{folder}/sales").drop("bucket")
 
 
 SUMMARY_SCHEMA = "position int, variable string, n bigint, mean double, std double, " \

@@ -25,9 +25,8 @@ def split_feed(spark):
     return folder, lines
 
 
-def _run_with_failure(spark, lines_path, schema, out, fail_at):
-    source = streams.stream_source(spark, lines_path, schema, max_files_per_trigger=1)
-    writer = streams.batch_folder_writer(
+def _run_with_failure(spark, lines_path, schema, out, fail_at, writer=None):
+    writer = writer or streams.batch_folder_writer(
         {"staging": R.accepted_records, "quarantine": R.rejected_lines}, out, prepare=R.parse_feed)
 
     def failing(batch, batch_id):
@@ -35,15 +34,16 @@ def _run_with_failure(spark, lines_path, schema, out, fail_at):
         if batch_id == fail_at:
             raise RuntimeError("injected failure after the batch wrote its output")
 
-    q = (source.writeStream.foreachBatch(failing)
-         .option("checkpointLocation", f"{out}/checkpoint/feed").trigger(availableNow=True).start())
+    def start(write):
+        return (streams.stream_source(spark, lines_path, schema, max_files_per_trigger=1)
+                .writeStream.foreachBatch(write)
+                .option("checkpointLocation", f"{out}/checkpoint/feed")
+                .trigger(availableNow=True).start())
+
     with pytest.raises(Exception):
-        streams.run_available(q)
-    # Restart from the checkpoint with the plain writer.
-    q = (streams.stream_source(spark, lines_path, schema, max_files_per_trigger=1)
-         .writeStream.foreachBatch(writer)
-         .option("checkpointLocation", f"{out}/checkpoint/feed").trigger(availableNow=True).start())
-    streams.run_available(q)
+        streams.run_available(start(failing))
+    # Restart from the checkpoint with the plain writer: the failed batch is replayed.
+    streams.run_available(start(writer))
 
 
 def test_feed_stream_restart_matches_batch_load(spark, split_feed):
@@ -69,9 +69,10 @@ def test_streamed_upsert_equals_batch_upsert(spark, split_feed):
     folder, lines = split_feed
     out = tempfile.mkdtemp(prefix="run-upsert-")
     schema = spark.read.parquet(f"{folder}/lines").schema
-    _run_with_failure(spark, f"{folder}/lines", schema, out, fail_at=1)
     path = os.path.join(data_root(), "sf0.01")
-    got = J.merged_sales(spark, path, out).select(*R.UPSERT_COLUMNS).toPandas()
+    _run_with_failure(spark, f"{folder}/lines", schema, out, fail_at=1,
+                      writer=J.upsert_writer(spark, path, out))
+    got = J.sales_table(spark, out).select(*R.UPSERT_COLUMNS).toPandas()
     want = R.upsert(spark.read.parquet(f"{path}/house_sales.parquet"),
                     R.accepted_records(R.parse_feed(lines))).select(*R.UPSERT_COLUMNS).toPandas()
     pd.testing.assert_frame_equal(got.sort_values("sale_id").reset_index(drop=True),
