@@ -63,43 +63,54 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_batches(spark, folder, "quarantine", REJECTED_SCHEMA)
 
 
-# Hash buckets of the streamed sales table; a micro-batch rewrites only the
-# buckets its sales fall in. Size so that a bucket holds a few hundred MB.
-SALES_BUCKETS = 64
+# Hash buckets of the streamed sales table: a micro-batch rewrites only the
+# buckets its sales fall in. The count follows the size of the sales input
+# (two per scan split, at least 8, at most 4096), so a bucket stays a few
+# tens of MB to a few hundred MB; it is fixed by the input, hence stable
+# across restarts.
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 
 
-def _bucket(key: str = S.KEY):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(SALES_BUCKETS)).cast("int")
+def sales_buckets(sales: DataFrame) -> int:
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * sales.rdd.getNumPartitions()))
 
 
-def init_sales_table(spark: SparkSession, data_dir: str, folder: str) -> str:
+def _bucket(buckets: int, key: str = S.KEY):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def init_sales_table(spark: SparkSession, data_dir: str, folder: str) -> tuple[str, int]:
     """Create the bucketed sales table from the current sales once (kept on restart)."""
     path = f"{folder}/sales"
+    sales = Tables(spark, data_dir).house_sales
+    buckets = sales_buckets(sales)
     fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(fs_path):
-        base = R.current_table(Tables(spark, data_dir).house_sales)
-        (base.withColumn("from_feed", F.lit(False)).withColumn("bucket", _bucket())
-         .write.partitionBy("bucket").parquet(path))
-    return path
+        base = R.current_table(sales)
+        (base.withColumn("from_feed", F.lit(False)).withColumn("bucket", _bucket(buckets))
+         .repartition("bucket").write.partitionBy("bucket").parquet(path))
+    return path, buckets
 
 
-def merge_batch_into(spark: SparkSession, path: str, accepted: DataFrame) -> None:
+def merge_batch_into(spark: SparkSession, path: str, buckets: int, accepted: DataFrame) -> None:
     """Merge one batch's accepted records into the bucketed sales table.
 
     Only the buckets the batch touches are read (partition pruning) and
-    rewritten (dynamic partition overwrite). The merged buckets are cut from
-    their lineage with a reliable checkpoint in the shared checkpoint folder
-    first, so the write does not read the partitions it replaces. Merging the
-    same batch again changes nothing, so a replayed batch is harmless.
+    rewritten (dynamic partition overwrite, one file per bucket). The merged
+    buckets are cut from their lineage with a reliable checkpoint in the
+    shared checkpoint folder first, so the write does not read the
+    partitions it replaces. Merging the same batch again changes nothing, so
+    a replayed batch is harmless.
     """
     ensure_checkpoint_dir(spark)
-    updates = accepted.withColumn("bucket", _bucket())
+    updates = accepted.withColumn("bucket", _bucket(buckets))
     touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
     if not touched:
         return
     current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    merged = R.upsert(current.drop("bucket"), updates.drop("bucket")).withColumn("bucket", _bucket())
+    merged = (R.upsert(current.drop("bucket"), updates.drop("bucket"))
+              .withColumn("bucket", _bucket(buckets)).repartition("bucket"))
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
@@ -108,14 +119,14 @@ def merge_batch_into(spark: SparkSession, path: str, accepted: DataFrame) -> Non
 def upsert_writer(spark: SparkSession, data_dir: str, folder: str):
     """The per-batch function of the streamed upsert: stage and quarantine the
     batch, then merge its accepted records into the sales table."""
-    path = init_sales_table(spark, data_dir, folder)
+    path, buckets = init_sales_table(spark, data_dir, folder)
     stage = streams.batch_folder_writer(
         {"staging": R.accepted_records, "quarantine": R.rejected_lines}, folder,
         prepare=R.parse_feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stage(batch, batch_id)
-        merge_batch_into(spark, path, staged_batch(spark, folder, batch_id))
+        merge_batch_into(spark, path, buckets, staged_batch(spark, folder, batch_id))
     return write
 
 
