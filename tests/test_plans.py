@@ -122,3 +122,41 @@ def test_feed_quality_counts_every_data_line(spark):
     assert q.accepted.sum() == R.accepted_records(parsed).count()
     reasons = ["field_count", "bad_number", "negative_value", "missing_id"]
     assert (q[reasons].sum(axis=1) + q.accepted == q.data_lines).all()
+
+
+def _rank_ok(sorted_values, value, target_rank, slack):
+    """Whether ``value`` occurs at some 1-based rank within ``slack`` of ``target_rank``."""
+    import bisect
+    lo = bisect.bisect_left(sorted_values, value) + 1
+    hi = bisect.bisect_right(sorted_values, value)
+    return lo <= hi and lo - slack <= target_rank <= hi + slack
+
+
+def test_approximate_price_deciles_are_within_one_percent_of_rank(spark):
+    import math
+    from hedonic.plans import profile
+    path = os.path.join(data_root(), "sf0.01")
+    got = profile.approx_price_quantiles(spark, path).toPandas()
+    sales = spark.read.parquet(f"{path}/house_sales.parquet").toPandas()
+    sales = sales[sales.sale_price.notna()]
+    groups = {k: sorted(v.sale_price.astype(int)) for k, v in
+              sales.assign(n=sales.neighborhood.fillna("Missing")).groupby("n")}
+    for r in got.itertuples():
+        values = groups[r.neighborhood]
+        assert r.row_count == len(values)
+        target = math.ceil(r.quantile * len(values))
+        assert _rank_ok(values, int(r.price), target, 0.01 * len(values)), r
+
+
+def test_approximate_fill_medians_are_within_a_thousandth_of_rank(spark):
+    import bruteforce as BF
+    from hedonic.plans import features
+    path = os.path.join(data_root(), "sf0.01")
+    got = features.approx_impute_medians(spark, path).toPandas()
+    d = BF.labelled_frame(path, with_plan=False)
+    for r in got.itertuples():
+        values = sorted(d[r.term].dropna())
+        n = len(values)
+        middle = (n + 1) / 2
+        assert r.missing_count == d[r.term].isna().sum()
+        assert _rank_ok(values, r.median_value, middle, 0.001 * n + 0.5), r
