@@ -47,7 +47,11 @@ class SalesData:
 
     @property
     def benchmark(self) -> ModelSpec:
-        return next(s for s in self.main if s.is_constant)
+        """The constant spec of the main ladder, which every model must beat."""
+        for s in self.main:
+            if s.is_constant:
+                return s
+        raise SpecError("the main ladder has no constant spec to serve as the benchmark")
 
     def guard_table(self) -> DataFrame:
         return guard.leakage_guard(self.tables.model_specs, self.tables.house_sales.columns)
