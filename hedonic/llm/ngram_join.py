@@ -38,7 +38,7 @@ RANGES = 64
 # in a few comparisons. After so many rounds, or once few pairs are open, all
 # that are still open are compared.
 PAIRS_PER_ROW = 4
-LEADER_ROUNDS = 6
+LEADER_ROUNDS = 3
 
 
 @dataclass(frozen=True)
@@ -217,9 +217,8 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
         open_ = shared.withColumn("part", F.col("node")) if groups is None else (
             shared.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
         open_ = stored(open_.withColumn("low", F.min("part").over(whole)).withColumn("high", F.max("part").over(whole))
-                       .where("low <> high").drop("low", "high"), f"open-{level}")
-        rows, pairs = open_.groupBy("gram").count().agg(
-            F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()
+                       .where("low <> high").withColumn("met", F.count("*").over(whole)).drop("low", "high"), f"open-{level}")
+        rows, pairs = open_.agg(F.count("*"), F.sum((F.col("met") - 1) / 2)).first()
         if not rows:
             break
         last = pairs <= PAIRS_PER_ROW * rows or level == LEADER_ROUNDS
@@ -227,9 +226,9 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
             other = open_.select("gram", F.struct("node", "n", "at", "part").alias("other"))
             met = open_.join(other, "gram").where("node < other.node")
         else:
-            # Each member meets the smallest or largest set of its gram, or one drawn at random.
-            order = [F.col("n"), F.desc("n")][level] if level < 2 else F.xxhash64("part", F.lit(level))
-            met = open_.withColumn("other", F.first(F.struct("node", "n", "at", "part")).over(whole.orderBy(order, "node")))
+            # The set that meets most others is the likeliest to be what they were copied from.
+            met = open_.join(open_.groupBy("node").agg(F.sum("met").alias("all_met")), "node").withColumn(
+                "other", F.first(F.struct("node", "n", "at", "part")).over(whole.orderBy(F.desc("all_met"), "node")))
         n, m = F.col("n"), F.col("other.n")
         left = 1 + F.least(n - F.col("at") - 1, m - F.col("other.at") - 1)
         fits = ((F.col("part") != F.col("other.part")) & (100 * F.least(n, m) >= rule.percent * F.greatest(n, m))
@@ -238,11 +237,13 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
                                                    F.greatest("node", "other.node").alias("b")).distinct(), f"met-{level}")
         new = stored(linked_pairs(documents, candidates, first, rule), f"links-{level}")
         links = new if links is None else links.unionAll(new)
-        groups = connected_components(links)
+        # Nodes that share a smallest neighbour are connected; the rest can wait.
+        groups = (links.unionAll(links.select("b", "a")).groupBy(F.col("a").alias("node"))
+                  .agg(F.least("a", F.min("b")).alias("component")))
         level += 1
     labels = described.select("doc_id", "n_shingles", "node")
-    if groups is not None:
-        labels = labels.join(groups, "node", "left")
+    if links is not None:
+        labels = labels.join(connected_components(links), "node", "left")
     else:
         labels = labels.withColumn("component", F.lit(None).cast("long"))
     labels = labels.withColumn("part", F.coalesce("component", "node"))
