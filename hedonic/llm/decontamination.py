@@ -76,7 +76,8 @@ def terms(words: np.ndarray) -> np.ndarray:
 
 
 def word_weights(documents: DataFrame) -> np.ndarray:
-    """The inverse frequency of each hashed word, over all ``documents``."""
+    """A weight for each hashed word from its frequency in all ``documents``: the
+    cube of the usual logarithm, as a passage is known by its rare words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TERMS, np.int64)
@@ -89,7 +90,7 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     for r in (documents.select("text").mapInArrow(count, "term long, n long").groupBy("term")
               .agg(F.sum("n").alias("n")).collect()):
         counts[r.term] = r.n
-    return np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)
+    return (np.log((counts.sum() + 1) / (counts + 1)) ** 3).astype(np.float32)
 
 
 def latent_space(texts: DataFrame, weights: np.ndarray, directions: int = DIRECTIONS, rounds: int = 2) -> np.ndarray:
@@ -192,6 +193,9 @@ def prepare_items(ids: list[int], texts: list[str], space: np.ndarray) -> Items:
 def holds(item: list[int], places: dict[int, int], around: list[int]) -> float:
     """The share of an item's words that stand in order in a passage, or 0 where
     that is too little to count as the item."""
+    missing = len(places) - len(places.keys() & set(around))
+    if len(item) - missing < ALIKE * len(item):
+        return 0.0
     share = common_words(places, len(item), around) / len(item)
     if share >= SAME:
         return share
