@@ -28,10 +28,13 @@ from hedonic.session import run_folder
 
 LENGTH = 200
 INNER = 100
-# An anchor with more different texts than this is dealt out again by longer
-# anchors of this size, so that no task has to hold all of them.
+# An anchor with more different texts than this is dealt out again by anchors
+# that are only SLACK bytes shorter than a string, so that no task has to hold
+# all of them.
 MOST_VARIANTS = 20_000
-LONG_INNER = 196
+SLACK = 4
+# Texts are transformed in blocks of about this size, each of whole anchors.
+TRANSFORM_BYTES = 1 << 20
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -114,49 +117,68 @@ def transform(data: np.ndarray, depth: int) -> np.ndarray:
     """The Burrows-Wheeler transform of a byte string taken as a ring, as the
     order of its suffixes by ``depth`` bytes at least.
 
-    Ranks by 8 bytes are doubled: two ranks in a row order twice the length.
+    Ranks by 5 bytes are doubled: two ranks in a row order twice the length.
     """
-    n = len(data)
-    ring = np.concatenate([data, np.resize(data, 8)])
-    value = np.zeros(n, np.uint64)
-    for k in range(8):
-        value = value << np.uint64(8) | ring[k:k + n]
-    known = 8
+    n, bits = len(data), 21
+    places = np.arange(n)
+    first, second = np.zeros(n, np.int64), data.astype(np.int64)
+    for k in range(1, 5):
+        byte = np.roll(data, -(k % n)).astype(np.int64)
+        first, second = (first, second << 8 | byte) if k < 2 else (first << 8 | byte, second)
+    # The first two bytes, then the other three.
+    first, second, known = second, first, 5
     while True:
-        order = np.argsort(value)
-        ordered = value[order]
-        rank = np.zeros(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]))
-        if known >= depth or rank[order[-1]] == n - 1:
+        if n < 1 << bits and known > 5:
+            # Two ranks and a place fit in one number, and numbers sort fastest.
+            order = np.sort(first << 2 * bits | second << bits | places) & (1 << bits) - 1
+        elif n < 1 << bits:
+            order = np.sort(first << 24 + bits | second << bits | places) & (1 << bits) - 1
+        else:
+            order = np.lexsort((second, first))
+        one, other = first[order], second[order]
+        first = np.zeros(n, np.int64)
+        first[order] = np.cumsum(np.concatenate([[False], (one[1:] != one[:-1]) | (other[1:] != other[:-1])]))
+        if known >= depth or first[order[-1]] == n - 1:
             return order
-        value = rank * n + np.roll(rank, -(known % n))
+        second = np.roll(first, -(known % n))
         known *= 2
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Intervals of suffixes, in ``order``, that share their first ``length`` bytes.
 
-    Returns the number of its interval for each place in the order. The suffix
-    at a place continues at ``tail``. Two neighbours share a byte more than their
-    tails do, so a border between two tails becomes one between the neighbours
-    in the next round.
+    Returns where its interval begins for each place in the order. The suffix at
+    a place continues at its ``tail``. Two neighbours share a byte more than their
+    tails do, so a border between two tails becomes one between the neighbours in
+    the next round. Only what continues in an interval that was split in one
+    round is looked at in the next.
     """
+    n = len(order)
     last = data[order - 1]
-    tail = np.argsort(last, kind="stable").astype(np.int32)
-    begins = last[tail]
-    border = np.ones(len(order), bool)
-    border[1:] = begins[1:] != begins[:-1]
-    open_ = np.flatnonzero(~border)
-    low, high = tail[open_ - 1], tail[open_]
-    interval = np.cumsum(border, dtype=np.int32)
-    for _ in range(length - 1):
-        found = interval[low] != interval[high]
-        if not found.any():
+    tail = np.argsort(last, kind="stable")
+    before = np.empty(n, np.int64)
+    before[tail] = np.arange(n)
+    border = np.ones(n + 1, bool)
+    border[1:n] = last[tail[1:]] != last[tail[:-1]]
+    places, ends = np.arange(n), np.full(n, n)
+    begin = np.zeros(n, np.int64)
+    for shared in range(1, length + 1):
+        # ``places`` are those of all intervals with new borders, in order.
+        starts = np.flatnonzero(border[places])
+        begin[places] = np.repeat(places[starts], np.diff(np.append(starts, len(places))))
+        ends[places[starts]] = places[starts] + np.diff(np.append(starts, len(places)))
+        if shared == length:
             break
-        border[open_[found]] = True
-        open_, low, high = open_[~found], low[~found], high[~found]
-        interval = np.cumsum(border, dtype=np.int32)
-    return interval
+        found = before[places]
+        found = found[~border[found]]
+        found = found[begin[tail[found - 1]] != begin[tail[found]]]
+        if not len(found):
+            break
+        border[found] = True
+        split = np.unique(begin[found])
+        sizes = ends[split] - split
+        places = np.repeat(split - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return begin
 
 
 def repeated_strings(data: np.ndarray, starts: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
@@ -173,11 +195,7 @@ def compare_variants(runs: DataFrame, length: int) -> DataFrame:
     weight, bytes), compared within each part: anchor, variant, and the first and
     number of neighbouring repeated strings."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not sum(b.num_rows for b in held):
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
+    def compared(table: pa.Table) -> pa.RecordBatch:
         anchor, variant, base, count, weight = (table[c].to_numpy() for c in ("anchor", "variant", "base", "strings", "weight"))
         texts = [x.as_buffer() for x in table["bytes"]]
         data = np.concatenate([np.frombuffer(x, np.uint8) for x in texts])
@@ -189,11 +207,33 @@ def compare_variants(runs: DataFrame, length: int) -> DataFrame:
         new = np.ones(len(owner), bool)
         new[1:] = (owner[1:] != owner[:-1]) | (inner[1:] != inner[:-1] + 1)
         first = np.flatnonzero(new)
-        yield pa.record_batch(
+        return pa.record_batch(
             [anchor[owner[first]], variant[owner[first]], (base[owner[first]] + inner[first]).astype(np.int32),
              np.diff(np.append(first, len(owner))).astype(np.int32)], names=["anchor", "variant", "first", "number"])
 
-    return runs.repartition("part").mapInArrow(run, "anchor long, variant long, first int, number int")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parts arrive one after the other and are compared some at a time."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            while batch.num_rows:
+                _, starts = utf8(batch["bytes"].cast(pa.large_binary()).view(pa.large_string()))
+                room = TRANSFORM_BYTES - sum(b["bytes"].nbytes for b in held)
+                part = batch["part"].to_numpy()
+                edges = np.flatnonzero(np.append(part[1:] != part[:-1], False)) + 1
+                if held and held[-1]["part"][-1].as_py() != part[0]:
+                    edges = np.concatenate([[0], edges])
+                full = edges[starts[edges] >= room]
+                if not len(full):
+                    held.append(batch)
+                    break
+                table = pa.Table.from_batches([*held, batch.slice(0, full[0])])
+                yield compared(table.combine_chunks())
+                held, batch = [], batch.slice(full[0])
+        if held:
+            yield compared(pa.Table.from_batches(held).combine_chunks())
+
+    return (runs.repartition("part").sortWithinPartitions("part")
+            .mapInArrow(run, "anchor long, variant long, first int, number int"))
 
 
 def dealt_again(runs: DataFrame, length: int, inner: int) -> DataFrame:
@@ -234,7 +274,7 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH, most_variants: int
     variants = spark.read.parquet(f"{folder}/variants")
     crowded = variants.groupBy("anchor").count().where(F.col("count") > most_variants).select("anchor")
     parts = variants.join(crowded, "anchor", "left_anti").select(variants.columns).unionAll(
-        dealt_again(variants.join(crowded, "anchor", "left_semi").select(variants.columns), length, length - 4))
+        dealt_again(variants.join(crowded, "anchor", "left_semi").select(variants.columns), length, length - SLACK))
     compare_variants(parts, length).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     return (runs.where("same").select("key", F.col("start").alias("first"), F.col("strings").alias("number"))
