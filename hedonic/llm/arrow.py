@@ -1,4 +1,4 @@
-"""Helpers for functions that work on Arrow batches of texts."""
+"""Helpers for functions that work on tables and Arrow batches of texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # Texts are handled in slices of about this many bytes, so that working arrays
 # stay small whatever the batch that Spark hands over.
@@ -36,6 +37,14 @@ def slices(array: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         at = end
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, or a longer one where the frame has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers; equal values stay equal."""
     values = values ^ (values >> np.uint64(32))

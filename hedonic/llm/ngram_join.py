@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hedonic.llm.arrow import mix, slices, utf8
+from hedonic.llm.arrow import mix, slices, unused, utf8
 from hedonic.llm.components import connected_components
 from hedonic.llm.words import hashed_shingles, hashed_words
 from hedonic.session import run_folder
@@ -252,6 +252,27 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def drop_near_copies(documents: DataFrame, rule: Rule | None = None) -> DataFrame:
+    """``documents`` (doc_id, text and more) with one row of each group of linked
+    texts: the one with the smallest id, or without id where none has one.
+
+    Of rows that agree in id and text one stays. Texts without words are linked
+    with nothing, so all of them stay.
+    """
+    name, copies, row = (unused(documents, x) for x in ("text_hash", "copies", "row_id"))
+    keyed = documents.withColumn(name, F.xxhash64("text"))
+    own = keyed.select(F.col("doc_id").alias("row"), F.col(name).alias("doc_id"), "text")
+    groups = similar_components(own.select("doc_id", "text"), rule).where("n_shingles > 0").dropDuplicates(["doc_id"])
+    rows = own.select("row", "doc_id").groupBy("row", "doc_id").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("row").isNull().alias("no_id"), "row", "doc_id", "copies")).alias("first")
+    kept = (rows.join(groups, "doc_id").groupBy("component_id").agg(first)
+            .select(F.col("first.row").alias(row), F.col("first.doc_id").alias(name), F.col("first.copies").alias(copies)))
+    chosen = keyed.join(kept, name).where(F.col("doc_id").eqNullSafe(F.col(row)))
+    wordless = documents.where(~F.coalesce("text", F.lit("")).rlike(r"[^ \t-\r]"))
+    return (chosen.where(F.col(copies) == 1).unionAll(chosen.where(F.col(copies) > 1).dropDuplicates([name]))
+            .select(documents.columns).unionAll(wordless))
+
+
 def document_components(spark: SparkSession, data: str) -> DataFrame:
     """Components of all documents linked at 85% of their four-word sequences."""
     return similar_components(spark.read.parquet(f"{data}/documents.parquet"), Rule(4, 85))

@@ -23,7 +23,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm.arrow import slices
+from hedonic.llm.arrow import slices, unused
 
 # Labelled rows used for learning, at most. Documents are scored in full.
 MAX_TRAINING_ROWS = 20_000
@@ -206,9 +206,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "sco
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``documents`` whose toxicity is below ``threshold``."""
-    name = "toxicity"
-    while name in documents.columns:
-        name += "_"
+    name = unused(documents, "toxicity")
     return score_toxicity(documents, model, name).where(F.col(name) < threshold).drop(name)
 
 
