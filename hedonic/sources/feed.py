@@ -30,9 +30,11 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None",
 # One field per match: a quoted field (closed, or running to the end of an
 # unterminated line) or an unquoted run without commas. Each match starts at
 # the comma before its field, so a leading comma is added to the line.
-_FIELD = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
-_LONG = r"^[+-]?[0-9]+(\.0+)?$"
-_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Possessive groups keep the matcher from recursing, however long a field is.
+# \z is the end of the text itself; $ would also match before a last line end.
+_FIELD = r',("(?:[^"]++|"")*+(?:"|\z)|[^,]*)'
+_LONG = r"^[+-]?[0-9]+(\.0+)?\z"
+_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
@@ -53,7 +55,7 @@ def split_fields(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Strip enclosing quotes and undouble inner quotes of a quoted field."""
-    inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"?$', 1)
+    inner = F.regexp_extract(field, r'^"((?:[^"]++|"")*+)"?\z', 1)
     return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
@@ -69,7 +71,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[FeedField], key: str,
     field array, and the checks run over the array of wanted fields, so the
     generated code stays small however many fields the feed has.
     """
-    clean = F.regexp_replace(F.col(text_col), r"\r$", "")
+    clean = F.regexp_replace(F.col(text_col), r"\r\z", "")
     base = lines.select(file_col, line_no_col, text_col, *keep, clean.alias("_clean"))
     names = F.transform(split_fields(F.col("_header")), unquote)
     headers = (base.where(F.col(line_no_col) == 1)

@@ -11,13 +11,7 @@ import tempfile
 import pytest
 
 from hedonic.session import build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from sale_data import data_root
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +19,8 @@ def spark():
     session = build_session("local[8]", "hedonic-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="hedonic-ckpt-"),
     })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hedonic-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import bruteforce as BF
-from conftest import data_root
+from sale_data import data_root
 from hedonic.operators import crossval
 from hedonic.plans import fitting, validation
 from hedonic.plans.context import SalesData

@@ -10,9 +10,9 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from sale_data import data_root
 from hedonic.plans import records as R
-from hedonic.sources.feed import MISSING_TOKENS
+from hedonic.sources.feed import MISSING_TOKENS, FeedField, parse_lines
 
 KINDS = {f.name: f.kind for f in R.FEED_FIELDS}
 LONG = re.compile(r"^[+-]?[0-9]+(\.0+)?$")
@@ -139,3 +139,24 @@ def test_upsert_keeps_newest_version_and_is_idempotent(spark, scratch):
     a = first.sort_values("sale_id").reset_index(drop=True)
     b = again.toPandas().sort_values("sale_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def parsed_rows(spark, lines):
+    rows = spark.createDataFrame([("f.csv", None, i + 1, x) for i, x in enumerate(lines)],
+                                 "feed_file string, received_at timestamp, line_no long, line string")
+    fields = [FeedField("id", "long"), FeedField("price", "long"), FeedField("remarks", "string")]
+    return {r.line_no: (r.reason, r.id, r.price, r.remarks)
+            for r in parse_lines(rows, fields, "id").collect()}
+
+
+def test_long_quoted_fields(spark):
+    text = 'wide "lot", ' * 9_000
+    quoted = text.replace('"', '""')
+    got = parsed_rows(spark, ["id,price,remarks", f'1,1400,"{quoted}"'])
+    assert got == {2: (None, 1, 1400, text)}
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    got = parsed_rows(spark, ["id,price,remarks\r", "1,1400,a\r\r", "\r\r", '2,"1400\r",b', "\r", "3,5,c\r"])
+    assert got == {2: (None, 1, 1400, "a\r"), 3: ("field_count", None, None, None),
+                   4: ("bad_number", 2, 1400, "b"), 6: (None, 3, 5, "c")}

@@ -7,7 +7,7 @@ import tempfile
 
 import pandas as pd
 
-from conftest import data_root
+from sale_data import data_root
 from hedonic.plans import fitting, jobs, profile, scoring, validation
 
 

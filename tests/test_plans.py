@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from sale_data import data_root
 from hedonic.operators import records
 from hedonic.operators.guard import leakage_guard, spec_violations
 from hedonic.plans import features, scoring

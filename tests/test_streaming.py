@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from sale_data import data_root
 from hedonic.plans import records as R
 from hedonic.plans import streams as J
 from hedonic.streaming import streams
