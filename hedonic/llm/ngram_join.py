@@ -227,7 +227,7 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
             met = open_.join(other, "gram").where("node < other.node")
         else:
             # The set that meets most others is the likeliest to be what they were copied from.
-            met = open_.join(open_.groupBy("node").agg(F.sum("met").alias("all_met")), "node").withColumn(
+            met = open_.withColumn("all_met", F.sum("met").over(Window.partitionBy("node"))).withColumn(
                 "other", F.first(F.struct("node", "n", "at", "part")).over(whole.orderBy(F.desc("all_met"), "node")))
         n, m = F.col("n"), F.col("other.n")
         left = 1 + F.least(n - F.col("at") - 1, m - F.col("other.at") - 1)
