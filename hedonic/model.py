@@ -7,12 +7,14 @@ text writer, so it lands on whatever shared file system the path names.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from hedonic.operators.ols import Fit
+from hedonic.session import checkpoint_root
 
 FORMAT_VERSION = 1
 
@@ -29,6 +31,13 @@ def from_json(text: str) -> tuple[Fit, float | None]:
     return Fit(**doc["fit"]), doc["cv_mae"]
 
 
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the selected model of a data folder is kept between jobs: under the
+    shared checkpoint folder, named by the data folder."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/hedonic/models/{name}"
+
+
 def save_model(spark: SparkSession, fit: Fit, cv_mae: float | None, path: str) -> None:
     """Write the model to ``path``, replacing an earlier save."""
     spark.createDataFrame([(to_json(fit, cv_mae),)], "value string") \

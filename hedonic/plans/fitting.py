@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hedonic.model import save_model
+from hedonic.model import model_folder, save_model
 from hedonic.operators import scoring
 from hedonic.operators.design import FULL, LABEL
 from hedonic.operators.ols import INTERCEPT, RANK_TOL, Fit
 from hedonic.plans import sales as S
 from hedonic.plans.context import SalesData
 from hedonic.plans.features import design_array
-from hedonic.session import keep, run_folder
+from hedonic.session import keep
 
 COEFFICIENT_SCHEMA = "index int, feature string, coefficient double"
-# Rows per task in the passes of the iterative solver.
-ROWS_PER_PASS_TASK = 1_000_000
 
 
 def coefficient_rows(fit: Fit) -> list[tuple]:
@@ -54,13 +50,8 @@ def ols_fit_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     lf = data.fits([data.spec(S.WIDEST_SPEC)], folds=None, design_only=True)
     fit = lf.full_fit(S.WIDEST_SPEC)
-    # Each L-BFGS iteration is one pass; with little data per task the pass
-    # costs more in scheduling than in arithmetic, so partitions are sized
-    # to about a million rows each (merged without a shuffle).
-    parts = max(1, min(lf.frame.rdd.getNumPartitions(), math.ceil(fit.n_rows / ROWS_PER_PASS_TASK)))
     design = keep(lf.frame.select(F.col(LABEL).alias("label"),
-                                  array_to_vector(design_array(fit)).alias("features"))
-                  .coalesce(parts))
+                                  array_to_vector(design_array(fit)).alias("features")))
     # A relative tolerance of 1e-10 puts the training MSE within about 1e-11
     # of the exact optimum and every prediction within a few millionths of
     # the mean price of the direct solution.
@@ -96,8 +87,7 @@ def refit_selected(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Refit the selected spec on all labelled rows, save it, report size and fit."""
     data = SalesData(spark, data_dir)
     sel, fit = _selected(data)
-    folder = output_dir or run_folder(spark, "refit_selected")
-    save_model(spark, fit, sel.cv_mae, f"{folder}/model")
+    save_model(spark, fit, sel.cv_mae, f"{output_dir}/model" if output_dir else model_folder(spark, data_dir))
     return refit_summary(sel, fit)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hedonic.functions import binning
 from hedonic.functions.reshape import stack
 from hedonic.functions.terms import level_or_missing
-from hedonic.model import load_model, save_model
+from hedonic.model import load_model, model_folder, save_model
 from hedonic.operators import scoring
 from hedonic.operators.ols import Fit
 from hedonic.plans import sales as S
@@ -61,10 +61,10 @@ def model_for_scoring(spark: SparkSession, data_dir: str, model_dir: str) -> tup
 
 def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                    model_dir: str | None = None) -> DataFrame:
-    """The batch scoring job: load the saved model (fitting it once if absent),
-    price all requests with ranges and write the scored table."""
+    """The batch scoring job: load the model that the last refit saved (fitting it
+    once if absent), price all requests with ranges and write the scored table."""
     folder = output_dir or run_folder(spark, "score_requests")
-    fit, cv_mae = model_for_scoring(spark, data_dir, model_dir or f"{folder}/model")
+    fit, cv_mae = model_for_scoring(spark, data_dir, model_dir or model_folder(spark, data_dir))
     data = SalesData(spark, data_dir)
     scored = scored_requests(data, fit, cv_mae)
     path = f"{folder}/scored_requests"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from hedonic.plans import records as R
 from hedonic.plans import sales as S
 from hedonic.plans.context import SalesData
-from hedonic.plans.fitting import _selected
-from hedonic.plans.scoring import SCORED_COLUMNS, scored_requests
-from hedonic.session import ensure_checkpoint_dir, run_folder
+from hedonic.plans.scoring import SCORED_COLUMNS, model_for_scoring, scored_requests
+from hedonic.session import run_folder
 from hedonic.sources.tables import Tables
 from hedonic.streaming import streams
+from hedonic.streaming.bucketed import BucketedTable
 
 STREAM_FEED_COLUMNS = ["feed_file", "line_no", "received_at", "sale_id", "ms_zoning",
                        "neighborhood", "overall_qual", "gr_liv_area", "sale_price", "remarks"]
@@ -63,70 +63,41 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_batches(spark, folder, "quarantine", REJECTED_SCHEMA)
 
 
-# Hash buckets of the streamed sales table: a micro-batch rewrites only the
-# buckets its sales fall in. The count follows the size of the sales input
-# (two per scan split, at least 8, at most 4096), so a bucket stays a few
-# tens of MB to a few hundred MB; it is fixed by the input, hence stable
-# across restarts.
-MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+# Hash buckets of the streamed sales table; a micro-batch rewrites only those
+# that its sales fall in. Choose more for a larger table when it is created.
+SALES_BUCKETS = 64
 
 
-def sales_buckets(sales: DataFrame) -> int:
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, 2 * sales.rdd.getNumPartitions()))
+def bucketed_sales(spark: SparkSession, folder: str) -> BucketedTable:
+    return BucketedTable(spark, f"{folder}/sales", S.KEY)
 
 
-def _bucket(buckets: int, key: str = S.KEY):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def init_sales_table(spark: SparkSession, data_dir: str, folder: str) -> tuple[str, int]:
-    """Create the bucketed sales table from the current sales once (kept on restart)."""
-    path = f"{folder}/sales"
-    sales = Tables(spark, data_dir).house_sales
-    buckets = sales_buckets(sales)
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        base = R.current_table(sales)
-        (base.withColumn("from_feed", F.lit(False)).withColumn("bucket", _bucket(buckets))
-         .repartition("bucket").write.partitionBy("bucket").parquet(path))
-    return path, buckets
+def merge_batch_into(table: BucketedTable, accepted: DataFrame) -> None:
+    """Merge one batch's accepted records into the buckets that it touches.
 
+    The table has one row per sale, so it meets the updates directly. Merging
+    the same batch again changes nothing, so a replayed batch is harmless.
+    """
+    touched = table.touched(accepted)
+    if touched:
+        table.replace(R.merge_updates(table.read(touched), accepted))
 
-def merge_batch_into(spark: SparkSession, path: str, buckets: int, accepted: DataFrame) -> None:
-    """Merge one batch's accepted records into the bucketed sales table.
 
-    Only the buckets the batch touches are read (partition pruning) and
-    rewritten (dynamic partition overwrite, one file per bucket). The merged
-    buckets are cut from their lineage with a reliable checkpoint in the
-    shared checkpoint folder first, so the write does not read the
-    partitions it replaces. Merging the same batch again changes nothing, so
-    a replayed batch is harmless.
-    """
-    ensure_checkpoint_dir(spark)
-    updates = accepted.withColumn("bucket", _bucket(buckets))
-    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    merged = (R.upsert(current.drop("bucket"), updates.drop("bucket"))
-              .withColumn("bucket", _bucket(buckets)).repartition("bucket"))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def upsert_writer(spark: SparkSession, data_dir: str, folder: str):
+def upsert_writer(spark: SparkSession, data_dir: str, folder: str, buckets: int = SALES_BUCKETS):
     """The per-batch function of the streamed upsert: stage and quarantine the
-    batch, then merge its accepted records into the sales table."""
-    path, buckets = init_sales_table(spark, data_dir, folder)
+    batch, then merge its accepted records into the sales table.
+
+    The table starts as the current version of every sale. A restart finds it
+    as it stands, with the buckets it was created with."""
+    table = bucketed_sales(spark, folder)
+    table.create(R.current_table(Tables(spark, data_dir).house_sales).withColumn("from_feed", F.lit(False)), buckets)
     stage = streams.batch_folder_writer(
         {"staging": R.accepted_records, "quarantine": R.rejected_lines}, folder,
         prepare=R.parse_feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stage(batch, batch_id)
-        merge_batch_into(spark, path, buckets, staged_batch(spark, folder, batch_id))
+        merge_batch_into(table, staged_batch(spark, folder, batch_id))
     return write
 
 
@@ -154,7 +125,7 @@ def stream_upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """The streamed sales table as it stands."""
-    return spark.read.parquet(f"{folder}/sales").drop("bucket")
+    return bucketed_sales(spark, folder).read()
 
 
 SUMMARY_SCHEMA = "position int, variable string, n bigint, mean double, std double, " \
@@ -184,16 +155,17 @@ def score_request_stream(spark: SparkSession, data_dir: str, output_dir: str | N
                          max_files: int | None = None) -> DataFrame:
     """Score requests as they arrive with a model fixed for the whole run.
 
+    The model is kept beside the stream's checkpoint, where a restart finds it.
     Scoring keeps no state, so late requests are scored like any other; the
     file sink's commit log makes output exactly-once across restarts.
     """
     folder = output_dir or run_folder(spark, "score_request_stream")
     data = SalesData(spark, data_dir)
-    sel, fit = _selected(data)
+    fit, cv_mae = model_for_scoring(spark, data_dir, f"{folder}/model")
     t = data.tables
     source = streams.stream_source(spark, t.path("scoring_requests"), t.scoring_requests.schema,
                                    max_files)
-    scored = scored_requests(data, fit, sel.cv_mae, requests=source)
+    scored = scored_requests(data, fit, cv_mae, requests=source)
     q = (scored.writeStream.format("parquet").option("path", f"{folder}/scored")
          .option("checkpointLocation", f"{folder}/checkpoint/scored")
          .trigger(availableNow=True).start())

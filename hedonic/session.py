@@ -53,15 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``spark.checkpoint.dir`` the folder reliable checkpoints are written to."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/hedonic/{job}/{uuid.uuid4().hex}"

@@ -135,3 +135,35 @@ def test_profile_stream_restart_neither_loses_nor_double_counts(spark):
     for col in ["mean", "std", "min", "max"]:
         pd.testing.assert_series_equal(got[col].reset_index(drop=True),
                                        want[col].reset_index(drop=True), rtol=1e-9)
+
+
+def test_restart_keeps_buckets_and_redoes_an_unfinished_first_load(spark, split_feed, monkeypatch):
+    folder, lines = split_feed
+    out = tempfile.mkdtemp(prefix="run-upsert-")
+    path = os.path.join(data_root(), "sf0.01")
+    # The first load breaks off after it wrote its files, before they were published.
+    with monkeypatch.context() as m:
+        m.setattr(J.BucketedTable, "_commit", lambda self, rows, *_: (
+            rows.limit(5).write.parquet(f"{self.root}/data/unfinished"), 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            J.upsert_writer(spark, path, out, buckets=4)
+    J.upsert_writer(spark, path, out, buckets=4)
+    again = J.upsert_writer(spark, path, out, buckets=16)
+    assert J.bucketed_sales(spark, out).latest()["buckets"] == 4
+    for batch_id in (0, 1, 1):
+        again(lines, batch_id)
+    table = J.sales_table(spark, out)
+    want = R.upsert(spark.read.parquet(f"{path}/house_sales.parquet"), R.accepted_records(R.parse_feed(lines)))
+    assert table.count() == want.count() == table.select("sale_id").distinct().count()
+    assert table.select(*R.UPSERT_COLUMNS).exceptAll(want.select(*R.UPSERT_COLUMNS)).count() == 0
+
+
+def test_scoring_uses_the_saved_model(spark, monkeypatch):
+    from hedonic.plans import fitting, scoring
+    path = os.path.join(data_root(), "sf0.001")
+    fitting.refit_selected(spark, path).collect()
+    out = tempfile.mkdtemp(prefix="run-score-")
+    J.score_request_stream(spark, path, out)
+    monkeypatch.setattr(scoring, "_selected", lambda *_: pytest.fail("the model was fitted again"))
+    assert scoring.score_requests(spark, path).count() > 0
+    assert J.score_request_stream(spark, path, out).count() > 0
