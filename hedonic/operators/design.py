@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.terms import as_double, derived_term, level_or_missing
@@ -37,12 +37,13 @@ MAX_LEVELS = 2000
 
 def model_frame(sales: DataFrame, specs: Sequence[ModelSpec], key: str, label: str,
                 raw_numeric: Sequence[str] | None = None,
-                plan: DataFrame | None = None, fold_col: str = FOLD,
+                plan: DataFrame | Column | None = None, fold_col: str = FOLD,
                 carry: Sequence[str] = ()) -> DataFrame:
     """Labelled rows with fold, label and all terms of ``specs``.
 
-    ``plan`` (key, fold) attaches folds by a join on the key; without it every
-    row has a NULL fold and only the full-data training set exists. ``carry``
+    ``plan`` is a table (key, fold) that attaches folds by a join on the key, or a
+    column that computes the fold of a row; without it every row has a NULL fold
+    and only the full-data training set exists. ``carry``
     names raw columns copied unchanged as ``raw_<name>``.
     """
     numeric, categorical, derived = union_terms(list(specs))
@@ -52,7 +53,9 @@ def model_frame(sales: DataFrame, specs: Sequence[ModelSpec], key: str, label: s
             if c not in raw and c not in derived:
                 raw.append(c)
     rows = sales.where(F.col(label).isNotNull())
-    if plan is not None:
+    if isinstance(plan, Column):
+        rows = rows.withColumn(FOLD, plan.cast("int"))
+    elif plan is not None:
         # Left join: rows without a plan entry keep a NULL fold and only
         # belong to the full-data training set.
         rows = rows.join(plan.select(key, F.col(fold_col).cast("int").alias(FOLD)), key, "left")
@@ -100,15 +103,16 @@ class DesignStats:
     all_levels: dict[str, list[str]]
 
 
-def _value_counts(frame: DataFrame, terms: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+def _value_counts(frame: DataFrame, terms: Sequence[str], categorical: Sequence[str],
+                  numbers: bool = True) -> DataFrame:
     """(fold, idx, x, level, cnt): counts of each numeric value and each level.
 
     Numeric terms use idx 0..T-1 (the label is idx T) with x set; categoricals
-    use idx T+1.. with level set.
+    use idx T+1.. with level set. Without ``numbers``, categoricals only.
     """
     items = [F.struct(F.lit(i).alias("idx"), F.col(t).alias("x"),
                       F.lit(None).cast("string").alias("level"))
-             for i, t in enumerate([*terms, LABEL])]
+             for i, t in enumerate([*terms, LABEL] if numbers else [])]
     base = len(terms) + 1
     items += [F.struct(F.lit(base + j).alias("idx"), F.lit(None).cast("double").alias("x"),
                        F.col(c).alias("level"))
@@ -198,7 +202,8 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
     valid_rows = {int(f): int(n) for f, n in fold_sizes.items() if f is not None}
     sets = [*folds, FULL]
 
-    counts = _value_counts(frame, numeric, categorical)
+    # Approximate statistics of numeric terms come from sketches alone.
+    counts = _value_counts(frame, numeric, categorical, numbers=not approx)
     present = F.col("x").isNotNull()
     if all_medians or planned_missing is None:
         fold_median_idx = list(range(len(numeric) + 1))
@@ -213,14 +218,13 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
         aggs += [F.sum(F.when(present, w).otherwise(0)).alias(f"p{t}"),
                  F.sum(F.when(~present, w).otherwise(0)).alias(f"m{t}"),
                  F.sum(F.when(present, F.col("x") * w)).alias(f"s{t}")]
-        if not approx:
-            value = F.when(present if t == FULL else present & needs_fold_median, F.col("x"))
-            aggs.append(F.percentile(value, F.lit(0.5), w).alias(f"q{t}"))
+        value = F.when(present if t == FULL else present & needs_fold_median, F.col("x"))
+        aggs.append(F.percentile(value, F.lit(0.5), w).alias(f"q{t}"))
     wide = counts.where(F.col("idx") <= len(numeric)).groupBy("idx").agg(*aggs)
     term_stats = wide.select("idx", F.explode(F.array(*[
         F.struct(F.lit(t).alias("set"), F.col(f"p{t}").alias("n_present"),
                  F.col(f"m{t}").alias("n_missing"), F.col(f"s{t}").alias("sum_x"),
-                 (F.lit(None).cast("double") if approx else F.col(f"q{t}")).alias("median"))
+                 F.col(f"q{t}").alias("median"))
         for t in sets])).alias("r")).select(
         F.lit("term").alias("kind"), "r.set", "idx", F.lit(None).cast("string").alias("level"),
         "r.n_present", "r.n_missing", "r.sum_x", "r.median")
@@ -229,13 +233,10 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
         F.lit("level").alias("kind"), F.col(FOLD).alias("set"), "idx", "level",
         F.col("cnt").alias("n_present"), F.lit(0).cast("long").alias("n_missing"),
         F.lit(None).cast("double").alias("sum_x"), F.lit(None).cast("double").alias("median"))
-    collected = term_stats.unionByName(level_stats).collect()
-    term_rows = [r for r in collected if r["kind"] == "term"]
+    collected = (level_stats if approx else term_stats.unionByName(level_stats)).collect()
     cat_rows = [r for r in collected if r["kind"] == "level"]
-
-    medians: dict[tuple[int, int], float | None] = {}
-    if approx:
-        medians = _sketch_medians(frame, numeric, folds, sketch_k)
+    term_rows = (_sketched_terms(frame, numeric, folds, sketch_k) if approx
+                 else [r for r in collected if r["kind"] == "term"])
 
     names = [*numeric, LABEL]
     train: dict[int, TrainingStats] = {}
@@ -245,9 +246,7 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
         name = names[int(r["idx"])]
         n_present = int(r["n_present"] or 0)
         mean = (r["sum_x"] / n_present) if n_present else None
-        med = medians.get((t, int(r["idx"]))) if approx else r["median"]
-        if n_present == 0:
-            med = None
+        med = r["median"] if n_present else None
         ts.terms[name] = TermStats(n_present, int(r["n_missing"] or 0), mean, med)
         if name == LABEL:
             ts.n_rows = n_present + int(r["n_missing"] or 0)
@@ -271,15 +270,21 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
                        {c: sorted(v) for c, v in all_levels.items()})
 
 
-def _sketch_medians(frame: DataFrame, numeric: Sequence[str], folds: Sequence[int],
-                    k: int) -> dict[tuple[int, int], float | None]:
-    """Approximate medians per (training set, term) from merged KLL sketches."""
-    items = [F.struct(F.lit(i).alias("idx"), F.col(t).alias("x"))
-             for i, t in enumerate([*numeric, LABEL])]
-    long = frame.select(FOLD, F.explode(F.array(*items)).alias("s")) \
-        .select(FOLD, "s.idx", "s.x").where(F.col("x").isNotNull())
-    per_fold = long.groupBy(FOLD, "idx").agg(F.kll_sketch_agg_double("x", k).alias("sk"))
-    merged = (per_fold.select(F.explode(training_sets_of(folds)).alias("train"), "idx", "sk")
-              .groupBy("train", "idx").agg(F.kll_merge_agg_double("sk", k).alias("sk"))
-              .select("train", "idx", F.kll_sketch_get_quantile_double("sk", F.lit(0.5)).alias("m")))
-    return {(int(r["train"]), int(r["idx"])): r["m"] for r in merged.collect()}
+def _sketched_terms(frame: DataFrame, numeric: Sequence[str], folds: Sequence[int], k: int) -> list[dict]:
+    """Counts, sums and approximate medians per (training set, term).
+
+    Each fold is reduced in one pass to counts, sums and a KLL sketch of every
+    term; a training set adds up and merges those of its folds.
+    """
+    terms = [*numeric, LABEL]
+    per_fold = frame.groupBy(FOLD).agg(*[
+        F.struct(F.count(t).alias("n_present"), F.count_if(F.col(t).isNull()).alias("n_missing"),
+                 F.sum(t).alias("sum_x"), F.kll_sketch_agg_double(F.col(t), k).alias("sketch")).alias(f"t{i}")
+        for i, t in enumerate(terms)])
+    long = (per_fold.withColumn("set", F.explode(training_sets_of(folds)))
+            .select("set", F.posexplode(F.array(*[F.col(f"t{i}") for i in range(len(terms))])).alias("idx", "s")))
+    merged = long.groupBy("set", "idx").agg(
+        F.sum("s.n_present").alias("n_present"), F.sum("s.n_missing").alias("n_missing"), F.sum("s.sum_x").alias("sum_x"),
+        F.kll_merge_agg_double(F.when(F.col("s.n_present") > 0, F.col("s.sketch")), k).alias("sketch"))
+    median = F.when(F.col("n_present") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
+    return [r.asDict() for r in merged.select("set", "idx", "n_present", "n_missing", "sum_x", median.alias("median")).collect()]

@@ -14,11 +14,12 @@ literals, so predicting needs no shuffle and no Python worker.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions import sqltext as Q
@@ -247,3 +248,47 @@ def predict_by_fold_sql(fits: dict[int, Fit], folds: Sequence[int], fold_pos: st
         parts.append(f"element_at(element_at(array({', '.join(tables)}), {fold_pos}), "
                      f"{level_pos[c]} + 1)")
     return " + ".join(parts)
+
+
+# Singular values below this share of the largest count as zero in a rank.
+SINGULAR_TOL = 1e-9
+# Triangular factors that one task merges into one.
+FACTORS_PER_TASK = 64
+
+
+def triangular_factor(design: DataFrame, shift: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The triangular factor R of a tall table of arrays, centred and scaled.
+
+    Each task factorises its own rows, and factors are stacked and factorised
+    again, in as many levels as their number needs. R has the singular values of
+    the whole design to full precision, where those of the matrix of products
+    are lost below about 1e-8.
+    """
+
+    def factorise(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        own = None
+        for block in blocks:
+            own = np.linalg.qr(block if own is None else np.vstack([own, block]), mode="r")
+        if own is not None:
+            yield pa.record_batch([pa.array([own.tobytes()], pa.binary())], names=["factor"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return factorise((b.column(0).flatten().to_numpy().reshape(b.num_rows, -1) - shift) / scale
+                         for b in batches if b.num_rows)
+
+    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return factorise(np.frombuffer(x.as_buffer()).reshape(-1, len(shift)) for b in batches for x in b.column(0))
+
+    tasks = design.rdd.getNumPartitions()
+    found = design.mapInArrow(rows, "factor binary")
+    while tasks > FACTORS_PER_TASK:
+        tasks = -(-tasks // FACTORS_PER_TASK)
+        found = found.repartition(tasks).mapInArrow(factors, "factor binary")
+    stacked = [np.frombuffer(r.factor).reshape(-1, len(shift)) for r in found.collect()]
+    return np.linalg.qr(np.vstack(stacked), mode="r") if stacked else np.zeros((0, len(shift)))
+
+
+def design_rank(factor: np.ndarray) -> int:
+    """The numerical rank of a design from its triangular factor."""
+    values = np.linalg.svd(factor, compute_uv=False) if factor.size else np.zeros(0)
+    return int((values > SINGULAR_TOL * values.max()).sum()) if len(values) and values.max() > 0 else 0

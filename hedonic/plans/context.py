@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators import crossval, design, guard, records
@@ -74,11 +74,12 @@ class SalesData:
     def labelled(self) -> DataFrame:
         return self.tables.house_sales.where(F.col(S.LABEL).isNotNull())
 
-    def plan(self, folds: str = "plan") -> DataFrame:
+    def plan(self, folds: str = "plan") -> DataFrame | Column:
+        """The supplied folds as a table, or hash folds as a column of the sale."""
         if folds == "plan":
             return self.tables.fold_plan
         if folds == "hash":
-            return records.hash_folds(self.tables.house_sales, S.KEY, HASH_FOLDS, HASH_SEED)
+            return records.fold_of(F.col(S.KEY), HASH_FOLDS, HASH_SEED)
         raise ValueError(f"unknown fold source {folds!r}")
 
     def frame(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
@@ -88,7 +89,7 @@ class SalesData:
 
     def _frame(self, specs, folds, keep, carry):
         specs = self.main if specs is None else specs
-        plan = self.plan(folds) if folds else None
+        plan = folds if isinstance(folds, Column) else self.plan(folds) if folds else None
         sales = self.tables.house_sales
         f = design.model_frame(sales, specs, S.KEY, S.LABEL, S.MODEL_NUMERICS, plan, carry=carry)
         if not keep:
@@ -101,7 +102,7 @@ class SalesData:
         numeric, categorical, _ = union_terms(specs)
         return f, design.frame_profile(f, numeric, categorical)
 
-    def fits(self, specs: list[ModelSpec] | None = None, folds: str | None = "plan",
+    def fits(self, specs: list[ModelSpec] | None = None, folds: str | Column | None = "plan",
              approx: bool = False, carry: tuple[str, ...] = (),
              all_medians: bool = False, design_only: bool = False) -> crossval.LadderFits:
         """Fit ``specs`` on every training set (cross-validation folds and full data).

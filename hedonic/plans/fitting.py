@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hedonic.model import model_folder, save_model
 from hedonic.operators import scoring
 from hedonic.operators.design import FULL, LABEL
-from hedonic.operators.ols import INTERCEPT, RANK_TOL, Fit
+from hedonic.operators.ols import INTERCEPT, Fit, design_rank, triangular_factor
 from hedonic.plans import sales as S
 from hedonic.plans.context import SalesData
 from hedonic.plans.features import design_array
@@ -151,7 +151,8 @@ def marginal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design rank of each spec and pairs of identical or collinear design columns.
 
-    Ranks and correlations come from the full-data moments. Constant numeric
+    Ranks come from orthogonal factors of the centred and scaled rows, and
+    correlations from the full-data moments. Constant numeric
     columns are found from their filled extremes, and candidate pairs are
     confirmed identical (or not) with one exact comparison over the rows.
     """
@@ -178,14 +179,15 @@ def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
         sd = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
         nonconst = [i for i, n in enumerate(names)
                     if not (i < len(fit.numeric) and n in constant) and sd[i] > 0]
-        sub = sxx[np.ix_(nonconst, nonconst)] / np.outer(sd[nonconst], sd[nonconst])
-        w = np.linalg.eigvalsh((sub + sub.T) / 2) if nonconst else np.zeros(0)
-        rank = int((w > RANK_TOL * w.max()).sum()) if len(w) and w.max() > 0 else 0
+        cols = _design_columns(fit)
+        varied = frame.select(F.array(*[cols[i].cast("double") for i in nonconst]).alias("x"))
+        means = [F.avg(F.col("x")[k]).alias(f"m{k}") for k in range(len(nonconst))]
+        rank = design_rank(triangular_factor(varied, np.array(varied.agg(*means).first(), float),
+                                             sd[nonconst] / np.sqrt(fit.n_rows))) if nonconst else 0
         out.append((s.name, "rank", None, None, rank))
         for i, n in enumerate(names):
             if i not in nonconst:
                 out.append((s.name, "constant", n, None, None))
-        cols = _design_columns(fit)
         for a_pos, a in enumerate(nonconst):
             for b in nonconst[a_pos + 1:]:
                 r = sxx[a, b] / (sd[a] * sd[b])

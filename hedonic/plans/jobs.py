@@ -137,7 +137,8 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Stops before writing a selection when a main-ladder spec fails the
     leakage guard. Returns the model comparison rows. The profile, the
-    framing and the model branch are independent and run concurrently.
+    framing and the model branch run in this order, so nothing is selected when
+    an earlier stage fails; only the reports on the selected model run together.
     """
     folder = output_dir or run_folder(spark, "full_analysis_run")
     data = SalesData(spark, data_dir)
@@ -180,5 +181,6 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str | None
                                            model_dir=f"{folder}/model")])
         return comparison
 
-    _, _, comparison = concurrently([profile, framing, model])
-    return comparison
+    profile()
+    framing()
+    return model()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hedonic.operators import crossval, selection
 from hedonic.plans import sales as S
 from hedonic.plans.context import SalesData
-from hedonic.plans.features import spec_overview
 from hedonic.session import run_folder
 
 FOLD_METRIC_COLUMNS = ["spec_name", "position", "fold", "n_train", "n_valid", "p",
@@ -129,8 +128,11 @@ def parsimony_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsimony_select_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1% rule with simplicity measured by coefficient count."""
     data = SalesData(spark, data_dir)
-    sizes = spec_overview(spark, data_dir).select("spec_name", F.col("n_coefficients"))
-    return selection.parsimony_by_size(_leaderboard(data), sizes, data.benchmark.position)
+    lf = data.fits()
+    sizes = spark.createDataFrame([(s.name, lf.full_fit(s.name).p) for s in data.main],
+                                  "spec_name string, n_coefficients int")
+    lb = crossval.leaderboard(crossval.fold_metrics(lf)).select(*LEADERBOARD_COLUMNS)
+    return selection.parsimony_by_size(lb, sizes, data.benchmark.position)
 
 
 COMPARE_COLUMNS = ["position", "spec_name", "cv_mae", "cv_rmse", "cv_adj_r2",

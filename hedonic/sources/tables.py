@@ -12,6 +12,7 @@ HOUSE_SALES = "house_sales"
 FOLD_PLAN = "fold_plan"
 SALE_FEED_LINES = "sale_feed_lines"
 SCORING_REQUESTS = "scoring_requests"
+REQUEST_OUTCOMES = "request_outcomes"
 MODEL_SPECS = "model_specs"
 LEVEL_CODES = "level_codes"
 
@@ -53,6 +54,10 @@ class Tables:
     def scoring_requests(self) -> DataFrame:
         return self.read(SCORING_REQUESTS)
 
+    @property
+    def request_outcomes(self) -> DataFrame:
+        return self.read(REQUEST_OUTCOMES)
+
     @property
     def model_specs(self) -> DataFrame:
         return self.read(MODEL_SPECS)
