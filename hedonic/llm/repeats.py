@@ -35,6 +35,8 @@ MOST_VARIANTS = 20_000
 SLACK = 4
 # Texts are transformed in blocks of about this size, each of whole anchors.
 TRANSFORM_BYTES = 1 << 20
+# What one task transforms in all is about this much at most; it takes a minute.
+TASK_BYTES = 32 << 20
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -232,7 +234,9 @@ def compare_variants(runs: DataFrame, length: int) -> DataFrame:
         if held:
             yield compared(pa.Table.from_batches(held).combine_chunks())
 
-    return (runs.repartition("part").sortWithinPartitions("part")
+    size = runs.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    tasks = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    return (runs.repartition(tasks, "part").sortWithinPartitions("part")
             .mapInArrow(run, "anchor long, variant long, first int, number int"))
 
 
