@@ -135,23 +135,26 @@ def _sum_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["fold", "gram"])
 
 
-# Partial sums the driver receives per fold at most; the second level of the
-# reduction has this many partitions.
+# Partial sums that one task, or the driver, adds up for each fold at most.
 REDUCE_WIDTH = 32
 
 
 def fold_moments(frame: DataFrame, layout: Layout) -> dict[int, np.ndarray]:
     """``WᵀW`` per fold (``UNPLANNED`` for rows without one), summed across tasks.
 
-    A two-level tree reduction: every task emits one packed triangle per fold,
-    a round-robin exchange spreads them over ``REDUCE_WIDTH`` partitions,
-    each partition adds its share, and the driver adds the few partial sums.
-    The exchange carries one row per (task, fold), not one per matrix entry.
+    A tree reduction: every task emits one packed triangle per fold, and
+    round-robin exchanges spread them over fewer and fewer tasks, which add up
+    their share, until the driver can add the rest. An exchange carries one row
+    per (task, fold), not one per matrix entry.
     """
     cols = [FOLD, LABEL, *layout.terms, *layout.categorical]
     schema = "fold int, gram binary"
     per_task = frame.select(*cols).mapInArrow(_gram_partition(layout), schema)
-    partial = per_task.repartition(REDUCE_WIDTH).mapInArrow(_sum_packed, schema).collect()
+    tasks = frame.rdd.getNumPartitions()
+    while tasks > REDUCE_WIDTH:
+        tasks = -(-tasks // REDUCE_WIDTH)
+        per_task = per_task.repartition(tasks).mapInArrow(_sum_packed, schema)
+    partial = per_task.collect()
     iu, ju = np.triu_indices(layout.width)
     out: dict[int, np.ndarray] = {}
     for r in partial:

@@ -1,8 +1,9 @@
 """Record hygiene: versions, repeated deliveries, codebook validation, upserts.
 
-All reductions by key use hash aggregates with map-side partial aggregation,
-so a key that holds a large share of the rows is reduced inside each task
-before the shuffle instead of landing whole in one task.
+All reductions by key aggregate partially on the map side, so a key that holds
+a large share of the rows is reduced inside each task before the shuffle instead
+of landing whole in one task. Keeping a whole row (``max_by`` over a struct)
+makes Spark aggregate sorted rows; the other reductions use hash tables.
 """
 
 from __future__ import annotations
