@@ -281,9 +281,9 @@ def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return documents.where(F.size(benchmark_leaks(documents, benchmark)) == 0)
 
 
-def leaked_documents(spark: SparkSession, data: str) -> DataFrame:
+def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share
     of its words."""
-    documents = spark.read.parquet(f"{data}/documents.parquet")
-    leaks = benchmark_leaks(documents, spark.read.parquet(f"{data}/benchmark.parquet"))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    leaks = benchmark_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return documents.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.item_id", "leak.share")

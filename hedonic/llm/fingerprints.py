@@ -197,6 +197,6 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     return with_next(documents).mapInArrow(run, schema)
 
 
-def document_fingerprints(spark: SparkSession, data: str) -> DataFrame:
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, each compared with an edited text."""
-    return compare_edited(spark.read.parquet(f"{data}/documents.parquet"))
+    return compare_edited(spark.read.parquet(f"{data_dir}/documents.parquet"))

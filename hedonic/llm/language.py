@@ -139,13 +139,13 @@ def language(text: Column, model: LanguageModel) -> Column:
     return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), predict(text)).otherwise(unknown)
 
 
-def document_languages(spark: SparkSession, data: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the ids.
 
     The third held out is told by a checksum of the id, and serves to measure
     accuracy on documents the model has not seen.
     """
-    documents = spark.read.parquet(f"{data}/documents.parquet")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     model = fit_languages(documents.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), language(F.col("text"), model).alias("found"))

@@ -205,7 +205,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
             .select("doc_id", "paragraph", "family", "probability", "similarity"))
 
 
-def document_licenses(spark: SparkSession, data: str) -> DataFrame:
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All licence notices in all documents."""
-    documents = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return find_licenses(documents, fit_licenses(documents))

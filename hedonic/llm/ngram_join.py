@@ -273,6 +273,6 @@ def drop_near_copies(documents: DataFrame, rule: Rule | None = None) -> DataFram
             .select(documents.columns).unionAll(wordless))
 
 
-def document_components(spark: SparkSession, data: str) -> DataFrame:
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of all documents linked at 85% of their four-word sequences."""
-    return similar_components(spark.read.parquet(f"{data}/documents.parquet"), Rule(4, 85))
+    return similar_components(spark.read.parquet(f"{data_dir}/documents.parquet"), Rule(4, 85))

@@ -180,6 +180,6 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens."""
-    return pack(spark.read.parquet(f"{data}/documents.parquet"), read_vocabulary())
+    return pack(spark.read.parquet(f"{data_dir}/documents.parquet"), read_vocabulary())

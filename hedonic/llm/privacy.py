@@ -201,11 +201,11 @@ def replace_private(documents: DataFrame, key: str, text: str = "text") -> DataF
     return documents.withColumn(text, with_surrogates(F.col(f"`{text}`"), key).getField("text"))
 
 
-def documents_without_private_data(spark: SparkSession, data: str, key: str = "corpus") -> DataFrame:
+def documents_without_private_data(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
     """All documents with surrogates for personal data, and how many each has.
 
     Pass a secret ``key`` where surrogates must not be traced back.
     """
-    documents = spark.read.parquet(f"{data}/documents.parquet")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return (documents.select("doc_id", with_surrogates(F.col("text"), key).alias("new"))
             .select("doc_id", "new.text", "new.replaced"))

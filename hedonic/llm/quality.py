@@ -139,6 +139,6 @@ def select_alike(documents: DataFrame, labels: DataFrame, share: float = SHARE,
     return scored.withColumn("selected", F.col("draw") >= limit)
 
 
-def selected_documents(spark: SparkSession, data: str) -> DataFrame:
+def selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half of all documents, drawn by likeness to those labelled as good."""
-    return select_alike(spark.read.parquet(f"{data}/documents.parquet"), spark.read.parquet(f"{data}/labels.parquet"))
+    return select_alike(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))

@@ -325,7 +325,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, most_variants: in
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
-def documents_without_repeats(spark: SparkSession, data: str) -> DataFrame:
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without repeated passages of 200 bytes."""
-    return remove_repeats(spark.read.parquet(f"{data}/documents.parquet")).select(
+    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

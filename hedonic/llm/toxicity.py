@@ -210,14 +210,14 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return score_toxicity(documents, model, name).where(F.col(name) < threshold).drop(name)
 
 
-def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ids.
 
     The fifth held out is told by a checksum of the id, and serves to measure
     accuracy on documents the model has not seen.
     """
-    documents = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "toxic")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     model = fit_toxicity(documents, labels.where(~held_out))
     return score_toxicity(documents, model).select(
