@@ -66,15 +66,18 @@ def fit_languages(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUA
                   landmarks: int = LANDMARKS) -> LanguageModel:
     """Learn from ``documents`` (text, lang); rows without either are left out.
 
-    Of each language, at most ``rows_per_language`` rows enter, chosen by a hash
-    of the text, and the first of these are its landmarks. The tasks send sums
-    of the size of the landmark matrix to the driver, never rows.
+    Of each language, at most ``rows_per_language`` different texts enter, those
+    with the smallest hashes, and the first of these are its landmarks. Only
+    hashes are ranked; texts are picked where they are read. The tasks send sums of
+    the size of the landmark matrix to the driver, never rows.
     """
     spark = documents.sparkSession
-    place = Window.partitionBy("lang").orderBy("at", "text")
-    chosen = (documents.where("lang IS NOT NULL AND length(text) > 0").select("text", "lang")
-              .withColumn("at", F.xxhash64("text"))
-              .withColumn("n", F.row_number().over(place)).where(F.col("n") <= rows_per_language).persist())
+    hashed = (documents.where("lang IS NOT NULL AND length(text) > 0").select("text", "lang")
+              .withColumn("at", F.xxhash64("text")))
+    first = (hashed.select("lang", "at").distinct()
+             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at")))
+             .where(F.col("n") <= rows_per_language))
+    chosen = hashed.join(F.broadcast(first), ["lang", "at"]).dropDuplicates(["lang", "at"]).persist()
     try:
         languages = [r.lang for r in chosen.select("lang").distinct().orderBy("lang").collect()]
         if not languages:
