@@ -44,7 +44,8 @@ NOTICES = {
         "Licensed under the GPL version 2.",
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "SPDX-License-Identifier: GPL-3.0-or-later",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either"
+        " version 3 of the License",
     ],
     "lgpl": [
         "Licensed under the GNU Lesser General Public License, version 3.",
@@ -63,7 +64,8 @@ NOTICES = {
         "Licensed under the 3-Clause BSD License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met:",
     ],
     "mozilla": [
         "Licensed under the Mozilla Public License, version 2.0.",
@@ -91,7 +93,8 @@ NOTICES = {
     "reserved": [
         "All rights reserved.",
         "Copyright 2020. All rights reserved.",
-        "No part of this publication may be reproduced, distributed, or transmitted in any form without prior written permission of the publisher.",
+        "No part of this publication may be reproduced, distributed, or transmitted in any form without prior written"
+        " permission of the publisher.",
     ],
 }
 UNKNOWN = "unknown"

@@ -55,7 +55,7 @@ class Rule:
         return n - -(-self.percent * n // 100) + 1
 
     def overlap(self, n: Column, m: Column) -> Column:
-        """Whether ``common`` members can link sets of ``n`` and ``m``."""
+        """How many members linked sets of ``n`` and ``m`` share at least."""
         return F.ceil(self.percent * (n + m) / F.lit(100.0 + self.percent) - 1e-9)
 
 

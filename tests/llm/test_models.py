@@ -79,7 +79,8 @@ def test_license_notices(spark, documents):
     draw = random.Random(5)
     words = "a small house with two rooms stands near the old river and its garden".split()
     rows = [(i, "\n".join(" ".join(draw.choice(words) for _ in range(12)) for _ in range(4))) for i in range(200)]
-    notices = {300: ("Released under the MIT License.", "mit"), 301: ("LICENSED!! UNDER!! CC!! BY-NC!! 4.0!!", "creative-commons-restricted"),
+    notices = {300: ("Released under the MIT License.", "mit"),
+               301: ("LICENSED!! UNDER!! CC!! BY-NC!! 4.0!!", "creative-commons-restricted"),
                302: ("The code is licensed under the Apache License, Version 2.0, as told above.", "apache")}
     rows += [(i, f"a house\n{text}\nnear the river") for i, (text, _) in notices.items()]
     rows += [(400, None), (401, ""), (402, "He renewed his driving license at the office.\nThe table was reserved.")]
