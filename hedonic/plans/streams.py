@@ -128,10 +128,6 @@ def sales_table(spark: SparkSession, folder: str) -> DataFrame:
     return bucketed_sales(spark, folder).read()
 
 
-SUMMARY_SCHEMA = "position int, variable string, n bigint, mean double, std double, " \
-                 "min double, max double"
-
-
 def stream_sales_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Keep the key-variable summary current while sale records arrive."""
