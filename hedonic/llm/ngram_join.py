@@ -237,9 +237,11 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
                                                    F.greatest("node", "other.node").alias("b")).distinct(), f"met-{level}")
         new = stored(linked_pairs(documents, candidates, first, rule), f"links-{level}")
         links = new if links is None else links.unionAll(new)
-        # Nodes that share a smallest neighbour are connected; the rest can wait.
-        groups = (links.unionAll(links.select("b", "a")).groupBy(F.col("a").alias("node"))
-                  .agg(F.least("a", F.min("b")).alias("component")))
+        # Nodes with the same smallest node within two links are connected, which
+        # holds for all that met one leader. Longer chains can wait.
+        both = links.unionAll(links.select("b", "a"))
+        near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).withColumnRenamed("a", "b")
+        groups = both.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("component"))
         level += 1
     labels = described.select("doc_id", "n_shingles", "node")
     if links is not None:
