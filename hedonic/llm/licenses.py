@@ -3,12 +3,16 @@
 A sparse logistic regression over word pairs and triples tells licence families
 from each other and from other text. How far its probability can be trusted is
 learned on paragraphs held out from training, and a paragraph that stays below
-even odds is unknown. What passes is compared with the family's own notices. All
-work on documents is done by DataFrame functions.
+even odds is unknown. What passes must also hold most of one of the family's own
+notices. A paragraph is a line, or a line joined with those after it, so notices
+that are wrapped over lines are found too. All work on documents is done by
+DataFrame functions.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -113,6 +117,15 @@ MAX_OTHER_PARAGRAPHS = 4_000
 AMID = 12
 # Share of a notice's word pairs that a paragraph must hold.
 CONFIRMED = 0.6
+# The word pairs of all notices, notice by notice.
+NOTICE_PAIRS = [list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+                for group in NOTICES.values() for n in group for words in [re.findall(r"[^\W_]+", n.lower())]]
+# Words that any text is full of. Pairs of them alone never make up CONFIRMED of a notice.
+COMMON = set("a all and any are be by for in is it may no of or that the this to under use with you".split())
+TELLING_PAIRS = sorted({p for pairs in NOTICE_PAIRS for p in pairs if not COMMON.issuperset(p.split())})
+# Words around a line break in which a wrapped notice is looked for: half as many
+# again as the longest notice has, as its wording may differ.
+REACH = max(map(len, NOTICE_PAIRS)) * 3 // 2
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
@@ -183,29 +196,102 @@ def known() -> Column:
     return 1 - vector_to_array("probability")[0]
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def word_pairs(words: Column) -> Column:
+    """Each word with the one after it."""
+    def of(words: Column) -> Column:
+        count = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
+
+    return let(words, of)
+
+
+def tells(words: Column) -> Column:
+    """Whether the words hold a pair that points to a notice."""
+    return F.exists(word_pairs(words), lambda p: p.isin(TELLING_PAIRS))
+
+
+def passages(text: Column) -> Column:
+    """Each line of a text that holds words, alone and joined with the lines after
+    it: an array of first and last (numbers of lines, from 0) and words.
+
+    Lines are joined as far as a notice that begins in the first one can reach, and
+    of joined lines only the words that it can reach are kept.
+    """
+
+    def from_line(line: Column, after: Column) -> Column:
+        number, words = line["number"], line["words"]
+        end = F.slice(words, F.greatest(F.size(words) - REACH + 1, F.lit(1)), REACH)
+        alone = F.struct(number.alias("first"), number.alias("last"), words.alias("words"))
+        return F.concat(F.array(alone), F.transform(F.array_distinct(after["number"]), lambda last: F.struct(
+            number.alias("first"), last.alias("last"),
+            F.concat(end, F.filter(after, lambda w: w["number"] <= last)["word"]).alias("words"))))
+
+    def from_all(lines: Column) -> Column:
+        def begin(line: Column) -> Column:
+            return F.transform(F.slice(line["words"], 1, REACH),
+                               lambda w: F.struct(line["number"].alias("number"), w.alias("word")))
+
+        return F.flatten(F.transform(lines, lambda line, k: let(
+            F.slice(F.flatten(F.transform(F.slice(lines, k + 2, REACH), begin)), 1, REACH),
+            lambda after: from_line(line, after))))
+
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("number"), tokens(line).alias("words")))
+    return let(F.filter(lines, lambda line: F.size(line["words"]) > 0), from_all)
+
+
+def likely_passages(documents: DataFrame) -> DataFrame:
+    """The passages of ``documents`` (doc_id, text) that hold enough of any notice:
+    document (a number for each row), doc_id, first, last and words."""
+    notices = F.array(*(F.array(*map(F.lit, pairs)) for pairs in NOTICE_PAIRS))
+    return (documents.where(tells(tokens(F.col("text"))))
+            .select(F.monotonically_increasing_id().alias("document"), "doc_id", "text")
+            .select("document", "doc_id", F.explode(passages(F.col("text"))).alias("passage"))
+            .select("document", "doc_id", "passage.*").where(tells(F.col("words")))
+            .where(let(word_pairs(F.col("words")), lambda pairs: F.exists(
+                notices, lambda n: F.size(F.array_intersect(n, pairs)) >= CONFIRMED * F.size(n)))))
+
+
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """One row for each notice of each document. Of passages that share a line, one
+    that is a single line stays, else the most similar, else the shortest."""
+    by_rank = F.struct((F.col("last") > F.col("first")).alias("joined"), (-F.col("similarity")).alias("unlike"),
+                       (F.col("last") - F.col("first")).alias("more"), "first", "last", "family", "probability", "similarity")
+
+    def add(kept: Column, new: Column) -> Column:
+        shared = F.exists(kept, lambda k: (k["first"] <= new["last"]) & (new["first"] <= k["last"]))
+        return F.when(new["joined"] & shared, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return (found.groupBy("document").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(by_rank)).alias("all"))
+            .select("doc_id", F.explode(F.aggregate("all", F.slice("all", 1, 0), add)).alias("notice"))
+            .select("doc_id", F.col("notice.first").alias("paragraph"), "notice.family", "notice.probability", "notice.similarity"))
+
+
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """The paragraphs of ``documents`` (doc_id, text) that are licence notices.
 
-    Returns doc_id, paragraph (the number of the line, from 0), family,
-    probability and similarity, the share of the nearest notice's word pairs that
-    the paragraph holds. Null and empty texts have no paragraphs. A row that is
+    Returns doc_id, paragraph (the number of the line where it begins, from 0),
+    family, probability and similarity, the share of the nearest notice's word pairs
+    that the paragraph holds. Null and empty texts have no paragraphs. A row that is
     repeated has its notices repeated.
     """
     spark = documents.sparkSession
-    scored = model.classifier.transform(model.features.transform(paragraphs(documents)).select(
-        "doc_id", "paragraph", "pairs", "features"))
+    place = ["document", "doc_id", "first", "last"]
+    scored = model.classifier.transform(model.features.transform(likely_passages(documents)).select(*place, "pairs", "features"))
     family = F.array(*map(F.lit, model.families))[F.col("prediction").cast("int")]
-    likely = (scored.select("doc_id", "paragraph", "pairs", family.alias("family"), known().alias("known"))
+    likely = (scored.select(*place, "pairs", family.alias("family"), known().alias("known"))
               .where((F.col("family") != UNKNOWN) & (F.col("known") > 0.5)))
     trusted = model.trust.transform(likely).where("probability >= 0.5")
-    pairs = F.expr("transform(sequence(1, size(words) - 1), i -> concat(words[i - 1], ' ', words[i]))")
     own = (spark.createDataFrame([(f, n) for f, group in NOTICES.items() for n in group], "family string, notice string")
-           .select("family", tokens(F.col("notice")).alias("words")).select("family", pairs.alias("pairs"))
+           .select("family", word_pairs(tokens(F.col("notice"))).alias("pairs"))
            .groupBy("family").agg(F.collect_list("pairs").alias("notices")))
     nearest = F.expr("array_max(transform(notices, n -> size(array_intersect(n, pairs)) / size(array_distinct(n))))")
-    return (trusted.join(F.broadcast(own), "family").withColumn("similarity", nearest)
-            .where(F.col("similarity") >= CONFIRMED)
-            .select("doc_id", "paragraph", "family", "probability", "similarity"))
+    return without_overlaps(trusted.join(F.broadcast(own), "family").withColumn("similarity", nearest)
+                            .where(F.col("similarity") >= CONFIRMED))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

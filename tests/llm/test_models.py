@@ -87,3 +87,33 @@ def test_license_notices(spark, documents):
     table = documents(rows)
     got = licenses.find_licenses(table, licenses.fit_licenses(table)).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(i, 1, family) for i, (_, family) in notices.items()}
+
+
+def test_license_notices_wrapped_over_lines(spark, documents):
+    draw = random.Random(6)
+    words = "a small house with two rooms stands near the old river and its garden".split()
+    rows = [(i, "\n".join(" ".join(draw.choice(words) for _ in range(12)) for _ in range(4))) for i in range(200)]
+    bsd = """Copyright (c) 2020, The Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+    lgpl = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""
+    narrow = "a house\n" + "\n".join("Redistribution and use in source and binary forms, with or without modification, are permitted"
+                                     " provided that the following conditions are met:".split()) + "\nnear the river"
+    two = "Released under the MIT License.\nThis work is licensed under the GNU\nGeneral Public License, version 3."
+    rows += [(300, bsd), (301, lgpl), (302, narrow), (303, two), (304, bsd), (304, bsd)]
+    table = documents(rows)
+    got = licenses.find_licenses(table, licenses.fit_licenses(table)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [
+        (300, 2, "bsd"), (301, 1, "lgpl"), (302, 1, "bsd"), (303, 0, "mit"), (303, 1, "gpl"), (304, 2, "bsd"), (304, 2, "bsd")]
+
+
+def test_common_words_alone_make_no_notice():
+    for pairs in licenses.NOTICE_PAIRS:
+        assert sum(p not in licenses.TELLING_PAIRS for p in pairs) < licenses.CONFIRMED * len(pairs)
