@@ -38,13 +38,18 @@ TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Seño
 CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][^\W\d_A-ZÀ-ÖØ-ÞА-ЯΑ-Ω]+"
 NAME = re.compile(rf"\b(?:{TITLES}[ ]{CAPITALISED}|(?:{'|'.join(WOMEN + MEN)})(?=[ ]{CAPITALISED}))(?:[ -]{CAPITALISED})?")
 SECRET = re.compile(r"""(?i)(?:token|secret|passwor[dt]|passwd|pwd|api[ _-]?key|access[ _-]?key)["']?\s*[:=]\s*["']?([^\s"',;]{6,})""")
-NUMBERED = re.compile(r"""
+ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
+# Of the ways to read a phone number with a country code, the first two leave alone
+# an address that follows it and don't end inside a dotted number.
+NUMBERED = re.compile(rf"""
     (?P<email>[\w.%+-]*[\w%+-]@[\w-]+(?:\.[\w-]+)+)
-  | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
-  | (?P<phone>(?<![\w])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)
-      | (?<![\w])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d))
-  | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<card>(?<!\w)\d(?:[ -]?\d){12,18}(?!\w))
+  | (?P<ip>(?<![\w.]){ADDRESS})
+  | (?P<phone>(?<![\w])\+(?:1[ .-]?\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\d|[.-]\d)
+          | \d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:(?:\.?|[ -](?!{ADDRESS}))\d{{2,4}}){{2,4}}(?!\d|\.\d)
+          | \d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,4}}(?!\d))
+      | (?<![\w])\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\d))
+  | (?P<social>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
+  | (?P<card>(?<!\w)\d(?:[ -]?\d){{12,18}}(?!\w))
 """, re.VERBOSE)
 
 

@@ -107,6 +107,15 @@ def test_surrogates_are_distinct_and_consistent():
     assert own.replace(plain) == (plain, 0)
 
 
+@pytest.mark.parametrize("phone, after", [
+    ("+1 (826) 555-4081", "190.137.223.204"), ("+1 826 555 4081", "10.0.0.1"), ("+1 826 555 4081", "12.50"),
+    ("+49 30 1234 5678", "190.137.223.204"), ("+493012345678", "10.0.0.1"), ("+49 30 12 34 56 78", "12.50")])
+def test_phone_number_before_a_dotted_number(phone, after):
+    # The numbers and addresses are made up for the test.
+    own = privacy.Surrogates("k")
+    assert own.replace(f"{phone} {after}")[0] == f"{own.replace(phone)[0]} {own.replace(after)[0]}"
+
+
 def test_other_columns_stay(documents):
     table = documents([(1, None), (2, ""), (3, "at 10.20.30.40 now"), (3, "plain")])
     got = privacy.replace_private(table, "k")
