@@ -23,8 +23,6 @@ from hedonic.session import run_folder
 PLACES = 1 << 14
 # Share of the documents that is selected.
 SHARE = 0.5
-# Target documents that the target model is made from, at most.
-MAX_TARGET_ROWS = 20_000
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +101,7 @@ def threshold(values: DataFrame, name: str, count: int) -> float:
     return low
 
 
-def select_alike(documents: DataFrame, labels: DataFrame, share: float = SHARE, seed: int = 1,
-                 max_target_rows: int = MAX_TARGET_ROWS) -> DataFrame:
+def select_alike(documents: DataFrame, labels: DataFrame, share: float = SHARE, seed: int = 1) -> DataFrame:
     """Weigh ``documents`` (doc_id, text) by likeness to those that ``labels``
     (doc_id, quality) marks with 1, and select a ``share`` of them.
 
@@ -113,13 +110,13 @@ def select_alike(documents: DataFrame, labels: DataFrame, share: float = SHARE,
     do ties at the limit. Without target rows all weights are 0 and the
     selection is a uniform draw. The log weight is that of a whole text, divided
     by the square root of its length: otherwise length alone would decide between
-    long documents. The model of all texts counts every document; that of the
-    target counts at most ``max_target_rows``, chosen by a hash of their id.
+    long documents. The model of all texts counts every document, that of the
+    target every document marked with 1.
     """
     spark = documents.sparkSession
     good = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_rows).withColumn("target", F.lit(True)))
-    marked = documents.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left").withColumn(
+            .withColumn("target", F.lit(True)))
+    marked = documents.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").withColumn(
         "target", F.coalesce("target", F.lit(False)))
     raw, target = gram_counts(marked)
     ratios = np.zeros(PLACES)

@@ -132,3 +132,16 @@ def test_selection_prefers_the_target(spark, documents):
     chosen = [r.doc_id for r in got if r.selected and r.doc_id < 200]
     assert sum(i % 2 for i in chosen) > 0.9 * len(chosen)
     assert quality.select_alike(documents([]), labels).count() == 0
+
+
+def test_every_target_document_counts(spark, monkeypatch):
+    counted, count = [], quality.gram_counts
+
+    def counts(marked):
+        counted.append(marked.where("target").count())
+        return count(marked)
+
+    monkeypatch.setattr(quality, "gram_counts", counts)
+    table = spark.range(30_000).selectExpr("id AS doc_id", "'a house' AS text")
+    quality.select_alike(table, table.selectExpr("doc_id", "1 AS quality"))
+    assert counted == [30_000]
