@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 # Texts are handled in slices of about this many bytes, so that working arrays
 # stay small whatever the batch that Spark hands over.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def utf8(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:

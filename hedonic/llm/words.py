@@ -11,6 +11,8 @@ from hedonic.llm.arrow import mix
 # Bytes that end a word: space, tab, line feed, vertical tab, form feed, return.
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BASE = 0x9E3779B97F4A7C15
+# Bytes hashed at once, however long a text is.
+PIECE = 1 << 16
 
 
 @lru_cache(maxsize=1)
@@ -49,12 +51,22 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     begins[edges] = inside[edges]
     edges = offsets[1:][offsets[1:] > 0] - 1
     ends[edges] = inside[edges]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    room = 1 << max(16, (n - 1).bit_length())
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(byte_values()[data] * powers(room, BASE)[:n], out=total[1:])
-    found = (total[last + 1] - total[first]) * powers(room, pow(BASE, -1, 1 << 64))[first]
-    return mix(found), first, last + 1, np.searchsorted(first, offsets)
+    first, after = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    found = np.zeros(len(first), np.uint64)
+    total = np.zeros(PIECE + 1, np.uint64)
+    for at in range(0, n, PIECE):
+        piece = data[at:at + PIECE]
+        np.cumsum(byte_values()[piece] * powers(PIECE, BASE)[:len(piece)], out=total[1:len(piece) + 1])
+        a, b = np.searchsorted(after, at, side="right"), np.searchsorted(first, at + len(piece))
+        if a == b:
+            continue
+        begin = np.maximum(first[a:b] - at, 0)
+        part = (total[np.minimum(after[a:b] - at, len(piece))] - total[begin]) * powers(PIECE, pow(BASE, -1, 1 << 64))[begin]
+        if first[a] < at:
+            # A word that began in an earlier piece goes on.
+            part[:1] *= np.uint64(pow(BASE, at - int(first[a]), 1 << 64))
+        found[a:b] += part
+    return mix(found), first, after, np.searchsorted(first, offsets)
 
 
 def hashed_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
