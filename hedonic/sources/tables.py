@@ -13,6 +13,7 @@ FOLD_PLAN = "fold_plan"
 SALE_FEED_LINES = "sale_feed_lines"
 SCORING_REQUESTS = "scoring_requests"
 REQUEST_OUTCOMES = "request_outcomes"
+SALE_LOCATIONS = "sale_locations"
 MODEL_SPECS = "model_specs"
 LEVEL_CODES = "level_codes"
 
@@ -58,6 +59,10 @@ class Tables:
     def request_outcomes(self) -> DataFrame:
         return self.read(REQUEST_OUTCOMES)
 
+    @property
+    def sale_locations(self) -> DataFrame:
+        return self.read(SALE_LOCATIONS)
+
     @property
     def model_specs(self) -> DataFrame:
         return self.read(MODEL_SPECS)

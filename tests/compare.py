@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["house_sales", "fold_plan", "sale_feed_lines", "scoring_requests",
-          "model_specs", "level_codes"]
+          "sale_locations", "model_specs", "level_codes"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
