@@ -15,7 +15,7 @@ the driver. Fold membership comes from a supplied plan or a seeded hash.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ class LadderFits:
     frame: DataFrame
     key: str
     moments: dict = None
+    growing: bool = False
 
     @property
     def folds(self) -> list[int]:
@@ -66,12 +67,13 @@ def _layout_of(terms, categorical, levels, means) -> Layout:
 def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
                approx: bool = False, with_folds: bool = True,
                profile: FrameProfile | None = None, all_medians: bool = True,
-               design_only: bool = False) -> LadderFits:
+               design_only: bool = False, growing: bool = False) -> LadderFits:
     """Learn statistics and moments once, then fit every spec on every training set.
 
     With a ``profile`` of the frame (fold sizes, means, level sets) the
     moments pass does not wait for the statistics pass: both run at once.
     ``design_only`` learns fills and levels but no coefficients (no moments).
+    With ``growing`` each fold's fit learns from the folds before it.
     """
     specs = list(specs)
     needs_moments = any(not s.is_constant for s in specs) and not design_only
@@ -81,7 +83,7 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
         return design_stats(frame, specs, approx=approx,
                             fold_sizes=profile.fold_sizes if profile else None,
                             planned_missing=profile.planned_missing if profile else None,
-                            all_medians=all_medians)
+                            all_medians=all_medians, growing=growing)
 
     if profile is not None:
         layout = _layout_of(numeric, categorical, profile.levels, profile.means)
@@ -95,6 +97,17 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
         means = {t: ts.mean for t, ts in full.terms.items()} if full else {}
         layout = _layout_of(stats.terms, stats.categorical, stats.all_levels, means)
         moments = fold_moments(frame, layout) if needs_moments else {}
+    if growing:
+        frame = frame.where(F.col(FOLD).isin(stats.folds))
+    learned = LadderFits([], stats, layout, {}, frame, key, moments, growing)
+    return fit_specs(learned, specs, with_folds, design_only)
+
+
+def fit_specs(learned: LadderFits, specs: Sequence[ModelSpec], with_folds: bool = True,
+              design_only: bool = False) -> LadderFits:
+    """Fit ``specs`` on the statistics and moments already ``learned``, which must
+    cover their terms. Needs no scan."""
+    stats, moments = learned.stats, learned.moments
     fits: dict[str, dict[int, Fit]] = {}
     train_sets = ([*stats.folds] if with_folds else []) + [FULL]
     for s in specs:
@@ -109,12 +122,12 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
             elif design_only:
                 per[g] = design_only_fit(s, g, ts)
             else:
-                gram = training_moments(moments, g, stats.folds, FULL)
-                per[g] = fit_from_moments(s, g, gram, layout, ts)
+                gram = training_moments(moments, g, stats.folds, FULL, learned.growing)
+                per[g] = fit_from_moments(s, g, gram, learned.layout, ts)
             if g == FULL:
                 per[g].known_levels = {c: ts.level_list(c) for c in stats.categorical}
         fits[s.name] = per
-    return LadderFits(specs, stats, layout, fits, frame, key, moments)
+    return replace(learned, specs=list(specs), fits=fits)
 
 
 def _fold_pos_sql(folds: Sequence[int]) -> str:
@@ -167,7 +180,7 @@ def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
 
 
 def fold_metrics(lf: LadderFits) -> DataFrame:
-    """Per (spec, fold): sizes, MAE, RMSE, R², adjusted R² of held-out rows.
+    """Per (spec, fold): sizes, MAE, RMSE, R², adjusted R² and bias of held-out rows.
 
     One aggregate grouped by fold computes every spec's sums side by side;
     the result has at most specs × folds rows.
@@ -178,7 +191,8 @@ def fold_metrics(lf: LadderFits) -> DataFrame:
     for i, (s, p, q) in enumerate(names):
         aggs += [F.avg(F.abs(y - F.col(p))).alias(f"mae{i}"),
                  F.avg(F.pow(y - F.col(q), 2)).alias(f"mseq{i}"),
-                 F.avg(F.pow(y - F.col(p), 2)).alias(f"msep{i}")]
+                 F.avg(F.pow(y - F.col(p), 2)).alias(f"msep{i}"),
+                 F.avg(y - F.col(p)).alias(f"bias{i}")]
     per_fold = scored.groupBy(FOLD).agg(*aggs)
     rows = []
     for i, (s, p, q) in enumerate(names):
@@ -200,7 +214,8 @@ def fold_metrics(lf: LadderFits) -> DataFrame:
             F.col(FOLD).alias("fold"), n_train.cast("long").alias("n_train"),
             F.col("n_valid").cast("long").alias("n_valid"), p_col.cast("int").alias("p"),
             F.col(f"mae{i}").alias("mae"), F.sqrt(F.col(f"mseq{i}")).alias("rmse"),
-            r2.cast("double").alias("r2"), adj.cast("double").alias("adjusted_r2")))
+            r2.cast("double").alias("r2"), adj.cast("double").alias("adjusted_r2"),
+            F.col(f"bias{i}").alias("bias")))
     return per_fold.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 

@@ -176,7 +176,7 @@ def frame_profile(frame: DataFrame, terms: Sequence[str],
 def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = False,
                  sketch_k: int = 8192, fold_sizes: dict | None = None,
                  planned_missing: dict[str, int] | None = None,
-                 all_medians: bool = True) -> DesignStats:
+                 all_medians: bool = True, growing: bool = False) -> DesignStats:
     """Learn fills and levels for every training set in one small action.
 
     Rows are first counted per (fold, term, value). Each training set's
@@ -193,12 +193,17 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
     ``planned_missing`` given, per-fold medians of complete terms are left
     out (their fill is never applied) while full-data medians, which score
     new requests, are always computed.
+
+    With ``growing``, folds are in order and each learns from those before it;
+    the first only teaches.
     """
     numeric, categorical, derived = union_terms(list(specs))
     if fold_sizes is None:
         fold_sizes = {r[FOLD]: int(r["n"]) for r in
                       frame.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
     folds = sorted(int(f) for f in fold_sizes if f is not None)
+    if growing:
+        folds = folds[1:]
     valid_rows = {int(f): int(n) for f, n in fold_sizes.items() if f is not None}
     sets = [*folds, FULL]
 
@@ -214,7 +219,7 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
     aggs = []
     for t in sets:
         w = (F.col("cnt") if t == FULL else
-             F.when(F.col(FOLD).isNotNull() & (F.col(FOLD) != t), F.col("cnt")).otherwise(0))
+             F.when(F.col(FOLD) < t if growing else F.col(FOLD) != t, F.col("cnt")).otherwise(0))
         aggs += [F.sum(F.when(present, w).otherwise(0)).alias(f"p{t}"),
                  F.sum(F.when(~present, w).otherwise(0)).alias(f"m{t}"),
                  F.sum(F.when(present, F.col("x") * w)).alias(f"s{t}")]
@@ -257,7 +262,7 @@ def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = Fa
         col = categorical[int(r["idx"]) - base]
         level, cnt, f = r["level"], int(r["n_present"]), r["set"]
         all_levels[col].add(level)
-        members = [FULL] if f is None else [g for g in folds if g != f] + [FULL]
+        members = [FULL] if f is None else [g for g in folds if (f < g if growing else g != f)] + [FULL]
         for t in members:
             ts = train.setdefault(t, TrainingStats(0))
             ts.levels.setdefault(col, {})

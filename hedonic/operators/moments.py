@@ -167,9 +167,15 @@ def fold_moments(frame: DataFrame, layout: Layout) -> dict[int, np.ndarray]:
 
 
 def training_moments(moments: dict[int, np.ndarray], train: int, folds: Sequence[int],
-                     full: int) -> np.ndarray:
-    """Moments of a training set: all folds but ``train``, or everything for ``full``."""
-    keys = list(moments) if train == full else [f for f in folds if f != train and f in moments]
+                     full: int, growing: bool = False) -> np.ndarray:
+    """Moments of a training set: all folds but ``train`` (with ``growing`` those
+    before it), or everything for ``full``."""
+    if train == full:
+        keys = list(moments)
+    elif growing:
+        keys = sorted(f for f in moments if f != UNPLANNED and f < train)
+    else:
+        keys = [f for f in folds if f != train and f in moments]
     total = None
     for f in keys:
         total = moments[f].copy() if total is None else total + moments[f]

@@ -288,6 +288,37 @@ def triangular_factor(design: DataFrame, shift: np.ndarray, scale: np.ndarray) -
     return np.linalg.qr(np.vstack(stacked), mode="r") if stacked else np.zeros((0, len(shift)))
 
 
+def weighted_products(design: DataFrame, shift: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The sum over rows (x, weight) of weight times the products of all pairs of
+    columns of x, centred and scaled, after a column of ones.
+
+    Tasks sum their rows, and their sums are added in as many levels as needed.
+    """
+    width = len(shift) + 1
+
+    def total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        own = sum(parts, start=np.zeros((width, width)))
+        yield pa.record_batch([pa.array([own.tobytes()], pa.binary())], names=["products"])
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        x = (batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1) - shift) / scale
+        x = np.column_stack([np.ones(len(x)), x])
+        return x.T @ (x * batch.column(1).to_numpy()[:, None])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(products(b) for b in batches if b.num_rows)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return total(np.frombuffer(x.as_buffer()).reshape(width, width) for b in batches for x in b.column(0))
+
+    tasks = design.rdd.getNumPartitions()
+    found = design.select("x", "weight").mapInArrow(rows, "products binary")
+    while tasks > FACTORS_PER_TASK:
+        tasks = -(-tasks // FACTORS_PER_TASK)
+        found = found.repartition(tasks).mapInArrow(sums, "products binary")
+    return sum((np.frombuffer(r.products).reshape(width, width) for r in found.collect()), start=np.zeros((width, width)))
+
+
 def design_rank(factor: np.ndarray) -> int:
     """The numerical rank of a design from its triangular factor."""
     values = np.linalg.svd(factor, compute_uv=False) if factor.size else np.zeros(0)

@@ -87,10 +87,10 @@ class SalesData:
         """Model frame of ``specs`` (default: the main ladder), cached when ``keep``."""
         return self._frame(specs, folds, keep, carry)[0]
 
-    def _frame(self, specs, folds, keep, carry):
+    def _frame(self, specs, folds, keep, carry, sales=None):
         specs = self.main if specs is None else specs
         plan = folds if isinstance(folds, Column) else self.plan(folds) if folds else None
-        sales = self.tables.house_sales
+        sales = self.tables.house_sales if sales is None else sales
         f = design.model_frame(sales, specs, S.KEY, S.LABEL, S.MODEL_NUMERICS, plan, carry=carry)
         if not keep:
             return f, None
@@ -104,18 +104,21 @@ class SalesData:
 
     def fits(self, specs: list[ModelSpec] | None = None, folds: str | Column | None = "plan",
              approx: bool = False, carry: tuple[str, ...] = (),
-             all_medians: bool = False, design_only: bool = False) -> crossval.LadderFits:
+             all_medians: bool = False, design_only: bool = False, growing: bool = False,
+             sales: DataFrame | None = None) -> crossval.LadderFits:
         """Fit ``specs`` on every training set (cross-validation folds and full data).
 
         ``all_medians`` also computes per-fold fill medians of terms that have
         no missing value (they never change a prediction, only reports).
+        ``growing`` folds learn from those before them only. ``sales`` replaces the
+        table of sales.
         """
         self.check_main_specs()
         specs = self.main if specs is None else specs
-        frame, profile = self._frame(specs, folds, True, carry)
+        frame, profile = self._frame(specs, folds, True, carry, sales)
         return crossval.fit_ladder(frame, specs, S.KEY, approx=approx,
                                    with_folds=folds is not None, profile=profile,
-                                   all_medians=all_medians, design_only=design_only)
+                                   all_medians=all_medians, design_only=design_only, growing=growing)
 
     def selection(self, carry: tuple[str, ...] = ()) -> "Selection":
         """Cross-validate the ladder, apply the 1% rule, keep the full-data fits."""

@@ -37,7 +37,9 @@ def range_coverage(spark: SparkSession, data_dir: str, output_dir: str | None =
     measures = [F.count("realised").alias("n"), F.avg(held).alias("coverage"), F.avg(F.abs(miss)).alias("mae"),
                 F.avg(miss).alias("bias")]
     rows = spark.read.parquet(f"{folder}/realised")
-    years = rows.groupBy(F.date_format("sold_at", "yyyy").alias("period")).agg(*measures)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    year = F.date_format(F.to_utc_timestamp("sold_at", zone), "yyyy")
+    years = rows.groupBy(year.alias("period")).agg(*measures)
     return (rows.agg(*measures).select(F.lit("all").alias("period"), "n", "coverage", "mae", "bias")
             .unionAll(years).withColumn("cv_mae", F.lit(float(sel.cv_mae))))
 

@@ -8,7 +8,7 @@ configuration: a handful of rows read once from a table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +53,20 @@ class ModelSpec:
     derived: tuple[DerivedTerm, ...] = ()
     forbidden: tuple[str, ...] = ()
     ladder: str = "main"
+    # A model that has lost all its terms predicts the mean, as any fit without
+    # terms does; only the benchmark is scored by median and mean.
+    keeps_mean: bool = False
 
     @property
     def is_constant(self) -> bool:
         """The benchmark model: no terms, predicts a constant."""
-        return not self.numeric and not self.categorical
+        return not self.numeric and not self.categorical and not self.keeps_mean
+
+    def without(self, name: str) -> ModelSpec:
+        """The spec without a term or column, and without terms derived from it."""
+        gone = {name, *(t.name for t in self.derived if name in t.inputs())}
+        return replace(self, numeric=tuple(t for t in self.numeric if t not in gone),
+                       categorical=tuple(c for c in self.categorical if c not in gone), keeps_mean=True)
 
     def derived_by_name(self) -> dict[str, DerivedTerm]:
         return {t.name: t for t in self.derived}

@@ -27,6 +27,16 @@ def test_range_coverage(spark, sf001):
     assert len(got) == rows.period.nunique() + 1
 
 
+def test_years_of_sale_are_those_of_utc(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    want = {r.period: r.n for r in monitoring.range_coverage(spark, sf001).collect()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert {r.period: r.n for r in monitoring.range_coverage(spark, sf001).collect()} == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_scoring_drift(spark, sf001):
     got = monitoring.scoring_drift(spark, sf001).toPandas().set_index("column_name")
     train, asked = read(sf001, "house_sales").dropna(subset="sale_price"), read(sf001, "scoring_requests")
