@@ -3,7 +3,9 @@
 Two documents are linked when the Jaccard similarity of their sets reaches a
 threshold. N-grams are ordered from rare to frequent. Linked sets must share
 one among the first few of each, the prefix, so only documents that meet there
-are compared. Bounds from the sizes of the sets, from the position of the
+are compared. A fixed share of all n-grams, somewhat more than prefixes need, comes
+first in the order. Only these are counted, exactly, and once counted the few that
+documents share are left to join. Bounds from the sizes of the sets, from the position of the
 shared n-gram and from how the rest of the sets spreads over fixed ranges drop
 most pairs; what is left is verified once, on the full sets.
 
@@ -28,9 +30,10 @@ from hedonic.llm.components import connected_components
 from hedonic.llm.words import hashed_shingles, hashed_words
 from hedonic.session import run_folder
 
-# Counters for the frequency of n-grams; they only decide the order.
-COUNTERS = 1 << 20
-BLOCK = 1 << 14
+# N-grams that are counted, for each that a prefix needs.
+COUNTED = 1.5
+# Groups up to this size are compared all at once.
+SMALL = 8
 # Fixed ranges over which the suffix filter counts the members of a set.
 RANGES = 64
 # Where members of shared n-grams make more pairs than this for each row, they
@@ -54,6 +57,16 @@ class Rule:
             return 0
         return n - -(-self.percent * n // 100) + 1
 
+    @property
+    def border(self) -> int:
+        """N-grams with a hash below this one come first and are counted."""
+        return min(int(COUNTED * (100 - self.percent) / 100 * 2 ** 64), 2 ** 64 - 1)
+
+    def prefix_column(self, n: Column) -> Column:
+        """The length of a prefix, as a column."""
+        least = F.floor((self.percent * n + 99) / 100)
+        return F.when(100 * n < self.percent * (n + 1), 0).otherwise(n - least + 1)
+
     def overlap(self, n: Column, m: Column) -> Column:
         """How many members linked sets of ``n`` and ``m`` share at least."""
         return F.ceil(self.percent * (n + m) / F.lit(100.0 + self.percent) - 1e-9)
@@ -75,75 +88,68 @@ def node_of(own: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def describe(documents: DataFrame, rule: Rule, folder: str) -> tuple[DataFrame, np.ndarray]:
-    """The node and set size of each document, and a level of frequency for each
-    counter. Every document counts. What the driver gets has a fixed size."""
+def describe(documents: DataFrame, rule: Rule) -> DataFrame:
+    """The node of each document, the size of its set, and how many of its n-grams
+    are counted. ``text_key`` is a hash of the text."""
 
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            found, sizes = [], []
-            for _, own in shingle_sets(batch.column(1), rule.size):
-                np.add.at(counters, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
-                found.append(node_of(own) if len(own) else None)
-                sizes.append(len(own))
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.int64()),
-                                   pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=names)
-        blocks = [counters[i:i + BLOCK].astype(np.uint32).tobytes() for i in range(0, COUNTERS, BLOCK)]
-        count = len(blocks)
-        yield pa.record_batch([pa.nulls(count, pa.int64()), pa.nulls(count, pa.int64()), pa.nulls(count, pa.int64()),
-                               pa.array(range(count), pa.int32()), pa.array(blocks)], names=names)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
-        level = [(np.log2(x + 1) * 4).astype(np.uint8).tobytes() for x in total.values()]
-        yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array(level, pa.binary())], names=["block", "counts"])
-
-    names = ["doc_id", "n_shingles", "node", "block", "counts"]
-    (documents.select(F.col("doc_id").cast("long"), "text")
-     .mapInArrow(nodes, "doc_id long, n_shingles long, node long, block int, counts binary")
-     .write.parquet(f"{folder}/nodes"))
-    written = documents.sparkSession.read.parquet(f"{folder}/nodes")
-    levels = np.zeros(COUNTERS, np.uint8)
-    for r in (written.where("block IS NOT NULL").select("block", "counts").repartition("block")
-              .mapInArrow(add, "block int, counts binary").collect()):
-        levels[r.block * BLOCK:(r.block + 1) * BLOCK] = np.frombuffer(r.counts, np.uint8)
-    return written.where("block IS NULL").select("doc_id", "n_shingles", "node"), levels
-
-
-def prefixes(documents: DataFrame, rule: Rule, levels: np.ndarray) -> DataFrame:
-    """The prefix n-grams of every node: gram, node, its size n, position at.
-
-    Sets are sorted by frequency and then by hash; both stand in one number. A
-    task names each node once, however many copies it reads.
+            found = [(len(own), node_of(own) if len(own) else None, int(np.searchsorted(own, np.uint64(rule.border))))
+                     for _, own in shingle_sets(batch.column(2), rule.size)]
+            sizes, nodes, counted = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                                   pa.array(counted, pa.int64())], names=["doc_id", "text_key", "n_shingles", "node", "counted"])
+
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
+        run, "doc_id long, text_key long, n_shingles long, node long, counted long")
+
+
+def first_grams(documents: DataFrame, rule: Rule) -> DataFrame:
+    """The counted n-grams of every node, and the next ones where they are too few for
+    its prefix: gram, node, and for the latter their position (-1 for the others).
+
+    A task names each node once, however many copies it reads.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            grams, nodes, sizes, places = [], [], [], []
+            grams, nodes, places = [], [], []
             for _, own in shingle_sets(batch.column(0), rule.size):
-                n = len(own)
-                length = rule.prefix(n)
+                length = rule.prefix(len(own))
                 if not length or (node := node_of(own)) in seen:
                     continue
                 seen.add(node)
-                level = levels[(own % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-                order = level << np.uint64(56) | own >> np.uint64(8)
-                if length < n:
-                    order = np.partition(order, length - 1)[:length]
-                grams.append(np.sort(order).view(np.int64))
-                nodes.append(np.full(length, node))
-                sizes.append(np.full(length, n, np.int32))
-                places.append(np.arange(length, dtype=np.int32))
+                counted = int(np.searchsorted(own, np.uint64(rule.border)))
+                found = own[:max(counted, length)]
+                at = np.arange(len(found), dtype=np.int32)
+                at[:counted] = -1
+                grams.append(found.view(np.int64))
+                nodes.append(np.full(len(found), node))
+                places.append(at)
             if grams:
-                yield pa.record_batch([np.concatenate(x) for x in (grams, nodes, sizes, places)],
-                                      names=["gram", "node", "n", "at"])
+                yield pa.record_batch([np.concatenate(x) for x in (grams, nodes, places)], names=["gram", "node", "place"])
 
-    return documents.select("text").mapInArrow(run, "gram long, node long, n int, at int")
+    return documents.select("text").mapInArrow(run, "gram long, node long, place int")
+
+
+def prefixes(documents: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
+    """The n-grams that nodes share in their prefixes: gram, node, its size n, the
+    position at, and how many nodes have the n-gram.
+
+    ``first`` has one row for each node. N-grams of one node only come before all
+    others, so a node with enough of them can have no partner.
+    """
+    gram, own = Window.partitionBy("gram"), Window.partitionBy("node").orderBy("has", "gram")
+    shared = (first_grams(documents, rule)
+              .withColumn("low", F.min("node").over(gram)).withColumn("high", F.max("node").over(gram)).where("low <> high")
+              .select("gram", "node", "place").dropDuplicates(["gram", "node"]).withColumn("has", F.count("*").over(gram)))
+    known = shared.join(first.select("node", F.col("n_shingles").cast("int").alias("n"), "counted"), "node")
+    inside = F.col("place") < 0
+    rank = F.count(F.when(inside, 1)).over(own)
+    alone = F.col("counted") - F.count(F.when(inside, 1)).over(Window.partitionBy("node"))
+    return (known.withColumn("at", F.when(inside, alone + rank - 1).otherwise(F.col("place")).cast("int"))
+            .where(F.col("at") < rule.prefix_column(F.col("n"))).select("gram", "node", "n", "at", "has"))
 
 
 def set_spread(own: np.ndarray) -> bytes:
@@ -154,8 +160,8 @@ def set_spread(own: np.ndarray) -> bytes:
 def linked_pairs(documents: DataFrame, candidates: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
     """The candidates (a, b) whose sets reach the threshold.
 
-    ``first`` names one document for each node. Sets are computed anew for the
-    nodes concerned. The ranges are compared before the members.
+    ``first`` names one document for each node by doc_id and text_key. Sets are
+    computed anew for the nodes concerned. The ranges are compared before the members.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +188,8 @@ def linked_pairs(documents: DataFrame, candidates: DataFrame, first: DataFrame,
         return pa.array(out, pa.bool_())
 
     concerned = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
-    own = (documents.select("doc_id", "text").join(concerned, "doc_id").select("node", "text")
+    named = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
+    own = (named.join(concerned, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))).select("node", "text")
            .mapInArrow(sets, "node long, members binary, spread binary").dropDuplicates(["node"]))
     one, other = (own.toDF(name, f"members_{name}", f"spread_{name}") for name in "ab")
     return (candidates.join(one, "a").join(other, "b")
@@ -205,49 +212,55 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    described, levels = describe(documents, rule, folder)
-    first = described.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    described = stored(describe(documents, rule), "nodes")
+    first = (described.where("node IS NOT NULL").groupBy("node")
+             .agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.max("n_shingles").alias("n_shingles"), F.max("counted").alias("counted"))
+             .select("node", "one.doc_id", "one.text_key", "n_shingles", "counted"))
     whole = Window.partitionBy("gram")
-    shared = stored(prefixes(documents, rule, levels)
-                    .withColumn("low", F.min("node").over(whole)).withColumn("high", F.max("node").over(whole))
-                    .where("low <> high").select("gram", "node", "n", "at").dropDuplicates(["gram", "node"]), "shared")
-    links, groups, level, last = None, None, 0, False
+    shared = stored(prefixes(documents, first, rule), "shared")
+    one = first.select("node", "doc_id", "text_key")
+
+    def fitting(met: DataFrame) -> DataFrame:
+        """The pairs (node and other) that sizes and positions allow to be linked."""
+        n, m = F.col("n"), F.col("other.n")
+        left = 1 + F.least(n - F.col("at") - 1, m - F.col("other.at") - 1)
+        fits = (100 * F.least(n, m) >= rule.percent * F.greatest(n, m)) & (left >= rule.overlap(n, m))
+        return met.where(fits).select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+
+    def pairs(rows: DataFrame, *more: str) -> DataFrame:
+        """All pairs of nodes with a common n-gram."""
+        other = rows.select("gram", F.struct("node", "n", "at", *more).alias("other"))
+        return rows.join(other, "gram").where("node < other.node")
+
+    few = shared.where(F.col("has") <= SMALL)
+    links = stored(linked_pairs(documents, stored(fitting(pairs(few)).distinct(), "met-few"), one, rule), "links-few")
+    many, level, last = shared.where(F.col("has") > SMALL), 0, False
     while not last:
+        # Nodes with the same smallest node within two links are connected, which
+        # holds for all that met one leader. Longer chains can wait.
+        both = links.unionAll(links.select("b", "a"))
+        near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).withColumnRenamed("a", "b")
+        groups = both.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("component"))
         # Members of a gram that no link has connected yet.
-        open_ = shared.withColumn("part", F.col("node")) if groups is None else (
-            shared.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"))
+        open_ = many.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component", "has")
         open_ = stored(open_.withColumn("low", F.min("part").over(whole)).withColumn("high", F.max("part").over(whole))
                        .where("low <> high").withColumn("met", F.count("*").over(whole)).drop("low", "high"), f"open-{level}")
-        rows, pairs = open_.agg(F.count("*"), F.sum((F.col("met") - 1) / 2)).first()
+        rows, chances = open_.agg(F.count("*"), F.sum((F.col("met") - 1) / 2)).first()
         if not rows:
             break
-        last = pairs <= PAIRS_PER_ROW * rows or level == LEADER_ROUNDS
+        last = chances <= PAIRS_PER_ROW * rows or level == LEADER_ROUNDS
         if last:
-            other = open_.select("gram", F.struct("node", "n", "at", "part").alias("other"))
-            met = open_.join(other, "gram").where("node < other.node")
+            met = pairs(open_, "part")
         else:
             # The set that meets most others is the likeliest to be what they were copied from.
             met = open_.withColumn("all_met", F.sum("met").over(Window.partitionBy("node"))).withColumn(
                 "other", F.first(F.struct("node", "n", "at", "part")).over(whole.orderBy(F.desc("all_met"), "node")))
-        n, m = F.col("n"), F.col("other.n")
-        left = 1 + F.least(n - F.col("at") - 1, m - F.col("other.at") - 1)
-        fits = ((F.col("part") != F.col("other.part")) & (100 * F.least(n, m) >= rule.percent * F.greatest(n, m))
-                & (left >= rule.overlap(n, m)))
-        candidates = stored(met.where(fits).select(F.least("node", "other.node").alias("a"),
-                                                   F.greatest("node", "other.node").alias("b")).distinct(), f"met-{level}")
-        new = stored(linked_pairs(documents, candidates, first, rule), f"links-{level}")
-        links = new if links is None else links.unionAll(new)
-        # Nodes with the same smallest node within two links are connected, which
-        # holds for all that met one leader. Longer chains can wait.
-        both = links.unionAll(links.select("b", "a"))
-        near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).withColumnRenamed("a", "b")
-        groups = both.join(near, "b").groupBy(F.col("a").alias("node")).agg(F.min("low").alias("component"))
+        candidates = stored(fitting(met.where("part <> other.part")).distinct(), f"met-{level}")
+        links = links.unionAll(stored(linked_pairs(documents, candidates, one, rule), f"links-{level}"))
+        many = open_.withColumn("has", F.col("met")).drop("part", "met")
         level += 1
     labels = described.select("doc_id", "n_shingles", "node")
-    if links is not None:
-        labels = labels.join(connected_components(links), "node", "left")
-    else:
-        labels = labels.withColumn("component", F.lit(None).cast("long"))
+    labels = labels.join(connected_components(links), "node", "left")
     labels = labels.withColumn("part", F.coalesce("component", "node"))
     least = labels.where("part IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("least"))
     return labels.join(least, "part", "left").select(

@@ -46,6 +46,7 @@ def texts(seed, count):
 @pytest.mark.parametrize("pairs_per_row", [4, 0])
 def test_components_equal_all_pairs(documents, monkeypatch, rule, pairs_per_row):
     monkeypatch.setattr(ngram_join, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(ngram_join, "SMALL", 2 * pairs_per_row)
     rows = texts(rule.percent, 150) + [(1000, None), (1001, ""), (1002, " \n"), (1003, "a"), (1004, "A"), (1005, "é É"),
                                        (1006, "w1 " * 20_000), (1007, "w1 " * 20_001)]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(documents(rows), rule).collect()}
@@ -64,3 +65,13 @@ def test_one_row_of_each_group_stays(documents):
 def test_empty_table(documents):
     assert similar_components(documents([])).count() == 0
     assert drop_near_copies(documents([])).count() == 0
+
+
+def test_texts_under_one_id_and_without_id_keep_their_links(documents):
+    text = " ".join(f"w{i}" for i in range(60))
+    near = text.replace("w59", "other")
+    rows = [(1, "something else altogether in this row"), (1, text), (2, near), (None, near + " more"), (7, text + " end")]
+    got = sorted((r.component_id for r in similar_components(documents(rows), Rule(4, 85)).collect()), key=str)
+    assert got == [1, 1, 1, 1, 1]
+    lost = [(None, text), (None, near), (3, text + " end")]
+    assert {r.component_id for r in similar_components(documents(lost), Rule(4, 85)).collect()} == {3}
