@@ -128,26 +128,28 @@ def with_next(documents: DataFrame) -> DataFrame:
     of their texts.
     """
     spark = documents.sparkSession
-    key = F.coalesce(F.col("doc_id").cast("double"), F.lit(float(-2 ** 63)))
+    # Ids decide the order; as doubles, which may be equal for close ids, they only
+    # decide the run.
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
-                            key.alias("place"))
+                            key.alias("rank"), key.cast("double").alias("place"))
     runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("place", [i / runs for i in range(1, runs)], 0.25 / runs)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="place", outputCol="run").transform(rows)
-    tops = {r.run: r.top for r in bucketed.groupBy("run").agg(F.max("place").alias("top")).collect()}
+    tops = {r.run: r.top for r in bucketed.groupBy("run").agg(F.max("rank").alias("top")).collect()}
     order = sorted(tops, reverse=True)
     # The head of each run also goes to the run before it; that of the first run to the last.
     carried = [(tops[b], a) for a, b in zip(order, order[1:] + order[:1], strict=True)]
-    heads = spark.createDataFrame(carried, "place double, before double")
+    heads = spark.createDataFrame(carried, "rank long, before double")
     own = F.struct("run", F.lit(False).alias("carried"))
     other = F.struct(F.col("before").alias("run"), F.lit(True).alias("carried"))
-    return (bucketed.join(F.broadcast(heads), "place", "left")
-            .select("doc_id", "text", "place", F.explode(
+    return (bucketed.join(F.broadcast(heads), "rank", "left")
+            .select("doc_id", "text", "rank", F.explode(
                 F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, other))).alias("to"))
-            .select("doc_id", "text", "place", "to.run", "to.carried")
-            .repartition("run").sortWithinPartitions("run", "carried", F.desc("place"), "text")
-            .drop("place"))
+            .select("doc_id", "text", "rank", "to.run", "to.carried")
+            .repartition("run").sortWithinPartitions("run", "carried", F.desc("rank"), "text")
+            .drop("rank"))
 
 
 def compare_edited(documents: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def compare_edited(documents: DataFrame) -> DataFrame:
     The last half of a text's characters gives way to the first as many of the
     next document in descending order of id. The result holds both fingerprints,
     a checksum of the edited text, and the likeness of the document to its edited
-    text and to the next document. A null text is empty.
+    text and to the next document. A null text is empty, and an empty table gives an empty table.
     """
     schema = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
               "edited_fingerprint string, near_edited double, near_next double")

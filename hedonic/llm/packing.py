@@ -49,14 +49,14 @@ def byte_names() -> dict[str, int]:
 def encoder(vocabulary: str) -> tiktoken.Encoding:
     """A byte-level BPE encoder from the text of a tokenizer's JSON file.
 
-    Ids are in order of merging, so they serve as merge ranks. Special tokens
-    are left out: their names in a text are ordinary text.
+    Ids are in order of merging, so they serve as merge ranks. The name of a
+    special token in a text is that token.
     """
     spec = json.loads(vocabulary)
-    names, special = byte_names(), {t["content"] for t in spec.get("added_tokens", [])}
+    names, special = byte_names(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(names[c] for c in token): i
              for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pieces(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -77,7 +77,7 @@ def tokenize(documents: DataFrame, vocabulary: str, capacity: int, end_id: int)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(own.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id)
+                ids = np.append(own.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id)
                 rows += [(doc, *p) for p in pieces(ids, capacity)]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             arrays = [pa.array(c, f.type) for c, f in zip(columns, PIECE_ARROW, strict=True)]

@@ -21,7 +21,6 @@ def test_packed_pieces_are_the_documents(documents):
     draw = random.Random(1)
     rows = list(enumerate(ODD + ["lot and house " * draw.randint(1, 900) for _ in range(60)])) + [(3, "a"), (None, "b")]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     ids = {(i, len(x)): x for i, t in rows for x in [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]]}
     got = packing.pack(documents(rows), packing.read_vocabulary()).collect()
     sizes = {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got}
@@ -51,6 +50,14 @@ def test_best_fit_fills_bins():
     assert sorted(sum([6, 5, 4, 3, 1, 1][i] for i in b) for b in bins) == [10, 10]
 
 
+def test_next_document_of_large_ids(documents):
+    """Ids that are equal as doubles still have their own order."""
+    rows = [(2 ** 60 + i, f"{i}{i}") for i in range(9)]
+    got = {r.doc_id: r.edited_sha256 for r in fingerprints.compare_edited(documents(rows)).collect()}
+    assert got == {2 ** 60 + i: hashlib.sha256(f"{i}{(i - 1) % 9}".encode()).hexdigest() for i in range(9)}
+    assert fingerprints.compare_edited(documents([])).count() == 0
+
+
 def test_edited_texts_and_likeness(documents):
     rows = [(i, t) for i, t in enumerate(ODD)] + [(50, "the same text " * 30), (51, "the same text " * 30), (51, "another")]
     got = fingerprints.compare_edited(documents(rows)).collect()
