@@ -11,6 +11,7 @@ stays as it was. No table of the values is needed for that.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from hedonic.llm.arrow import slices
 
+# The setting that holds the secret key of surrogates.
+KEY_CONF = "spark.hedonic.surrogateKey"
+
 # Letters that may take each other's place: by script, vowels apart from consonants.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåéèêëíìîïóòôöõúùûü", "ñçşžšč",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -129,7 +133,11 @@ class Surrogates:
             if len(number) == 10 and number[3:6] == "555":
                 new = self.form(number[:3] + number[6:], "phone")
                 return new[:3] + "555" + new[3:]
-            return self.form(number, "phone" if code in ("", "+1") else code)
+            new = self.form(number, "phone" if code in ("", "+1") else code)
+            # Surrogates with that exchange belong to the numbers above.
+            while len(new) == 10 and new[3:6] == "555":
+                new = self.form(new, "phone" if code in ("", "+1") else code)
+            return new
 
         return code + self.digits(text[len(code):], change)
 
@@ -181,6 +189,11 @@ class Surrogates:
         return text, count
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key of the session's setting, or a random one for this run."""
+    return spark.conf.get(KEY_CONF, None) or secrets.token_hex(16)
+
+
 def with_surrogates(text: Column, key: str) -> Column:
     """A text column without personal data, as a struct of the new text and the
     number of replacements. A null text stays null and has none."""
@@ -206,11 +219,12 @@ def replace_private(documents: DataFrame, key: str, text: str = "text") -> DataF
     return documents.withColumn(text, with_surrogates(F.col(f"`{text}`"), key).getField("text"))
 
 
-def documents_without_private_data(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for personal data, and how many each has.
 
-    Pass a secret ``key`` where surrogates must not be traced back.
+    Surrogates are the same from run to run where the session sets a key.
     """
+    key = surrogate_key(spark)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return (documents.select("doc_id", with_surrogates(F.col("text"), key).alias("new"))
             .select("doc_id", "new.text", "new.replaced"))

@@ -107,6 +107,10 @@ def test_surrogates_are_distinct_and_consistent():
     assert sorted(own.step(i, 1000, "x") for i in range(1000)) == list(range(1000))
     assert all(own.step(i, 1000, "x") != i for i in range(1000))
     assert len({own.phone(f"+1 (443) 555-{i:04}") for i in range(2000)}) == 2000
+    # Made-up numbers of both kinds: with and without the exchange for fiction.
+    mixed = {f"+1 443 {exchange} {i:04}" for exchange in (555, 554, 116, 829) for i in range(0, 10_000, 2)}
+    assert len({own.phone(number) for number in mixed}) == len(mixed)
+    assert all((own.phone(n)[7:10] == "555") == (n[7:10] == "555") for n in mixed)
     text, _ = own.replace("Anna met Mr. Smith. Later Smith called Maria Smith.")
     names = re.findall(r"Mr\. (\w+)\. Later (\w+) called (\w+) (\w+)", text)[0]
     assert names[0] == names[1] == names[3] and names[2] in privacy.WOMEN
