@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hedonic.llm.decontamination import drop_leaked
 from hedonic.llm.ngram_join import drop_near_copies
 from hedonic.llm.packing import pack, read_vocabulary
-from hedonic.llm.privacy import replace_private
+from hedonic.llm.privacy import replace_private, surrogate_key
 from hedonic.llm.toxicity import drop_toxic, fit_toxicity
 from hedonic.session import run_folder
 
@@ -36,7 +36,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data: str) -> DataFr
 
 def without_private_data(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    replaced = replace_private(docs, key="corpus")
+    replaced = replace_private(docs, surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
