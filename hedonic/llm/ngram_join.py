@@ -36,6 +36,10 @@ COUNTED = 1.5
 SMALL = 8
 # Fixed ranges over which the suffix filter counts the members of a set.
 RANGES = 64
+# Members of the sets that a block holds, about. Each set counts for some more, which
+# bounds the number of sets, and so of pairs, too.
+BLOCK = 1 << 17
+SET_COST = 256
 # Where members of shared n-grams make more pairs than this for each row, they
 # are first compared with one leader each, which connects groups of near copies
 # in a few comparisons. After so many rounds, or once few pairs are open, all
@@ -152,48 +156,77 @@ def prefixes(documents: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
             .where(F.col("at") < rule.prefix_column(F.col("n"))).select("gram", "node", "n", "at", "has"))
 
 
-def set_spread(own: np.ndarray) -> bytes:
-    """How many members fall in each of the fixed ranges."""
-    return np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype("<u4").tobytes()
+def similar(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray], rule: Rule) -> np.ndarray:
+    """Whether ``sets`` number ``a`` and ``b`` reach the threshold, for each pair of
+    numbers. Pairs are sorted by ``a``.
 
-
-def linked_pairs(documents: DataFrame, candidates: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
+    How the members spread over fixed ranges is compared before the members.
+    """
+    sizes = np.array([len(x) for x in sets])
+    spread = np.array([np.bincount((x >> np.uint64(58)).astype(np.int64), minlength=RANGES) for x in sets])
+    members = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    members = np.split(members, np.cumsum(sizes)[:-1])
+    held = np.zeros(sum(sizes), bool)
+    linked = np.zeros(len(a), bool)
+    starts = np.flatnonzero(np.r_[True, a[1:] != a[:-1]])
+    for start, end in zip(starts, [*starts[1:], len(a)], strict=True):
+        one, others = a[start], b[start:end]
+        least = -(-rule.percent * (sizes[one] + sizes[others]) // (100 + rule.percent))
+        held[members[one]] = True
+        for at in np.flatnonzero(np.minimum(spread[one], spread[others]).sum(axis=1) >= least):
+            linked[start + at] = np.count_nonzero(held[members[others[at]]]) >= least[at]
+        held[members[one]] = False
+    return linked
+
+
+def blocks(shared: DataFrame) -> DataFrame:
+    """A block for each node: nodes whose most frequent n-gram is the same share
+    blocks of bounded size, so that near copies can be compared block by block."""
+    home = shared.groupBy("node").agg(F.max(F.struct("has", "gram")).alias("home"), F.max("n").alias("n")).select("node", "home.gram", "n")
+    parts = home.groupBy("gram").agg(F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK).alias("parts"))
+    return home.join(parts, "gram").select("node", F.xxhash64("gram", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+
+
+def linked_pairs(documents: DataFrame, candidates: DataFrame, blocks: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
     """The candidates (a, b) whose sets reach the threshold.
 
     ``first`` names one document for each node by doc_id and text_key. Sets are
-    computed anew for the nodes concerned. The ranges are compared before the members.
+    computed anew for the nodes concerned. A set is sent once to each pair of
+    blocks in which it has a candidate, not once for each candidate.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [own for _, own in shingle_sets(batch.column(1), rule.size)]
-            yield pa.record_batch([batch.column(0), pa.array([x.view("<u8").tobytes() for x in found], pa.binary()),
-                                   pa.array([set_spread(x) for x in found], pa.binary())],
-                                  names=["node", "members", "spread"])
-
-    @F.arrow_udf("boolean")
-    def verified(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
-        out = []
-        for x, y, p, q in zip(a, b, c, d, strict=True):
-            n, m = len(x.as_buffer()) // 8, len(y.as_buffer()) // 8
-            least = -(-rule.percent * (n + m) // (100 + rule.percent))
-            most = np.minimum(np.frombuffer(p.as_buffer(), "<u4"), np.frombuffer(q.as_buffer(), "<u4")).sum()
-            if most < least:
-                out.append(False)
-                continue
-            both = np.concatenate([np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")])
-            both.sort(kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= rule.percent * (n + m - common))
-        return pa.array(out, pa.bool_())
+            found = [own.view("<u8").tobytes() for _, own in shingle_sets(batch.column(1), rule.size)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["node", "members"])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs, held in zip(batch.column(0), batch.column(1), strict=True):
+                a, b = (x.to_numpy() for x in pairs.values.flatten())
+                node, members = held.values.flatten()
+                order = np.argsort(node.to_numpy())
+                known = node.to_numpy()[order]
+                own = [np.frombuffer(members[i].as_buffer(), "<u8") for i in order.tolist()]
+                by_a = np.argsort(a, kind="stable")
+                a, b = a[by_a], b[by_a]
+                linked = similar(np.searchsorted(known, a), np.searchsorted(known, b), own, rule)
+                yield pa.record_batch([a[linked], b[linked]], names=["a", "b"])
+
+    # Files of pairs are far smaller than the pairs in memory, so these joins must not
+    # be planned as broadcasts by the size of the files.
+    placed = candidates
+    for name in "ab":
+        placed = placed.hint("merge").join(blocks.toDF(name, f"block_{name}"), name)
+    placed = placed.select("a", "b", F.xxhash64("block_a", "block_b").alias("cell"))
+    needed = placed.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
     concerned = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
     named = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
     own = (named.join(concerned, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))).select("node", "text")
-           .mapInArrow(sets, "node long, members binary, spread binary").dropDuplicates(["node"]))
-    one, other = (own.toDF(name, f"members_{name}", f"spread_{name}") for name in "ab")
-    return (candidates.join(one, "a").join(other, "b")
-            .where(verified("members_a", "members_b", "spread_a", "spread_b")).select("a", "b"))
+           .mapInArrow(sets, "node long, members binary").dropDuplicates(["node"]))
+    held = needed.hint("merge").join(own, "node").groupBy("cell").agg(F.collect_list(F.struct("node", "members")).alias("sets"))
+    cells = placed.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    return cells.hint("merge").join(held, "cell").select("pairs", "sets").mapInArrow(compare, "a long, b long")
 
 
 def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFrame:
@@ -219,6 +252,7 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
     whole = Window.partitionBy("gram")
     shared = stored(prefixes(documents, first, rule), "shared")
     one = first.select("node", "doc_id", "text_key")
+    placed = stored(blocks(shared), "blocks")
 
     def fitting(met: DataFrame) -> DataFrame:
         """The pairs (node and other) that sizes and positions allow to be linked."""
@@ -233,7 +267,7 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
         return rows.join(other, "gram").where("node < other.node")
 
     few = shared.where(F.col("has") <= SMALL)
-    links = stored(linked_pairs(documents, stored(fitting(pairs(few)).distinct(), "met-few"), one, rule), "links-few")
+    links = stored(linked_pairs(documents, stored(fitting(pairs(few)).distinct(), "met-few"), placed, one, rule), "links-few")
     many, level, last = shared.where(F.col("has") > SMALL), 0, False
     while not last:
         # Nodes with the same smallest node within two links are connected, which
@@ -256,8 +290,9 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
             met = open_.withColumn("all_met", F.sum("met").over(Window.partitionBy("node"))).withColumn(
                 "other", F.first(F.struct("node", "n", "at", "part")).over(whole.orderBy(F.desc("all_met"), "node")))
         candidates = stored(fitting(met.where("part <> other.part")).distinct(), f"met-{level}")
-        links = links.unionAll(stored(linked_pairs(documents, candidates, one, rule), f"links-{level}"))
-        many = open_.withColumn("has", F.col("met")).drop("part", "met")
+        links = links.unionAll(stored(linked_pairs(documents, candidates, placed, one, rule), f"links-{level}"))
+        # A leader has now been compared with all others of its n-gram.
+        many = (open_ if last else met.where("node <> other.node")).withColumn("has", F.col("met")).select(shared.columns)
         level += 1
     labels = described.select("doc_id", "n_shingles", "node")
     labels = labels.join(connected_components(links), "node", "left")
