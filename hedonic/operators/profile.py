@@ -21,6 +21,7 @@ from hedonic.functions.reshape import stack
 from hedonic.functions.stats import (exact_median, ols_intercept, ols_slope, pearson_r,
                                      skewness_unbiased, stddev_sample, weighted_median)
 from hedonic.functions.terms import level_or_missing
+from hedonic.operators import ranks
 
 
 def table_shape(df: DataFrame, key: str) -> DataFrame:
@@ -39,13 +40,16 @@ def preview(df: DataFrame, order_by: Sequence[str], columns: Sequence[str], k: i
 
 
 def target_summary(df: DataFrame, label: str) -> DataFrame:
-    """Count, missing labels, mean, exact median, sample std, extremes, skewness."""
+    """Count, missing labels, mean, exact median, sample std, extremes, skewness.
+
+    The median is found first, by ranges of sorted values.
+    """
     y = F.col(label)
     return df.agg(
         F.count(y).alias("n"),
         F.count_if(y.isNull()).alias("null_labels"),
         F.avg(y.cast("double")).alias("mean"),
-        exact_median(y).alias("median"),
+        F.lit(ranks.exact_median(df, label)).cast("double").alias("median"),
         stddev_sample(y).alias("std"),
         F.min(y).alias("min"),
         F.max(y).alias("max"),
@@ -224,8 +228,8 @@ def level_value_counts(df: DataFrame, categories: Sequence[str], label: str) ->
 def group_median_rank(df: DataFrame, categories: Sequence[str], label: str) -> DataFrame:
     """Median label per category level, ranked ascending within each column."""
     counts = level_value_counts(df, categories, label)
-    med = counts.groupBy("position", "column_name", "level").agg(
-        F.sum("weight").alias("row_count"), weighted_median("y", "weight").alias("median_price"))
+    med = ranks.exact_quantiles(counts, ["column_name", "level"], "y", "weight", [0.5]).select(
+        "column_name", "level", F.col("n").alias("row_count"), F.col("quantiles")[0].alias("median_price"))
     w = Window.partitionBy("column_name").orderBy("median_price", "level")
     return med.select("column_name", "level", "row_count", "median_price",
                       F.row_number().over(w).alias("rank"))
@@ -234,17 +238,14 @@ def group_median_rank(df: DataFrame, categories: Sequence[str], label: str) -> D
 def box_stats(df: DataFrame, categories: Sequence[str], label: str) -> DataFrame:
     """Quartiles, whisker ends (clamped to the box) and outlier counts per level.
 
-    The quartiles are a window aggregate over each level's (price, count)
-    rows, so they reach those rows without a join and the whiskers come from
-    the same partitioning: one exchange of value counts, however many rows a
-    level holds.
+    The quartiles come from sorted ranges of values and are joined to the
+    value counts, so no task holds all prices of a level.
     """
     counts = level_value_counts(df, categories, label)
-    per_level = Window.partitionBy("column_name", "level")
-    q = F.percentile("y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("weight")).over(per_level)
-    rows = counts.select("column_name", "level", "y", "weight", q.alias("q"))
-    rows = rows.select("column_name", "level", "y", "weight", F.col("q")[0].alias("q1"),
-                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    q = ranks.exact_quantiles(counts, ["column_name", "level"], "y", "weight", [0.25, 0.5, 0.75])
+    rows = counts.join(q, ["column_name", "level"]).select(
+        "column_name", "level", "y", "weight", F.col("quantiles")[0].alias("q1"),
+        F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     return rows.groupBy("column_name", "level").agg(

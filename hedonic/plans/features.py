@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.reshape import stack
-from hedonic.functions.stats import exact_median
 from hedonic.functions.terms import level_or_missing
 from hedonic.operators import records
 from hedonic.operators.design import FULL, LABEL
+from hedonic.operators.ranks import exact_quantiles
 from hedonic.plans import sales as S
 from hedonic.plans.context import HASH_FOLDS, HASH_SEED, SalesData
 from hedonic.specs import union_terms
@@ -40,11 +40,14 @@ def _term_values(data: SalesData, spec_name: str) -> tuple[DataFrame, list[str]]
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill value of every numeric term of the widest model: the exact median
     of the derived term over labelled rows (a square's fill is the median of
-    the squares)."""
+    the squares). Values are counted first, and no task holds all of a term's."""
     long, _ = _term_values(SalesData(spark, data_dir), S.WIDEST_SPEC)
-    return long.groupBy("position", "term").agg(
-        F.count_if(F.col("x").isNull()).alias("missing_count"),
-        exact_median("x").alias("median_value"))
+    term = ["position", "term"]
+    counts = long.groupBy(*term, "x").agg(F.count(F.lit(1)).alias("weight"))
+    missing = long.groupBy(*term).agg(F.count_if(F.col("x").isNull()).alias("missing_count"))
+    medians = exact_quantiles(counts, term, "x", "weight", [0.5])
+    return missing.join(medians, term, "left").select(
+        *term, "missing_count", F.col("quantiles")[0].alias("median_value"))
 
 
 def approx_impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
