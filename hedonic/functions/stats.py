@@ -56,18 +56,3 @@ def stddev_sample(x: str | Column) -> Column:
     """Sample standard deviation (divisor n - 1), NULL for fewer than two values."""
     x = _d(x)
     return F.when(F.count(x) >= 2, F.stddev_samp(x))
-
-
-def exact_median(x: str | Column) -> Column:
-    """Exact median, averaging the two middle values for an even count."""
-    return F.percentile(_d(x), F.lit(0.5))
-
-
-def weighted_median(x: str | Column, weight: str | Column) -> Column:
-    """Exact median of a value-frequency table (value ``x`` seen ``weight`` times).
-
-    Aggregating a pre-counted table keeps the work proportional to the number
-    of distinct values, whatever the number of rows behind them.
-    """
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return F.percentile(_d(x), F.lit(0.5), w)

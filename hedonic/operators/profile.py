@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from hedonic.functions import binning
 from hedonic.functions.reshape import stack
-from hedonic.functions.stats import (exact_median, ols_intercept, ols_slope, pearson_r,
-                                     skewness_unbiased, stddev_sample, weighted_median)
+from hedonic.functions.stats import (ols_intercept, ols_slope, pearson_r,
+                                     skewness_unbiased, stddev_sample)
 from hedonic.functions.terms import level_or_missing
 from hedonic.operators import ranks
 
@@ -103,14 +103,14 @@ def missing_value_report(df: DataFrame) -> DataFrame:
 def histogram(df: DataFrame, value: str, bins: int = 50, scale: float = 1.0) -> DataFrame:
     """Equal-width histogram of ``value / scale`` with mean and median markers.
 
-    All bins are returned, empty ones with count 0. The range, mean and median
-    come from one aggregate; the bin counts from one more pass. Rows are
+    All bins are returned, empty ones with count 0. The range and mean come
+    from one aggregate; the median and the bin counts from one more pass each. Rows are
     counted per bin with map-side partial aggregation, so no row moves.
     """
     x = (F.col(value).cast("double") / F.lit(float(scale))).alias("x")
     vals = df.where(F.col(value).isNotNull()).select(x)
     stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
-                     F.avg("x").alias("mean"), exact_median("x").alias("median")).first()
+                     F.avg("x").alias("mean")).first()
     spark = df.sparkSession
     empty_schema = "bin int, low double, high double, row_count bigint, " \
                    "mean_thousands double, median_thousands double"
@@ -126,7 +126,7 @@ def histogram(df: DataFrame, value: str, bins: int = 50, scale: float = 1.0) ->
                     binning.edge(lo, hi, bins, F.col("bin") + 1).alias("high"),
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
                     F.lit(stats["mean"]).cast("double").alias("mean_thousands"),
-                    F.lit(stats["median"]).cast("double").alias("median_thousands")))
+                    F.lit(ranks.exact_median(vals, "x")).cast("double").alias("median_thousands")))
 
 
 def scatter_density(df: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
@@ -259,13 +259,13 @@ def box_stats(df: DataFrame, categories: Sequence[str], label: str) -> DataFrame
 
 def typical_profile(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """Medians of numeric columns and the modal level (with its share) of categories."""
-    med = df.agg(*[exact_median(c).alias(f"m{i}") for i, c in enumerate(numeric)])
-    num_rows = med.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit("numeric").alias("kind"),
-                 F.col(f"m{i}").alias("median_value"),
-                 F.lit(None).cast("string").alias("mode_level"),
-                 F.lit(None).cast("double").alias("mode_share"))
-        for i, c in enumerate(numeric)])).alias("r")).select("r.*")
+    counts = (df.select(stack([(c, F.col(c).cast("double")) for c in numeric], "column_name", "x").alias("s"))
+              .groupBy("s.column_name", "s.x").agg(F.count(F.lit(1)).alias("weight")))
+    medians = ranks.exact_quantiles(counts, ["column_name"], "x", "weight", [0.5])
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in numeric])).alias("column_name"))
+    num_rows = names.join(medians, "column_name", "left").select(
+        "column_name", F.lit("numeric").alias("kind"), F.col("quantiles")[0].alias("median_value"),
+        F.lit(None).cast("string").alias("mode_level"), F.lit(None).cast("double").alias("mode_share"))
     levels = _levels_long(df, categorical, None).groupBy("column_name", "level") \
         .agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("level"))
@@ -301,16 +301,14 @@ def baseline_in_sample(df: DataFrame, label: str) -> DataFrame:
     """In-sample errors of the constant predictors: median (absolute) and mean (squared).
 
     The RMSE of predicting the mean is the population standard deviation; the
-    MAE needs the median, so it takes a second pass over the distinct labels.
+    MAE needs the median, so that is found first, by ranges of sorted values.
     """
     y = F.col(label).cast("double")
-    vals = df.where(y.isNotNull()).groupBy(y.alias("y")).agg(F.count(F.lit(1)).alias("w"))
-    s = vals.agg(F.sum("w").alias("n"), weighted_median("y", "w").alias("median_price"),
-                 (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("mean_price")).first()
-    if not s["n"]:
+    median = ranks.exact_median(df, label)
+    if median is None:
         return df.sparkSession.createDataFrame(
             [], "n bigint, median_price double, mean_price double, mae double, rmse double")
-    m = F.lit(s["median_price"])
+    m = F.lit(median)
     out = df.where(y.isNotNull()).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(y).alias("mean_price"),
