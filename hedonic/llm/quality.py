@@ -108,10 +108,9 @@ def select_alike(documents: DataFrame, labels: DataFrame, share: float = SHARE,
     Returns doc_id, log_weight, draw and selected. The noise of ``draw`` depends
     on the id and the seed only, so repeated rows stand or fall together, and so
     do ties at the limit. Without target rows all weights are 0 and the
-    selection is a uniform draw. The log weight is that of a whole text, divided
-    by the square root of its length: otherwise length alone would decide between
-    long documents. The model of all texts counts every document, that of the
-    target every document marked with 1.
+    selection is a uniform draw. The log weight is that of a whole text, so of two
+    documents alike the longer one has the clearer weight. The model of all texts
+    counts every document, that of the target every document marked with 1.
     """
     spark = documents.sparkSession
     good = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
@@ -123,8 +122,7 @@ def select_alike(documents: DataFrame, labels: DataFrame, share: float = SHARE,
     if target.sum():
         ratios = np.log((target + 1) / (target.sum() + PLACES)) - np.log((raw + 1) / (raw.sum() + PLACES))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    length = F.greatest(F.lit(1.0), F.length(F.coalesce("text", F.lit(""))) / 5.0)
-    scored = (documents.select("doc_id", (importance(F.col("text"), ratios) / F.sqrt(length)).alias("log_weight"))
+    scored = (documents.select("doc_id", importance(F.col("text"), ratios).alias("log_weight"))
               .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
     path = run_folder(spark, "quality")
     scored.write.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -145,6 +146,18 @@ def test_selection_prefers_the_target(spark, documents):
     assert quality.select_alike(documents([]), labels).count() == 0
 
 
+def test_documents_are_drawn_by_their_importance_weights(documents):
+    """In a small share of many documents, two texts appear in the ratio of their weights."""
+    rows = [(i, "plain" if i % 2 else "good") for i in range(20_000)]
+    marks = documents([(i, "") for i, text in rows if text == "good" or i % 4 == 1])
+    got = quality.select_alike(documents(rows), marks.selectExpr("doc_id", "1 AS quality"), share=0.02).collect()
+    weight = {rows[r.doc_id][1]: r.log_weight for r in got}
+    drawn = [rows[r.doc_id][1] for r in got if r.selected]
+    assert len(drawn) == 400
+    share = 1 / (1 + math.exp(weight["plain"] - weight["good"]))
+    assert abs(drawn.count("good") / 400 - share) < 0.08
+
+
 def test_every_target_document_counts(spark, monkeypatch):
     counted, count = [], quality.gram_counts
 
