@@ -67,6 +67,30 @@ def unknown_levels(df: DataFrame, codebook: DataFrame, columns: Sequence[str]) -
                     F.when(F.col("n_codes") == 1, F.col("code")).alias("suggested_code")))
 
 
+def repair_levels(df: DataFrame, codebook: DataFrame, columns: Sequence[str], missing: str = "NA") -> DataFrame:
+    """``df`` with the values of text ``columns`` spelled as the codebook spells them.
+
+    ``codebook`` has (column_name, code). Codes stay. Other values become the single
+    code that equals them after trimming spaces and ignoring case, if there is one.
+    Nulls become ``missing`` where that is a code of the column. ``unresolved`` is
+    added: the columns, sorted, whose value still is no code. Each column is joined
+    with its codes, one row for each spelling, so no sale is lost or repeated.
+    """
+    spellings = (codebook.select("column_name", F.col("code").cast("string").alias("code")).distinct()
+                 .groupBy("column_name", F.lower(F.trim("code")).alias("norm")).agg(F.collect_list("code").alias("codes")))
+    out, unresolved = df, []
+    for i, c in enumerate(sorted(columns)):
+        norm, codes, value = f"_norm{i}", F.col(f"_codes{i}"), F.col(c)
+        own = spellings.where(F.col("column_name") == c).select(F.col("norm").alias(norm), F.col("codes").alias(f"_codes{i}"))
+        out = out.join(own, F.lower(F.trim(F.coalesce(value, F.lit(missing)))) == F.col(norm), "left")
+        repaired = (F.when(value.isNull(), F.when(F.array_contains(codes, missing), missing))
+                    .when(F.array_contains(codes, value) | (F.size(codes) != 1), value)
+                    .otherwise(F.coalesce(codes[0], value)))
+        out = out.withColumn(c, repaired)
+        unresolved.append(F.when(value.isNotNull() & ~F.coalesce(F.array_contains(codes, value), F.lit(False)), F.lit(c)))
+    return out.select(*df.columns, F.array_compact(F.array(*unresolved)).cast("array<string>").alias("unresolved"))
+
+
 def hash_folds(df: DataFrame, key: str, k: int = 5, seed: int = 42) -> DataFrame:
     """One row per distinct key with a fold in 0..k-1 from a seeded 64-bit hash.
 
