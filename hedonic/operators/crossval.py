@@ -1,11 +1,11 @@
 """K-fold cross-validation of a ladder of least-squares specs, in three passes.
 
-1. Statistics: one value-frequency aggregate gives every training set's fill
-   medians, means and level sets (``design_stats``).
+1. Statistics: sums per fold and one value-frequency aggregate give every
+   training set's fill medians, means and level sets (``design_stats``).
 2. Moments: one scan gives ``WᵀW`` per fold (``fold_moments``); every spec's
    training system is a sum and a linear map of those, solved on the driver.
-3. Scoring: one projection predicts every row with every spec, using the fit
-   trained without the row's fold; one aggregate per fold yields the errors.
+3. Scoring: one scan predicts every row with every spec, using the fit
+   trained without the row's fold, and sums the errors per fold.
 
 The number of scans is fixed: it does not grow with folds × specs. Only
 model-sized state (medians, levels, moment matrices, coefficients) reaches
@@ -17,13 +17,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.operators.design import FOLD, FULL, LABEL, DesignStats, FrameProfile, design_stats
-from hedonic.operators.moments import Layout, fold_moments, training_moments
+from hedonic.operators.design import (FOLD, FULL, LABEL, DesignStats, FrameProfile, design_stats, exact_medians, frame_profile,
+                                      learned_stats)
+from hedonic.operators.moments import Candidate, Layout, fold_moments, held_out_errors, training_moments
 from hedonic.functions import sqltext as Q
-from hedonic.operators.ols import (Fit, constant_fit, design_only_fit, fit_from_moments,
+from hedonic.operators.ols import (Fit, constant_fit, design_only_fit, fit_from_moments, fit_weights,
                                    level_position_sql, predict_by_fold_sql)
 from hedonic.session import concurrently
 from hedonic.specs import ModelSpec, union_terms
@@ -64,14 +66,29 @@ def _layout_of(terms, categorical, levels, means) -> Layout:
                   shifts, float(means.get(LABEL) or 0.0))
 
 
+def folds_of_moments(profile: FrameProfile, layout: Layout, moments: dict[int, np.ndarray]) -> tuple[FrameProfile, dict]:
+    """The profile that a frame has with the folds of ``moments``, and the rows of every
+    category, fold and level. The first row of a fold's moments holds its counts and sums."""
+    sizes = {f: round(g[0, 0]) for f, g in moments.items()}
+    sums = {LABEL: {f: (sizes[f], g[0, layout.label] + layout.label_shift * sizes[f]) for f, g in moments.items()}}
+    missing = {}
+    for t, term in enumerate(layout.terms):
+        absent = {f: round(g[0, layout.flag(t)]) for f, g in moments.items()}
+        missing[term] = sum(absent.values())
+        sums[term] = {f: (sizes[f] - absent[f], g[0, layout.value(t)] + layout.shifts[t] * (sizes[f] - absent[f])) for f, g in moments.items()}
+    counts = {c: {f: {lv: round(g[0, layout.dummy_base(i) + k]) for k, lv in enumerate(layout.levels[i]) if g[0, layout.dummy_base(i) + k] > 0}
+                  for f, g in moments.items()} for i, c in enumerate(layout.categorical)}
+    return replace(profile, fold_sizes=sizes, planned_missing=missing, sums=sums), counts
+
+
 def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
                approx: bool = False, with_folds: bool = True,
                profile: FrameProfile | None = None, all_medians: bool = True,
                design_only: bool = False, growing: bool = False) -> LadderFits:
     """Learn statistics and moments once, then fit every spec on every training set.
 
-    With a ``profile`` of the frame (fold sizes, means, level sets) the
-    moments pass does not wait for the statistics pass: both run at once.
+    The ``profile`` of the frame (fold sizes, means, level sets) is taken first, so
+    the moments pass does not wait for the statistics pass: both run at once.
     ``design_only`` learns fills and levels but no coefficients (no moments).
     With ``growing`` each fold's fit learns from the folds before it.
     """
@@ -79,24 +96,17 @@ def fit_ladder(frame: DataFrame, specs: Sequence[ModelSpec], key: str,
     needs_moments = any(not s.is_constant for s in specs) and not design_only
     numeric, categorical, _ = union_terms(specs)
 
+    if profile is None:
+        profile = frame_profile(frame, numeric, categorical)
+
     def statistics() -> DesignStats:
-        return design_stats(frame, specs, approx=approx,
-                            fold_sizes=profile.fold_sizes if profile else None,
-                            planned_missing=profile.planned_missing if profile else None,
-                            all_medians=all_medians, growing=growing)
-
-    if profile is not None:
-        layout = _layout_of(numeric, categorical, profile.levels, profile.means)
-        if needs_moments:
-            stats, moments = concurrently([statistics, lambda: fold_moments(frame, layout)])
-        else:
-            stats, moments = statistics(), {}
+        return design_stats(frame, specs, profile, approx=approx, all_medians=all_medians, growing=growing)
+
+    layout = _layout_of(numeric, categorical, profile.levels, profile.means)
+    if needs_moments:
+        stats, moments = concurrently([statistics, lambda: fold_moments(frame, layout)[0]])
     else:
-        stats = statistics()
-        full = stats.train.get(FULL)
-        means = {t: ts.mean for t, ts in full.terms.items()} if full else {}
-        layout = _layout_of(stats.terms, stats.categorical, stats.all_levels, means)
-        moments = fold_moments(frame, layout) if needs_moments else {}
+        stats, moments = statistics(), {}
     if growing:
         frame = frame.where(F.col(FOLD).isin(stats.folds))
     learned = LadderFits([], stats, layout, {}, frame, key, moments, growing)
@@ -179,44 +189,81 @@ def spec_predictions(lf: LadderFits, extra: Sequence[str] = ()
     return rows.selectExpr(*exprs), names
 
 
+def _candidates(lf: LadderFits) -> dict[int, list[Candidate]]:
+    """Every spec's fit for each fold, as weights of the columns that the moments have."""
+    def constant(value: float | None) -> np.ndarray:
+        weights = np.zeros(lf.layout.width)
+        weights[0] = np.nan if value is None else value
+        return weights
+
+    out = {}
+    for g in lf.folds:
+        n_train = lf.stats.train[g].n_rows if g in lf.stats.train else 0
+        out[g] = []
+        for s in lf.specs:
+            if s.is_constant:
+                point, centre, p = *[constant(v) for v in lf.baseline(g)], 0
+            else:
+                point = centre = fit_weights(lf.fits[s.name][g], lf.layout)
+                p = lf.fits[s.name][g].p
+            out[g].append(Candidate(s.name, s.position, n_train, p, s.is_constant, point, centre))
+    return out
+
+
 def fold_metrics(lf: LadderFits) -> DataFrame:
     """Per (spec, fold): sizes, MAE, RMSE, R², adjusted R² and bias of held-out rows.
 
-    One aggregate grouped by fold computes every spec's sums side by side;
-    the result has at most specs × folds rows.
+    One scan computes every spec's sums side by side; the result has at most
+    specs × folds rows.
     """
-    scored, names = spec_predictions(lf)
-    y = F.col(LABEL)
-    aggs = [F.count(F.lit(1)).alias("n_valid"), F.var_pop(y).alias("var_y")]
-    for i, (s, p, q) in enumerate(names):
-        aggs += [F.avg(F.abs(y - F.col(p))).alias(f"mae{i}"),
-                 F.avg(F.pow(y - F.col(q), 2)).alias(f"mseq{i}"),
-                 F.avg(F.pow(y - F.col(p), 2)).alias(f"msep{i}"),
-                 F.avg(y - F.col(p)).alias(f"bias{i}")]
-    per_fold = scored.groupBy(FOLD).agg(*aggs)
-    rows = []
-    for i, (s, p, q) in enumerate(names):
-        n_train = F.element_at(F.expr(Q.int_array(
-            [lf.stats.train[g].n_rows if g in lf.stats.train else 0 for g in lf.folds])),
-            _fold_pos(lf.folds))
-        if s.is_constant:
-            p_col = F.lit(0)
-            r2 = F.lit(None).cast("double")
-            adj = F.lit(0.0)
-        else:
-            p_col = F.element_at(F.expr(Q.int_array([lf.fits[s.name][g].p for g in lf.folds])),
-                                 _fold_pos(lf.folds))
-            r2 = F.when(F.col("var_y") > 0, 1 - F.col(f"msep{i}") / F.col("var_y")).otherwise(0.0)
-            dof = F.col("n_valid") - p_col - 1
-            adj = F.when(dof > 0, 1 - (1 - r2) * (F.col("n_valid") - 1) / dof)
-        rows.append(F.struct(
-            F.lit(s.name).alias("spec_name"), F.lit(s.position).alias("position"),
-            F.col(FOLD).alias("fold"), n_train.cast("long").alias("n_train"),
-            F.col("n_valid").cast("long").alias("n_valid"), p_col.cast("int").alias("p"),
-            F.col(f"mae{i}").alias("mae"), F.sqrt(F.col(f"mseq{i}")).alias("rmse"),
-            r2.cast("double").alias("r2"), adj.cast("double").alias("adjusted_r2"),
-            F.col(f"bias{i}").alias("bias")))
-    return per_fold.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return error_metrics(held_out_errors(lf.frame, lf.layout, [_candidates(lf)]))
+
+
+def error_metrics(sums: DataFrame) -> DataFrame:
+    """The metrics of summed held-out errors."""
+    n, constant = F.col("n"), F.col("constant")
+
+    def mean(c: str) -> Column:
+        # A benchmark without training rows has no value and no error.
+        return F.when(~(constant & F.isnan(c)), F.col(c) / n)
+
+    var_y = F.when(F.col("low") < F.col("high"), F.col("y2") / n - F.pow(F.col("y") / n, 2)).otherwise(0.0)
+    r2 = F.when(~constant, F.when(var_y > 0, 1 - mean("squared_point") / var_y).otherwise(0.0))
+    dof = n - F.col("p") - 1
+    adjusted = F.when(constant, 0.0).when(dof > 0, 1 - (1 - r2) * (n - 1) / dof)
+    return sums.select(
+        "draw", "spec_name", "position", "fold", "n_train", n.alias("n_valid"), "p", mean("absolute").alias("mae"),
+        F.sqrt(mean("squared")).alias("rmse"), r2.alias("r2"), adjusted.alias("adjusted_r2"), mean("error").alias("bias"))
+
+
+def repeated_metrics(frame: DataFrame, specs: Sequence[ModelSpec], key: str, draws: dict[int, Column],
+                     profile: FrameProfile) -> DataFrame:
+    """``fold_metrics`` for several draws of folds, told apart by the column draw.
+
+    ``draws`` has a column of folds for each, and ``profile`` is that of the frame
+    without folds. All draws share one scan for moments, which also tell sizes, sums
+    and levels of every fold, and one for scoring; each has a small one for its medians.
+    """
+    numeric, categorical, _ = union_terms(specs)
+    layout = _layout_of(numeric, categorical, profile.levels, profile.means)
+    names = [f"_draw{d}" for d in draws]
+    frame = frame.select("*", *[fold.cast("int").alias(name) for name, fold in zip(names, draws.values())])
+    moments = fold_moments(frame, layout, names)
+    rows = sum(profile.fold_sizes.values())
+    middle = {t: profile.middle[t] for t in [*numeric, LABEL]
+              if t in profile.middle and (t == LABEL or sum(n for n, _ in profile.sums[t].values()) < rows)}
+
+    def fitted(name: str, grams: dict) -> LadderFits:
+        own, counts = folds_of_moments(profile, layout, grams)
+        sets = sorted(grams)
+        medians, _ = exact_medians(frame.withColumn(FOLD, F.col(name)), numeric, [], middle, sets, list(middle))
+        stats = learned_stats(specs, own, medians, counts, sets)
+        return fit_specs(LadderFits([], stats, layout, {}, frame, key, grams), specs)
+
+    fits = concurrently([lambda n=n, g=g: fitted(n, g) for n, g in zip(names, moments)])
+    sums = held_out_errors(frame, layout, [_candidates(lf) for lf in fits], names)
+    numbers = F.array(*[F.lit(d) for d in draws])
+    return error_metrics(sums).withColumn("draw", F.get(numbers, F.col("draw")))
 
 
 def leaderboard(metrics: DataFrame) -> DataFrame:

@@ -7,17 +7,17 @@ turned into the level 'Missing'.
 
 A *training set* is identified by an integer: fold ``g`` means "all planned
 rows outside fold g" and ``FULL`` means "all labelled rows". Fill medians,
-means and level sets are learned per training set from one value-frequency
-aggregate: rows are first counted per (fold, term, value) with map-side
-partial aggregation, and only that compact table is expanded to the
-training sets it belongs to. The work after the first shuffle is
-proportional to the number of distinct values, not to the number of rows.
+means and level sets are learned per training set from sums per fold and one
+value-frequency aggregate: rows are counted per (fold, term, value) with
+map-side partial aggregation. Only values near the middle are told apart there,
+as no others can be a median, so little of a continuous term is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from math import isfinite
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,12 @@ LABEL = "label"
 # column needs hashing or grouping before it is one-hot encoded.
 MAX_LEVELS = 2000
 
+# Share of a fold's values on each side of its median that are told apart when
+# medians are searched, and the size of the sketches that find this stretch. Their
+# error in rank is about a third of the share.
+MIDDLE = 0.03
+MIDDLE_SKETCH = 400
+
 
 def model_frame(sales: DataFrame, specs: Sequence[ModelSpec], key: str, label: str,
                 raw_numeric: Sequence[str] | None = None,
@@ -104,15 +110,21 @@ class DesignStats:
 
 
 def _value_counts(frame: DataFrame, terms: Sequence[str], categorical: Sequence[str],
-                  numbers: bool = True) -> DataFrame:
+                  middle: dict[str, tuple[float, float]]) -> DataFrame:
     """(fold, idx, x, level, cnt): counts of each numeric value and each level.
 
     Numeric terms use idx 0..T-1 (the label is idx T) with x set; categoricals
-    use idx T+1.. with level set. Without ``numbers``, categoricals only.
+    use idx T+1.. with level set. Only terms with a stretch in ``middle`` are
+    counted; values below and above it become minus and plus infinity.
     """
-    items = [F.struct(F.lit(i).alias("idx"), F.col(t).alias("x"),
+    def near(t: str) -> Column:
+        low, high = middle[t]
+        return (F.when(F.col(t) < F.lit(low), F.lit(float("-inf")))
+                .when(F.col(t) > F.lit(high), F.lit(float("inf"))).otherwise(F.col(t)))
+
+    items = [F.struct(F.lit(i).alias("idx"), near(t).alias("x"),
                       F.lit(None).cast("string").alias("level"))
-             for i, t in enumerate([*terms, LABEL] if numbers else [])]
+             for i, t in enumerate([*terms, LABEL]) if t in middle]
     base = len(terms) + 1
     items += [F.struct(F.lit(base + j).alias("idx"), F.lit(None).cast("double").alias("x"),
                        F.col(c).alias("level"))
@@ -139,6 +151,8 @@ class FrameProfile:
     planned_missing: dict       # {term: missing values among rows with a fold}
     means: dict                 # {term or LABEL: mean over all rows}
     levels: dict                # {categorical: sorted levels over all rows}
+    sums: dict                  # {term or LABEL: {fold or None: (values, their sum)}}
+    middle: dict                # {term or LABEL: stretch that holds the median of any set of folds}
 
 
 def frame_profile(frame: DataFrame, terms: Sequence[str],
@@ -148,19 +162,33 @@ def frame_profile(frame: DataFrame, terms: Sequence[str],
     Run on a freshly cached frame, this is also the action that fills the
     cache. Level sets are gathered per fold (bounded by the columns'
     cardinality, checked against ``MAX_LEVELS``).
+
+    The median of several folds together lies between the smallest and the largest
+    of their own, so sketches of single folds tell where to look for it.
     """
     valued = [*terms, LABEL]
+
+    def around(t: str) -> Column:
+        sketch = F.kll_sketch_agg_double(F.col(t), MIDDLE_SKETCH)
+        return F.when(F.count(F.col(t)) > 0, F.array(*[
+            F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5 - MIDDLE, 0.5 + MIDDLE)]))
+
     rows = frame.groupBy(FOLD).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(t).isNull()).alias(f"_m{i}") for i, t in enumerate(terms)],
         *[F.sum(F.col(t)).alias(f"_s{i}") for i, t in enumerate(valued)],
         *[F.count(F.col(t)).alias(f"_c{i}") for i, t in enumerate(valued)],
+        *[around(t).alias(f"_q{i}") for i, t in enumerate(valued)],
         *[F.collect_set(F.col(c)).alias(f"_l{j}") for j, c in enumerate(categorical)]).collect()
     sizes = {r[FOLD]: int(r["_n"]) for r in rows}
     missing = {t: sum(int(r[f"_m{i}"]) for r in rows if r[FOLD] is not None)
                for i, t in enumerate(terms)}
-    means = {}
+    means, sums, middle = {}, {}, {}
     for i, t in enumerate(valued):
+        sums[t] = {r[FOLD]: (int(r[f"_c{i}"]), float(r[f"_s{i}"] or 0.0)) for r in rows}
+        found = [r[f"_q{i}"] for r in rows if r[f"_q{i}"]]
+        if found:
+            middle[t] = min(q[0] for q in found), max(q[1] for q in found)
         n = sum(int(r[f"_c{i}"]) for r in rows)
         means[t] = sum(float(r[f"_s{i}"] or 0.0) for r in rows) / n if n else None
     levels = {}
@@ -170,109 +198,122 @@ def frame_profile(frame: DataFrame, terms: Sequence[str],
             raise ValueError(f"categorical column {c!r} has {len(lv)} levels; "
                              f"at most {MAX_LEVELS} can be one-hot encoded")
         levels[c] = lv
-    return FrameProfile(sizes, missing, means, levels)
+    return FrameProfile(sizes, missing, means, levels, sums, middle)
 
 
-def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], approx: bool = False,
-                 sketch_k: int = 8192, fold_sizes: dict | None = None,
-                 planned_missing: dict[str, int] | None = None,
+def design_stats(frame: DataFrame, specs: Sequence[ModelSpec], profile: FrameProfile,
+                 approx: bool = False, sketch_k: int = 8192,
                  all_medians: bool = True, growing: bool = False) -> DesignStats:
     """Learn fills and levels for every training set in one small action.
 
-    Rows are first counted per (fold, term, value). Each training set's
-    statistics are then aggregates over that table with the counts of its
-    held-out fold masked to zero: exact medians are ``percentile(value, 0.5,
-    masked count)``, so no row and no count is copied per training set. With
-    ``approx`` each fold's values go into a KLL sketch instead, and a
-    training set's median comes from merging the sketches of its folds.
-    ``fold_sizes`` ({fold: rows}, NULL for unplanned rows) skips the action
-    that would otherwise count them.
+    Counts and means add up from the ``profile`` of the frame. Rows are counted per
+    (fold, term, value near the middle). Medians are then aggregates over that
+    table with the counts of the held-out fold masked to zero: exact medians are
+    ``percentile(value, 0.5, masked count)``, so no row and no count is copied
+    per training set. With ``approx`` each fold's values go into a KLL sketch
+    instead, and a training set's median comes from merging the sketches of its folds.
 
     A fold's fill median only changes out-of-fold predictions when the term
-    has missing values among the planned rows; with ``all_medians`` off and
-    ``planned_missing`` given, per-fold medians of complete terms are left
-    out (their fill is never applied) while full-data medians, which score
-    new requests, are always computed.
+    has missing values among the planned rows; with ``all_medians`` off, per-fold
+    medians of complete terms are left out (their fill is never applied) while
+    full-data medians, which score new requests, are always computed.
 
     With ``growing``, folds are in order and each learns from those before it;
     the first only teaches.
     """
-    numeric, categorical, derived = union_terms(list(specs))
-    if fold_sizes is None:
-        fold_sizes = {r[FOLD]: int(r["n"]) for r in
-                      frame.groupBy(FOLD).agg(F.count(F.lit(1)).alias("n")).collect()}
-    folds = sorted(int(f) for f in fold_sizes if f is not None)
-    if growing:
-        folds = folds[1:]
-    valid_rows = {int(f): int(n) for f, n in fold_sizes.items() if f is not None}
-    sets = [*folds, FULL]
-
-    # Approximate statistics of numeric terms come from sketches alone.
-    counts = _value_counts(frame, numeric, categorical, numbers=not approx)
-    present = F.col("x").isNotNull()
-    if all_medians or planned_missing is None:
-        fold_median_idx = list(range(len(numeric) + 1))
+    numeric, categorical, _ = union_terms(list(specs))
+    sets = training_sets(profile, growing)
+    if approx:
+        medians = {(int(r["set"]), [*numeric, LABEL][int(r["idx"])]): r["median"]
+                   for r in _sketched_terms(frame, numeric, [t for t in sets if t != FULL], sketch_k)}
+        levels = _level_counts(_value_counts(frame, numeric, categorical, {}), len(numeric)).collect() if categorical else []
     else:
-        fold_median_idx = [i for i, t in enumerate(numeric) if planned_missing.get(t, 1) > 0]
-        fold_median_idx.append(len(numeric))   # the label: the benchmark's fold medians
-    needs_fold_median = F.col("idx").isin(*fold_median_idx)
+        medians, levels = exact_medians(frame, numeric, categorical, profile.middle, sets,
+                                        [*numeric, LABEL] if all_medians else incomplete_terms(profile), growing)
+    counts = {c: {} for c in categorical}
+    for r in levels:
+        counts[categorical[int(r["idx"]) - len(numeric) - 1]].setdefault(r["set"], {})[r["level"]] = int(r["n_present"])
+    return learned_stats(specs, profile, medians, counts, sets, growing)
+
+
+def training_sets(profile: FrameProfile, growing: bool = False) -> list[int]:
+    """The folds to hold out, in order, and the full data; none without rows."""
+    folds = sorted(int(f) for f in profile.fold_sizes if f is not None)
+    return [*(folds[1:] if growing else folds), FULL] if profile.fold_sizes else []
+
+
+def incomplete_terms(profile: FrameProfile) -> list[str]:
+    """Terms whose fill is applied to rows with a fold, and the label, whose median
+    is the benchmark."""
+    return [*(t for t, n in profile.planned_missing.items() if n > 0), LABEL]
+
+
+def learned_stats(specs: Sequence[ModelSpec], profile: FrameProfile, medians: dict, counts: dict,
+                  sets: Sequence[int], growing: bool = False) -> DesignStats:
+    """The statistics of training sets, added up from those of folds.
+
+    ``medians`` go by (training set, term), ``counts`` are rows by category, fold and level.
+    """
+    numeric, categorical, derived = union_terms(list(specs))
+
+    def teaches(f: int | None, t: int) -> bool:
+        return t == FULL or f is not None and (f < t if growing else f != t)
+
+    train: dict[int, TrainingStats] = {}
+    for t in sets:
+        rows = sum(n for f, n in profile.fold_sizes.items() if teaches(f, t))
+        ts = train[t] = TrainingStats(rows)
+        for name in [*numeric, LABEL]:
+            held = [v for f, v in profile.sums[name].items() if teaches(f, t)]
+            n = sum(v[0] for v in held)
+            ts.terms[name] = TermStats(n, rows - n, sum(v[1] for v in held) / n if n else None, medians.get((t, name)) if n else None)
+        for c, by_fold in counts.items():
+            own = ts.levels.setdefault(c, {})
+            for f, levels in by_fold.items():
+                if teaches(f, t):
+                    for level, n in levels.items():
+                        own[level] = own.get(level, 0) + n
+    return DesignStats(numeric, categorical, derived, [t for t in sets if t != FULL], train,
+                       {int(f): int(n) for f, n in profile.fold_sizes.items() if f is not None}, profile.levels)
+
+
+def _level_counts(counts: DataFrame, n_terms: int) -> DataFrame:
+    """Rows per (fold, categorical column, level), in the layout of the medians."""
+    return counts.where(F.col("idx") > n_terms).select(
+        F.lit("level").alias("kind"), F.col(FOLD).alias("set"), "idx", "level", F.col("cnt").alias("n_present"),
+        F.lit(None).cast("double").alias("median"))
+
+
+def exact_medians(frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], middle: dict[str, tuple[float, float]],
+                  sets: Sequence[int], per_fold: Sequence[str], growing: bool = False) -> tuple[dict, list]:
+    """Medians by (training set, term) of the terms in ``middle``, and the counts of
+    levels. Only those in ``per_fold`` have medians without a fold.
+
+    A median outside the stretch that was told apart comes out infinite or not a
+    number; such terms are counted again with all their values.
+    """
+    names = [*numeric, LABEL]
+    counts = _value_counts(frame, numeric, categorical, middle)
+    needs_fold_median = F.col("idx").isin(*[i for i, t in enumerate(names) if t in per_fold])
     aggs = []
     for t in sets:
         w = (F.col("cnt") if t == FULL else
              F.when(F.col(FOLD) < t if growing else F.col(FOLD) != t, F.col("cnt")).otherwise(0))
-        aggs += [F.sum(F.when(present, w).otherwise(0)).alias(f"p{t}"),
-                 F.sum(F.when(~present, w).otherwise(0)).alias(f"m{t}"),
-                 F.sum(F.when(present, F.col("x") * w)).alias(f"s{t}")]
-        value = F.when(present if t == FULL else present & needs_fold_median, F.col("x"))
-        aggs.append(F.percentile(value, F.lit(0.5), w).alias(f"q{t}"))
-    wide = counts.where(F.col("idx") <= len(numeric)).groupBy("idx").agg(*aggs)
-    term_stats = wide.select("idx", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("set"), F.col(f"p{t}").alias("n_present"),
-                 F.col(f"m{t}").alias("n_missing"), F.col(f"s{t}").alias("sum_x"),
-                 F.col(f"q{t}").alias("median"))
-        for t in sets])).alias("r")).select(
+        value = F.col("x") if t == FULL else F.when(needs_fold_median, F.col("x"))
+        aggs.append(F.struct(F.lit(t).alias("set"), F.percentile(value, F.lit(0.5), w).alias("median")))
+    if not aggs or not (middle or categorical):
+        return {}, []
+    terms = counts.where(F.col("idx") <= len(numeric)).groupBy("idx").agg(F.array(*aggs).alias("r")).select(
+        "idx", F.explode("r").alias("r")).select(
         F.lit("term").alias("kind"), "r.set", "idx", F.lit(None).cast("string").alias("level"),
-        "r.n_present", "r.n_missing", "r.sum_x", "r.median")
-    level_stats = counts.where(F.col("idx") > len(numeric)).groupBy(FOLD, "idx", "level") \
-        .agg(F.sum("cnt").alias("cnt")).select(
-        F.lit("level").alias("kind"), F.col(FOLD).alias("set"), "idx", "level",
-        F.col("cnt").alias("n_present"), F.lit(0).cast("long").alias("n_missing"),
-        F.lit(None).cast("double").alias("sum_x"), F.lit(None).cast("double").alias("median"))
-    collected = (level_stats if approx else term_stats.unionByName(level_stats)).collect()
-    cat_rows = [r for r in collected if r["kind"] == "level"]
-    term_rows = (_sketched_terms(frame, numeric, folds, sketch_k) if approx
-                 else [r for r in collected if r["kind"] == "term"])
-
-    names = [*numeric, LABEL]
-    train: dict[int, TrainingStats] = {}
-    for r in term_rows:
-        t = int(r["set"])
-        ts = train.setdefault(t, TrainingStats(0))
-        name = names[int(r["idx"])]
-        n_present = int(r["n_present"] or 0)
-        mean = (r["sum_x"] / n_present) if n_present else None
-        med = r["median"] if n_present else None
-        ts.terms[name] = TermStats(n_present, int(r["n_missing"] or 0), mean, med)
-        if name == LABEL:
-            ts.n_rows = n_present + int(r["n_missing"] or 0)
-
-    all_levels: dict[str, set[str]] = {c: set() for c in categorical}
-    base = len(numeric) + 1
-    for r in cat_rows:
-        col = categorical[int(r["idx"]) - base]
-        level, cnt, f = r["level"], int(r["n_present"]), r["set"]
-        all_levels[col].add(level)
-        members = [FULL] if f is None else [g for g in folds if (f < g if growing else g != f)] + [FULL]
-        for t in members:
-            ts = train.setdefault(t, TrainingStats(0))
-            ts.levels.setdefault(col, {})
-            ts.levels[col][level] = ts.levels[col].get(level, 0) + cnt
-    for col, lv in all_levels.items():
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"categorical column {col!r} has {len(lv)} levels; "
-                             f"at most {MAX_LEVELS} can be one-hot encoded")
-    return DesignStats(numeric, categorical, derived, folds, train, valid_rows,
-                       {c: sorted(v) for c, v in all_levels.items()})
+        F.lit(None).cast("long").alias("n_present"), "r.median")
+    rows = terms.unionByName(_level_counts(counts, len(numeric))).collect()
+    medians = {(int(r["set"]), names[int(r["idx"])]): r["median"] for r in rows if r["kind"] == "term"}
+    everything = (float("-inf"), float("inf"))
+    again = {t: everything for (_, t), m in medians.items() if m is not None and not isfinite(m) and middle[t] != everything}
+    if again:
+        medians |= exact_medians(frame, numeric, [], again, sets, per_fold, growing)[0]
+    return medians, [r for r in rows if r["kind"] == "level"]
 
 
 def _sketched_terms(frame: DataFrame, numeric: Sequence[str], folds: Sequence[int], k: int) -> list[dict]:

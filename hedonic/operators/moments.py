@@ -27,8 +27,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hedonic.operators.design import FOLD, LABEL
 
@@ -73,99 +75,160 @@ class Layout:
         return self.label + 1
 
 
-def _design_block(batch: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    n = batch.num_rows
-    w = np.zeros((n, layout.width))
-    w[:, 0] = 1.0
+def _design_block(batch: pa.RecordBatch, layout: Layout) -> np.ndarray:
+    """The transpose of ``W`` for the rows of a batch, so that columns of ``W`` are contiguous."""
+    w = np.zeros((layout.width, batch.num_rows))
+    w[0] = 1.0
     for t, name in enumerate(layout.terms):
         x = batch.column(name).to_numpy(zero_copy_only=False).astype(float)
         miss = np.isnan(x)
-        w[:, layout.value(t)] = np.where(miss, 0.0, x - layout.shifts[t])
-        w[:, layout.flag(t)] = miss
+        w[layout.value(t)] = np.where(miss, 0.0, x - layout.shifts[t])
+        w[layout.flag(t)] = miss
     for c, name in enumerate(layout.categorical):
-        values = batch.column(name).to_pandas()
-        codes = values.map({lv: i for i, lv in enumerate(layout.levels[c])}).to_numpy()
-        known = ~np.isnan(codes.astype(float))
-        rows = np.nonzero(known)[0]
-        w[rows, layout.dummy_base(c) + codes[known].astype(int)] = 1.0
-    y = batch.column(LABEL).to_numpy(zero_copy_only=False).astype(float)
-    w[:, layout.label] = y - layout.label_shift
-    fold = batch.column(FOLD).to_numpy(zero_copy_only=False)
-    fold = np.where(np.isnan(fold.astype(float)), UNPLANNED, fold).astype(np.int64)
-    return w, fold
-
-
-def _gram_partition(layout: Layout):
+        codes = pc.index_in(batch.column(name), pa.array(layout.levels[c], pa.string())).to_numpy(zero_copy_only=False)
+        rows = np.nonzero(~np.isnan(codes.astype(float)))[0]
+        w[layout.dummy_base(c) + codes[rows].astype(int), rows] = 1.0
+    w[layout.label] = batch.column(LABEL).to_numpy(zero_copy_only=False).astype(float) - layout.label_shift
+    return w
+
+
+def _by_fold(batch: pa.RecordBatch, fold: str, w: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each fold of a batch with its part of ``w``."""
+    folds = batch.column(fold).to_numpy(zero_copy_only=False).astype(float)
+    folds = np.where(np.isnan(folds), UNPLANNED, folds).astype(np.int64)
+    for f in np.unique(folds):
+        yield int(f), w[:, np.nonzero(folds == f)[0]]
+
+
+def _packed(acc: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
+    keys = sorted(acc)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.int32()),
+         pa.array([acc[k].tobytes() for k in keys], type=pa.binary())], names=["draw", "fold", "gram"])
+
+
+def _gram_partition(layout: Layout, draws: Sequence[str]):
     """Per task: the packed upper triangle of ``WᵀW`` for each fold it saw."""
     iu, ju = np.triu_indices(layout.width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[int, np.ndarray] = {}
+        acc: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            w, fold = _design_block(batch, layout)
-            for f in np.unique(fold):
-                part = w[fold == f]
-                g = acc.get(int(f))
-                acc[int(f)] = part.T @ part if g is None else g + part.T @ part
+            w = _design_block(batch, layout)
+            for d, column in enumerate(draws):
+                for f, part in _by_fold(batch, column, w):
+                    acc[d, f] = acc.get((d, f), 0.0) + part @ part.T
         if acc:
-            folds = sorted(acc)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(folds, dtype=np.int32)),
-                 pa.array([acc[f][iu, ju].tobytes() for f in folds], type=pa.binary())],
-                names=["fold", "gram"])
+            yield _packed({k: g[iu, ju] for k, g in acc.items()})
     return run
 
 
 def _sum_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up packed triangles per fold within one partition."""
-    acc: dict[int, np.ndarray] = {}
+    acc: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        folds = batch.column("fold").to_pylist()
-        grams = batch.column("gram").to_pylist()
-        for f, g in zip(folds, grams):
-            v = np.frombuffer(g, dtype=np.float64)
-            acc[f] = v.copy() if f not in acc else acc[f] + v
+        for d, f, g in zip(*(column.to_pylist() for column in batch.columns)):
+            acc[d, f] = acc.get((d, f), 0.0) + np.frombuffer(g, dtype=np.float64)
     if acc:
-        folds = sorted(acc)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(folds, dtype=np.int32)),
-             pa.array([acc[f].tobytes() for f in folds], type=pa.binary())],
-            names=["fold", "gram"])
+        yield _packed(acc)
 
 
 # Partial sums that one task, or the driver, adds up for each fold at most.
 REDUCE_WIDTH = 32
 
 
-def fold_moments(frame: DataFrame, layout: Layout) -> dict[int, np.ndarray]:
+def fold_moments(frame: DataFrame, layout: Layout, draws: Sequence[str] = (FOLD,)) -> list[dict[int, np.ndarray]]:
     """``WᵀW`` per fold (``UNPLANNED`` for rows without one), summed across tasks.
 
+    ``draws`` names columns of folds; each has its own moments, all from one scan.
+
     A tree reduction: every task emits one packed triangle per fold, and
     round-robin exchanges spread them over fewer and fewer tasks, which add up
     their share, until the driver can add the rest. An exchange carries one row
     per (task, fold), not one per matrix entry.
     """
-    cols = [FOLD, LABEL, *layout.terms, *layout.categorical]
-    schema = "fold int, gram binary"
-    per_task = frame.select(*cols).mapInArrow(_gram_partition(layout), schema)
+    schema = "draw int, fold int, gram binary"
+    per_task = frame.select(*draws, LABEL, *layout.terms, *layout.categorical).mapInArrow(_gram_partition(layout, draws), schema)
     tasks = frame.rdd.getNumPartitions()
     while tasks > REDUCE_WIDTH:
         tasks = -(-tasks // REDUCE_WIDTH)
         per_task = per_task.repartition(tasks).mapInArrow(_sum_packed, schema)
-    partial = per_task.collect()
     iu, ju = np.triu_indices(layout.width)
-    out: dict[int, np.ndarray] = {}
-    for r in partial:
-        v = np.frombuffer(r["gram"], dtype=np.float64)
-        g = out.setdefault(int(r["fold"]), np.zeros((layout.width, layout.width)))
-        g[iu, ju] += v
-    for g in out.values():
-        g[ju, iu] = g[iu, ju]
+    out: list[dict[int, np.ndarray]] = [{} for _ in draws]
+    for r in per_task.collect():
+        g = out[r["draw"]].setdefault(int(r["fold"]), np.zeros((layout.width, layout.width)))
+        g[iu, ju] += np.frombuffer(r["gram"], dtype=np.float64)
+    for per_fold in out:
+        for g in per_fold.values():
+            g[ju, iu] = g[iu, ju]
     return out
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """What scores the held-out rows of one fold: weights of the columns of ``W``
+    for the prediction, and for the value that squared errors are taken from."""
+
+    spec: str
+    position: int
+    n_train: int
+    p: int
+    constant: bool
+    point: np.ndarray
+    centre: np.ndarray
+
+
+ERROR_KEYS = ["draw", "fold", "spec_name", "position", "n_train", "p", "constant"]
+ERROR_SUMS = ["n", "absolute", "squared", "squared_point", "error", "y", "y2"]
+
+
+def held_out_errors(frame: DataFrame, layout: Layout, candidates: Sequence[dict[int, list[Candidate]]],
+                    draws: Sequence[str] = (FOLD,)) -> DataFrame:
+    """Sums of the errors of every candidate on the rows of its fold.
+
+    ``candidates`` has a list by fold for each column of ``draws``. One product of
+    matrices predicts a fold's rows for all its candidates. ``y`` is the label less
+    its shift; low and high are its extremes.
+    """
+    weights = [{f: (np.array([c.point for c in cs]), np.array([c.centre for c in cs])) for f, cs in by.items() if cs} for by in candidates]
+    facts = [{f: [(c.spec, c.position, c.n_train, c.p, c.constant) for c in cs] for f, cs in by.items()} for by in candidates]
+    types = [pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.int64(), *[pa.float64()] * 8]
+    names = [*ERROR_KEYS, *ERROR_SUMS, "low", "high"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        ends: dict[tuple[int, int], tuple[float, float]] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            w = _design_block(batch, layout)
+            for d, column in enumerate(draws):
+                for f, part in _by_fold(batch, column, w):
+                    if f not in weights[d]:
+                        continue
+                    point, centre = weights[d][f]
+                    y = part[layout.label]
+                    # Weights give whole prices, so the label gets its shift back.
+                    e = y + layout.label_shift - point @ part
+                    q = y + layout.label_shift - centre @ part
+                    every = np.ones(len(point))
+                    own = np.stack([every * len(y), np.abs(e).sum(1), (q * q).sum(1), (e * e).sum(1), e.sum(1), every * y.sum(), every * (y @ y)])
+                    sums[d, f] = sums.get((d, f), 0.0) + own
+                    low, high = ends.get((d, f), (np.inf, -np.inf))
+                    ends[d, f] = min(low, y.min()), max(high, y.max())
+        rows = [(d, f, *fact, int(own[0]), *own[1:].tolist(), *ends[d, f])
+                for (d, f), total in sums.items() for fact, own in zip(facts[d][f], total.T)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=names)
+
+    schema = ("draw int, fold int, spec_name string, position int, n_train long, p int, constant boolean, n long, "
+              + ", ".join(f"{c} double" for c in names[len(ERROR_KEYS) + 1:]))
+    return (frame.select(*draws, LABEL, *layout.terms, *layout.categorical).mapInArrow(run, schema).groupBy(*ERROR_KEYS)
+            .agg(*[F.sum(c).alias(c) for c in ERROR_SUMS], F.min("low").alias("low"), F.max("high").alias("high")))
+
+
 def training_moments(moments: dict[int, np.ndarray], train: int, folds: Sequence[int],
                      full: int, growing: bool = False) -> np.ndarray:
     """Moments of a training set: all folds but ``train`` (with ``growing`` those

@@ -176,6 +176,24 @@ def fit_from_moments(spec: ModelSpec, train: int, gram: np.ndarray, layout: Layo
                coef=[float(b) for b in beta], rank=rank, sse=max(sse, 0.0), sst=max(syy, 0.0))
 
 
+def fit_weights(fit: Fit, layout: Layout) -> np.ndarray:
+    """The fit as weights of the columns of the extended design."""
+    t_index = {t: i for i, t in enumerate(layout.terms)}
+    weights = np.zeros(layout.width)
+    weights[0] = fit.intercept
+    for term, b in zip(fit.numeric, fit.coef):
+        t = t_index[term]
+        weights[0] += b * layout.shifts[t]
+        weights[layout.value(t)] = b
+        weights[layout.flag(t)] = b * (fit.fills[term] - layout.shifts[t])
+    for c in fit.categorical:
+        i = layout.categorical.index(c)
+        known = fit.level_coefficients(c)
+        base = layout.dummy_base(i)
+        weights[base:base + len(layout.levels[i])] = [known.get(lv, 0.0) for lv in layout.levels[i]]
+    return weights
+
+
 # ---------------------------------------------------------------------------
 # Scoring columns (built as SQL text: one JVM call however many coefficients)
 

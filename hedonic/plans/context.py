@@ -91,6 +91,9 @@ class SalesData:
         specs = self.main if specs is None else specs
         plan = folds if isinstance(folds, Column) else self.plan(folds) if folds else None
         sales = self.tables.house_sales if sales is None else sales
+        if isinstance(plan, DataFrame):
+            # Keys take many times the room in memory that they take in files.
+            plan = plan.hint("merge")
         f = design.model_frame(sales, specs, S.KEY, S.LABEL, S.MODEL_NUMERICS, plan, carry=carry)
         if not keep:
             return f, None
@@ -120,6 +123,12 @@ class SalesData:
                                    with_folds=folds is not None, profile=profile,
                                    all_medians=all_medians, design_only=design_only, growing=growing)
 
+    def repeated_metrics(self, draws: dict[int, Column]) -> DataFrame:
+        """Held-out errors of the main ladder for several draws of folds."""
+        self.check_main_specs()
+        frame, profile = self._frame(self.main, None, True, ())
+        return crossval.repeated_metrics(frame, self.main, S.KEY, draws, profile)
+
     def selection(self, carry: tuple[str, ...] = ()) -> "Selection":
         """Cross-validate the ladder, apply the 1% rule, keep the full-data fits."""
         from hedonic.operators import selection as sel

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as BF
 from sale_data import data_root
-from hedonic.operators import crossval
+from hedonic.operators import crossval, design, records
 from hedonic.plans import fitting, validation
 from hedonic.plans.context import SalesData
+from hedonic.specs import ModelSpec
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -121,3 +124,40 @@ def test_design_matrix_matches_bruteforce_design(spark):
     g = sorted(zip(got.sale_id, got.label, map(tuple, np.vstack(got.features.to_numpy()))))
     w = sorted(zip(d.sale_id, d.sale_price, map(tuple, want)))
     assert g == w
+
+
+def test_medians_are_exact_where_only_the_middle_is_counted(spark):
+    draw = np.random.default_rng(5)
+    # Made-up values: fold 3 lies apart from the others, and one term has gaps.
+    d = pd.DataFrame({"sale_id": range(6000), "fold": [i % 4 for i in range(6000)], "label": draw.lognormal(12, 1, 6000), "a": draw.normal(size=6000)})
+    d["a"] = (d.a + 50 * (d.fold == 3)).where(d.sale_id % 7 > 0)
+    spec = ModelSpec("s", 1, numeric=("a",))
+    frame = spark.createDataFrame(d).withColumn("a", F.expr("nullif(a, double('NaN'))")).withColumn("fold", F.col("fold").cast("int"))
+    profile = design.frame_profile(frame, ["a"])
+    stats = design.design_stats(frame, [spec], profile)
+    wrong = {t: (1e9, 2e9) for t in profile.middle}
+    again = design.design_stats(frame, [spec], replace(profile, middle=wrong))
+    for t, ts in stats.train.items():
+        for term in ("a", "label"):
+            values = d[d.fold != t][term]
+            assert ts.terms[term].median == again.train[t].terms[term].median == values.median()
+            assert (ts.terms[term].n_present, ts.terms[term].n_missing) == (values.count(), values.isna().sum())
+    counted = design._value_counts(frame, ["a"], [], profile.middle).where("idx = 1").count()
+    assert counted < 0.2 * len(d)
+
+
+def test_repeated_draws_equal_single_comparisons(spark, folder):
+    data = SalesData(spark, folder)
+    draws = {seed: records.fold_of(F.col("sale_id"), 3, seed) for seed in (1, 2)}
+    together = data.repeated_metrics(draws).toPandas()
+    for seed, fold in draws.items():
+        want = crossval.fold_metrics(data.fits(folds=fold)).toPandas().set_index(["spec_name", "fold"]).sort_index()
+        got = together[together.draw == seed].set_index(["spec_name", "fold"]).sort_index()
+        assert list(got.index) == list(want.index)
+        for c in ("n_train", "n_valid", "p", "mae", "rmse"):
+            np.testing.assert_allclose(got[c].astype(float), want[c].astype(float), rtol=1e-9)
+
+
+def test_fold_plan_is_not_broadcast(spark, folder):
+    plan = SalesData(spark, folder).frame(keep=False)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
