@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,16 +102,17 @@ def scoring_drift(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def cv_selection_stability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often each spec is best and selected when the folds are drawn anew.
 
-    The ladder is compared once for each seed of the hash folds. Writes the
-    leaderboard and selection of every seed.
+    The ladder is compared once for each seed of the hash folds, all seeds in the
+    same scans. Writes the leaderboard and selection of every seed.
     """
     folder = output_dir or run_folder(spark, "cv_selection_stability")
     data = SalesData(spark, data_dir)
-    for seed in STABILITY_SEEDS:
-        lf = data.fits(folds=records.fold_of(F.col(S.KEY), HASH_FOLDS, seed))
-        lb = crossval.leaderboard(crossval.fold_metrics(lf))
-        (selection.parsimony_select(lb, data.benchmark.position).coalesce(1)
-         .write.mode("overwrite").parquet(f"{folder}/selections/seed={seed}"))
+    draws = {seed: records.fold_of(F.col(S.KEY), HASH_FOLDS, seed) for seed in STABILITY_SEEDS}
+    data.repeated_metrics(draws).coalesce(1).write.mode("overwrite").parquet(f"{folder}/fold_metrics")
+    metrics = spark.read.parquet(f"{folder}/fold_metrics")
+    chosen = [selection.parsimony_select(crossval.leaderboard(metrics.where(F.col("draw") == seed)), data.benchmark.position)
+              .withColumn("seed", F.lit(seed)) for seed in draws]
+    reduce(DataFrame.unionByName, chosen).coalesce(1).write.mode("overwrite").partitionBy("seed").parquet(f"{folder}/selections")
     runs = spark.read.parquet(f"{folder}/selections")
     return runs.groupBy(F.col("position").cast("int").alias("position"), "spec_name").agg(
         F.count("*").cast("int").alias("n_seeds"), F.count_if("is_best").cast("int").alias("times_best"),
