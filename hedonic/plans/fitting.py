@@ -151,8 +151,8 @@ def marginal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design rank of each spec and pairs of identical or collinear design columns.
 
-    Ranks come from orthogonal factors of the centred and scaled rows, and
-    correlations from the full-data moments. Constant numeric
+    Ranks come from one orthogonal factor of the centred and scaled columns of all
+    specs, and correlations from the full-data moments. Constant numeric
     columns are found from their filled extremes, and candidate pairs are
     confirmed identical (or not) with one exact comparison over the rows.
     """
@@ -170,21 +170,20 @@ def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
                     ).first()
     constant = {t for t in terms if ext[f"lo_{t}"] == ext[f"hi_{t}"]}
     candidates: list[tuple[str, str, str, F.Column, F.Column]] = []
+    varied: dict[str, tuple[F.Column, float, float]] = {}   # column, mean and spread of every feature that varies
+    used: dict[str, list[str]] = {}
     for s in specs:
         fit = lf.full_fit(s.name)
         names = fit.features
         if not names:
             continue
-        sxx = _design_covariance(lf, fit)
+        means, sxx = _design_covariance(lf, fit)
         sd = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
         nonconst = [i for i, n in enumerate(names)
                     if not (i < len(fit.numeric) and n in constant) and sd[i] > 0]
         cols = _design_columns(fit)
-        varied = frame.select(F.array(*[cols[i].cast("double") for i in nonconst]).alias("x"))
-        means = [F.avg(F.col("x")[k]).alias(f"m{k}") for k in range(len(nonconst))]
-        rank = design_rank(triangular_factor(varied, np.array(varied.agg(*means).first(), float),
-                                             sd[nonconst] / np.sqrt(fit.n_rows))) if nonconst else 0
-        out.append((s.name, "rank", None, None, rank))
+        used[s.name] = [names[i] for i in nonconst]
+        varied |= {names[i]: (cols[i].cast("double"), means[i], sd[i] / np.sqrt(fit.n_rows)) for i in nonconst}
         for i, n in enumerate(names):
             if i not in nonconst:
                 out.append((s.name, "constant", n, None, None))
@@ -193,6 +192,12 @@ def duplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
                 r = sxx[a, b] / (sd[a] * sd[b])
                 if abs(r) >= 1 - 1e-12:
                     candidates.append((s.name, names[a], names[b], cols[a], cols[b]))
+    if varied:
+        columns, shift, scale = zip(*varied.values())
+        factor = triangular_factor(frame.select(F.array(*columns).alias("x")), np.array(shift), np.array(scale))
+        place = {n: i for i, n in enumerate(varied)}
+    # The factor's columns of a spec have the singular values of that spec's design.
+    out += [(name, "rank", None, None, design_rank(factor[:, [place[n] for n in names]]) if names else 0) for name, names in used.items()]
     if candidates:
         checks = frame.agg(*[F.count_if(~a.eqNullSafe(b)).alias(f"d{i}")
                              for i, (_, _, _, a, b) in enumerate(candidates)]).first()
@@ -209,8 +214,8 @@ def _design_columns(fit: Fit) -> list[F.Column]:
     return cols
 
 
-def _design_covariance(lf, fit: Fit) -> np.ndarray:
-    """Centred cross-product matrix of a fit's full-data design, from the moments."""
+def _design_covariance(lf, fit: Fit) -> tuple[np.ndarray, np.ndarray]:
+    """Means and centred cross-product matrix of a fit's full-data design, from the moments."""
     from hedonic.operators.moments import training_moments
     layout = lf.layout
     gram = training_moments(lf.moments, FULL, lf.folds, FULL)
@@ -235,4 +240,5 @@ def _design_covariance(lf, fit: Fit) -> np.ndarray:
     m = a.T @ gram @ a
     n = m[0, 0]
     xbar = m[0, 1:] / n
-    return m[1:, 1:] - n * np.outer(xbar, xbar)
+    shifts = [layout.shifts[t_index[t]] for t in fit.numeric]
+    return xbar + np.array(shifts + [0.0] * (len(xbar) - len(shifts))), m[1:, 1:] - n * np.outer(xbar, xbar)
