@@ -7,7 +7,8 @@ are compared. A fixed share of all n-grams, somewhat more than prefixes need, co
 first in the order. Only these are counted, exactly, and once counted the few that
 documents share are left to join. Bounds from the sizes of the sets, from the position of the
 shared n-gram and from how the rest of the sets spreads over fixed ranges drop
-most pairs; what is left is verified once, on the full sets.
+most pairs; what is left is verified once, on the full sets. Documents that
+meet many others there are ordered anew, with all their n-grams counted.
 
 Documents with equal sets form one node. Of the links between nodes, as many
 are found as connect every group that the full set of links would connect:
@@ -156,6 +157,40 @@ def prefixes(documents: DataFrame, first: DataFrame, rule: Rule) -> DataFrame:
             .where(F.col("at") < rule.prefix_column(F.col("n"))).select("gram", "node", "n", "at", "has"))
 
 
+def texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each of ``nodes`` (node, doc_id, text_key): node, text."""
+    named = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
+    return named.join(nodes, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))).select("node", "text")
+
+
+def rarest_first(documents: DataFrame, nodes: DataFrame, rule: Rule) -> DataFrame:
+    """The n-grams that ``nodes`` (node, doc_id, text_key) share in their prefixes when
+    all their n-grams are counted among them. Columns are those of ``prefixes``.
+
+    Near copies of one text differ in n-grams that no other has. All of these now come
+    first, so copies that differ too much share nothing in their prefixes.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(1)):
+                own = [grams for _, grams in shingle_sets(part, rule.size)]
+                sizes = np.array([len(x) for x in own])
+                yield pa.record_batch([np.concatenate(own).view(np.int64), np.repeat(batch.column(0).slice(at, len(part)).to_numpy(), sizes),
+                                       np.repeat(sizes, sizes).astype(np.int32)], names=["gram", "node", "n"])
+                at += len(part)
+
+    gram, own = Window.partitionBy("gram"), Window.partitionBy("node")
+    shared = (texts_of(documents, nodes).mapInArrow(run, "gram long, node long, n int")
+              .withColumn("low", F.min("node").over(gram)).withColumn("high", F.max("node").over(gram)).where("low <> high")
+              .select("gram", "node", "n").dropDuplicates(["gram", "node"]).withColumn("has", F.count("*").over(gram)))
+    rank = F.row_number().over(own.orderBy("has", "gram"))
+    return (shared.withColumn("at", (F.col("n") - F.count("*").over(own) + rank - 1).cast("int"))
+            .where(F.col("at") < rule.prefix_column(F.col("n")))
+            .withColumn("has", F.count("*").over(gram)).where("has > 1").select("gram", "node", "n", "at", "has"))
+
+
 def similar(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray], rule: Rule) -> np.ndarray:
     """Whether ``sets`` number ``a`` and ``b`` reach the threshold, for each pair of
     numbers. Pairs are sorted by ``a``.
@@ -221,9 +256,7 @@ def linked_pairs(documents: DataFrame, candidates: DataFrame, blocks: DataFrame,
     placed = placed.select("a", "b", F.xxhash64("block_a", "block_b").alias("cell"))
     needed = placed.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
     concerned = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
-    named = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
-    own = (named.join(concerned, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))).select("node", "text")
-           .mapInArrow(sets, "node long, members binary").dropDuplicates(["node"]))
+    own = texts_of(documents, concerned).mapInArrow(sets, "node long, members binary").dropDuplicates(["node"])
     held = needed.hint("merge").join(own, "node").groupBy("cell").agg(F.collect_list(F.struct("node", "members")).alias("sets"))
     cells = placed.groupBy("cell").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
     return cells.hint("merge").join(held, "cell").select("pairs", "sets").mapInArrow(compare, "a long, b long")
@@ -268,7 +301,8 @@ def similar_components(documents: DataFrame, rule: Rule | None = None) -> DataFr
 
     few = shared.where(F.col("has") <= SMALL)
     links = stored(linked_pairs(documents, stored(fitting(pairs(few)).distinct(), "met-few"), placed, one, rule), "links-few")
-    many, level, last = shared.where(F.col("has") > SMALL), 0, False
+    crowded = shared.where(F.col("has") > SMALL).select("node").distinct().join(one, "node")
+    many, level, last = stored(rarest_first(documents, crowded, rule), "crowded"), 0, False
     while not last:
         # Nodes with the same smallest node within two links are connected, which
         # holds for all that met one leader. Longer chains can wait.

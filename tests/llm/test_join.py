@@ -53,6 +53,28 @@ def test_components_equal_all_pairs(documents, monkeypatch, rule, pairs_per_row)
     assert got == all_pairs(rows, rule)
 
 
+def test_copies_that_differ_too_much_are_hardly_compared(documents, monkeypatch):
+    """A large group of made-up copies of one text, few of which are linked."""
+    draw, words = random.Random(3), [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        own = list(words)
+        for k in draw.sample(range(4, 146), 1 if i % 20 == 0 else 5):
+            own[k] = f"new{i}-{k}"
+        rows.append((i, " ".join(own)))
+    compared = []
+    verify = ngram_join.linked_pairs
+
+    def counted(documents, candidates, *more):
+        compared.append(candidates.count())
+        return verify(documents, candidates, *more)
+
+    monkeypatch.setattr(ngram_join, "linked_pairs", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(documents(rows), Rule(4, 85)).collect()}
+    assert got == all_pairs(rows, Rule(4, 85))
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_one_row_of_each_group_stays(documents):
     a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
     rows = [(5, a), (3, a + " end"), (3, a + " end"), (None, a), (7, b), (None, "alone here"), (None, None), (8, ""), (9, "")]
