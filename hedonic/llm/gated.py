@@ -22,6 +22,8 @@ FILLED = 1024
 PIECE = 256
 BLOCK = 512
 RATE = 0.3
+# Exponentials of scores up to this size fit in 32-bit numbers, sums included.
+TAME = 80
 NAMES = ("inputs", "recurrent", "classes", "class_bias", "words", "word_bias")
 
 
@@ -132,17 +134,33 @@ def blocks(n: int) -> Iterator[slice]:
     return (slice(at, at + BLOCK) for at in range(0, n, BLOCK))
 
 
-def normalised(scores: np.ndarray) -> np.ndarray:
-    """Log-probabilities from the scores of each row."""
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+def with_bias(weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Weights (states by codes) with the bias as a last row, and whether scores can
+    grow so large that exponentials need a shift. States lie between -1 and 1."""
+    joined = np.concatenate([weights, bias[None]])
+    return joined, bool(np.abs(joined).sum(axis=0).max() > TAME)
 
 
-def probabilities(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
+def exponentials(scores: np.ndarray, shift: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of scores, in their place, and the sum of each row."""
+    if shift:
+        scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    return scores, scores @ np.ones(scores.shape[1], scores.dtype)
+
+
+def log_shares(scores: np.ndarray, at: np.ndarray, shift: bool) -> np.ndarray:
+    """The log-probability of one code in each row."""
+    rows = np.arange(len(scores))
+    if shift:
+        scores -= scores.max(axis=1, keepdims=True)
+    own = scores[rows, at]
+    return own - np.log(exponentials(scores, False)[1])
+
+
+def probabilities(scores: np.ndarray, shift: bool) -> np.ndarray:
+    scores, total = exponentials(scores, shift)
+    scores *= (1 / total)[:, None]
     return scores
 
 
@@ -160,13 +178,15 @@ def log_likelihood(net: Network, state: np.ndarray, said: np.ndarray) -> np.ndar
     w = net.weights
     of, groups = word_classes(net, said)
     out = np.empty(len(said))
+    state = np.concatenate([state, np.ones((len(state), 1), state.dtype)], axis=1)
+    classes, shift = with_bias(w["classes"], w["class_bias"])
     for rows in blocks(len(said)):
-        scores = normalised(state[rows] @ w["classes"] + w["class_bias"])
-        out[rows] = scores[np.arange(len(scores)), of[rows]]
+        out[rows] = log_shares(state[rows] @ classes, of[rows], shift)
     for k, rows in groups:
         own = slice(k * CLASS, (k + 1) * CLASS)
-        scores = normalised(state[rows] @ w["words"][own].T + w["word_bias"][own])
-        out[rows] += scores[np.arange(len(rows)), said[rows] - k * CLASS]
+        words, shift = with_bias(w["words"][own].T, w["word_bias"][own])
+        for part in blocks(len(rows)):
+            out[rows[part]] += log_shares(state[rows[part]] @ words, said[rows[part]] - k * CLASS, shift)
     return out
 
 
@@ -177,21 +197,25 @@ def learn_window(net: Network, read: np.ndarray, said: np.ndarray, fresh: np.nda
     there = said.ravel() >= 0
     known, told = out.reshape(-1, hidden)[there], said.ravel()[there]
     of, groups = word_classes(net, told)
-    changes = {"classes": np.zeros_like(w["classes"]), "class_bias": np.zeros_like(w["class_bias"])}
     back = np.empty_like(known)
+    known = np.concatenate([known, np.ones((len(known), 1), known.dtype)], axis=1)
+    classes, shift = with_bias(w["classes"], w["class_bias"])
+    change = np.zeros_like(classes)
     for rows in blocks(len(told)):
-        error = probabilities(known[rows] @ w["classes"] + w["class_bias"])
+        error = probabilities(known[rows] @ classes, shift)
         error[np.arange(len(error)), of[rows]] -= 1
-        changes["classes"] += known[rows].T @ error
-        changes["class_bias"] += error.sum(axis=0)
+        change += known[rows].T @ error
         back[rows] = error @ w["classes"].T
+    changes = {"classes": change[:-1], "class_bias": change[-1]}
     touched = []
     for k, rows in groups:
         own = slice(k * CLASS, (k + 1) * CLASS)
-        error = probabilities(known[rows] @ w["words"][own].T + w["word_bias"][own])
+        words, shift = with_bias(w["words"][own].T, w["word_bias"][own])
+        error = probabilities(known[rows] @ words, shift)
         error[np.arange(len(rows)), told[rows] - k * CLASS] -= 1
         back[rows] += error @ w["words"][own]
-        touched.append((own, error.T @ known[rows], error.sum(axis=0)))
+        change = error.T @ known[rows]
+        touched.append((own, change[:, :-1], change[:, -1]))
     full = np.zeros((read.size, hidden), np.float32)
     full[there] = back
     full = full.reshape(*read.shape, hidden)

@@ -55,6 +55,14 @@ def test_probabilities_sum_to_one_and_texts_do_not_mix():
     assert together == pytest.approx(alone, rel=1e-5)
 
 
+def test_very_large_scores_stay_finite():
+    rng = np.random.default_rng(5)
+    net = small_network(rng)
+    net.weights = {k: (v * 200).astype(np.float32) for k, v in net.weights.items()}
+    state = np.repeat(rng.uniform(-1, 1, (1, 4)), 261, axis=0).astype(np.float32)
+    assert np.exp(gated.log_likelihood(net, state, np.arange(261))).sum() == pytest.approx(1, rel=1e-4)
+
+
 def made_up_texts(n):
     """Two made-up languages, each with its own words."""
     rng = random.Random(4)
