@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hedonic.operators import crossval, design, guard, records
 from hedonic.plans import sales as S
-from hedonic.session import cache_for_passes, is_small
+from hedonic.session import cache_for_passes, is_small, spread_by_key
 from hedonic.sources.tables import Tables
 from hedonic.specs import Ladder, ModelSpec, read_specs, union_terms
 
@@ -91,10 +91,13 @@ class SalesData:
         specs = self.main if specs is None else specs
         plan = folds if isinstance(folds, Column) else self.plan(folds) if folds else None
         sales = self.tables.house_sales if sales is None else sales
+        rows = sales
         if isinstance(plan, DataFrame):
             # Keys take many times the room in memory that they take in files.
             plan = plan.hint("merge")
-        f = design.model_frame(sales, specs, S.KEY, S.LABEL, S.MODEL_NUMERICS, plan, carry=carry)
+            if keep:
+                rows = spread_by_key(sales, S.KEY)
+        f = design.model_frame(rows, specs, S.KEY, S.LABEL, S.MODEL_NUMERICS, plan, carry=carry)
         if not keep:
             return f, None
         if is_small(sales):

@@ -97,6 +97,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tasks that sort the rows of one scan split. Rows take several times the room in
+# memory that they take in files, so a task gets a fraction of a split.
+SORT_TASKS_PER_SPLIT = 4
+
+
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Deal a large input by ``key``, for a join whose result is cached.
+
+    Such a join has the session's number of shuffle partitions whatever the input's
+    size, and sorting spills to disk those that outgrow memory. Here their number
+    grows with the scan. Inputs that need no more than the session's are returned unchanged.
+    """
+    tasks = SORT_TASKS_PER_SPLIT * df.rdd.getNumPartitions()
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, key)
+    return df
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Cache a small, cheap-to-recompute intermediate for reuse in one job."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

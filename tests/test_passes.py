@@ -48,3 +48,17 @@ def test_nearby_prices_are_not_broadcast(spark, sf001, monkeypatch):
     monkeypatch.setattr(SalesData, "fits", seen)
     evidence.location_gain(spark, sf001)
     assert len(plans) == 1 and "BroadcastHashJoin" not in plans[0]
+
+
+def test_sales_meet_their_folds_in_tasks_that_grow_with_the_table(spark, sf001):
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        data = SalesData(spark, sf001)
+        splits = data.tables.house_sales.rdd.getNumPartitions()
+        frame = data.frame()
+        assert frame.rdd.getNumPartitions() == 4 * splits > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert frame.count() == data.labelled().count()
+    finally:
+        spark.conf.set(setting, usual)
